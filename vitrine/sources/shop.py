@@ -76,8 +76,8 @@ def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     per-table aggregates, which Spark answers mostly from Parquet metadata.
     """
     shop = load_shop(spark, base_dir, validate=True)
-    parts = [df.select(F.lit(name).alias("table_name"), F.lit(1).alias("one"))
-             .groupBy("table_name").agg(F.count("one").alias("row_count"))
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("table_name"), "row_count")
              for name, df in shop.tables().items()]
     out = parts[0]
     for part in parts[1:]:
@@ -150,3 +150,28 @@ def read_snapshot(spark: SparkSession, target_dir: str) -> Shop:
         df = spark.read.parquet(path)
         frames.append(df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]))
     return Shop(*frames)
+
+
+def snapshot_counts(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Rows per table of a written snapshot, read back from ``target_dir``."""
+    shop = read_snapshot(spark, target_dir)
+    parts = [df.agg(F.count(F.lit(1)).alias("written_rows"))
+             .select(F.lit(name).alias("table_name"), "written_rows")
+             for name, df in shop.tables().items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def run_load_shop(spark: SparkSession, base_dir: str) -> DataFrame:
+    return table_row_counts(spark, base_dir)
+
+
+def run_write_snapshot(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write a full copy of the shop under ``target_dir`` (a fresh folder in
+    the shared checkpoint folder when not given) and report rows written."""
+    from vitrine.session import scratch_path
+    target = target_dir or scratch_path(spark, "snapshot")
+    write_snapshot(load_shop(spark, base_dir), target, source_dirs=(base_dir,))
+    return snapshot_counts(spark, target)
