@@ -96,6 +96,17 @@ def search_products(products: DataFrame, q: str) -> DataFrame:
                          "position")
 
 
+def search_articles(articles: DataFrame, term: str = "data", cols=("text",),
+                    key: str = "doc_id") -> DataFrame:
+    """Help-article filter: rows whose lower-cased, space-joined text columns
+    contain the lower-cased term as a literal substring.  An empty term keeps
+    every row; null text never matches a non-empty term."""
+    if term == "":
+        return articles.select(key)
+    text = F.lower(F.concat_ws(" ", *[F.col(c) for c in cols])) if len(cols) > 1 else F.lower(F.col(cols[0]))
+    return articles.filter(F.coalesce(text.contains(term.lower()), F.lit(False))).select(key)
+
+
 # --------------------------------------------------------------------------- listing
 
 
@@ -412,6 +423,10 @@ def run_search_products(spark: SparkSession, base_dir: str, q: str = "totoro") -
     return search_products(read_table(spark, base_dir, "shop_products"), q)
 
 
+def run_search_articles(spark: SparkSession, base_dir: str, term: str = "data") -> DataFrame:
+    return search_articles(read_table(spark, base_dir, "documents"), term)
+
+
 def run_catalog_listing(spark: SparkSession, base_dir: str, category: str | None = None) -> DataFrame:
     return catalog_listing(load_shop(spark, base_dir), category).select(*LISTING_COLUMNS)
 

@@ -5,8 +5,8 @@ a single task.  These helpers rank and scan in parallel instead:
 
 * :func:`global_position` ranks a whole table: range partitioning on the full,
   unique sort key spreads even a hot leading value over many partitions, each
-  partition is sorted locally, and a tiny table of per-partition row counts
-  turns local row numbers into global positions.
+  partition is sorted locally and checkpointed, and a tiny table of
+  per-partition row counts turns local row numbers into global positions.
 * :func:`chunked_running_sum` computes a running sum inside each key in time
   order, splitting every key into time chunks so a hot key is processed by
   many tasks; only the per-chunk totals (one row per key and chunk) are
@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import cut_lineage
+
 # One monotonically_increasing_id value holds the partition index above bit 33.
 _ROW_BITS = 33
 
@@ -47,8 +49,12 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     partitioning, so a later filter on ``name`` reads only what it needs.
     """
     n = _num_partitions(df, num_partitions)
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id())
+    # Range boundaries come from sampling, and a shuffle's row order is not
+    # deterministic, so the ranged rows are checkpointed once: offsets and
+    # positions are then computed from the very same partitions, also after
+    # an executor loss.
+    ranged = cut_lineage(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    ranged = (ranged.withColumn("_pid", F.spark_partition_id())
               .withColumn("_rid", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_pid").cast("long"), _ROW_BITS)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

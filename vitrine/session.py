@@ -27,6 +27,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # In local mode the driver JVM runs every task.
+        conf["spark.driver.memory"] = "12g"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -56,3 +59,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared checkpoint folder for one run."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{os.getpid()}-{os.urandom(4).hex()}")
+
+
+def cut_lineage(df):
+    """Materialize ``df`` in the shared checkpoint folder and return a frame
+    that reads it back, so later steps start from a short plan.  Reliable
+    checkpoints survive the loss of the executors that computed them."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
