@@ -109,3 +109,18 @@ def keyed_position(df: DataFrame, keys: Sequence[str], chunk: Column, order: Seq
     tmp = df.withColumn("_chunk", chunk)
     out = chunked_running_sum(tmp, keys, "_chunk", order, {name: F.lit(1)})
     return out.drop("_chunk")
+
+
+def left_join_nullable(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                       salt: str, buckets: int = 4096) -> DataFrame:
+    """Left join on a key that is often null, without a hot null partition.
+
+    Rows with a null key can never match, yet a shuffle join would send them
+    all to one partition.  Their join key is replaced by one of ``buckets``
+    negative values drawn from ``salt``, and the join condition still
+    requires a non-null key, so they spread evenly and match nothing.
+    """
+    salted = F.coalesce(F.col(left_key), -(F.pmod(F.xxhash64(F.col(salt)), F.lit(buckets)) + 1))
+    tmp = left.withColumn("_jk", salted)
+    cond = (tmp["_jk"] == right[right_key]) & tmp[left_key].isNotNull()
+    return tmp.join(right, cond, "left").drop("_jk")
