@@ -23,12 +23,15 @@ def discount_percent(price="price", compare_price="compare_price",
     ``(compare - price) * 100 / compare`` rounded half up, when the compare
     price is set, non-zero and above the price; else null.  The quotient keeps
     13 decimals, so rounding it to an integer is exact for money values.
-    ``integer_division`` truncates the quotient instead, as a store that keeps
-    whole prices as integers would.
+    ``integer_division`` reproduces a store that keeps whole prices as
+    integers: for two whole prices the ratio is truncated before the
+    multiplication by 100, so 105 against 130 gives 0.
     """
     p, cp = _c(price), _c(compare_price)
-    ratio = ((cp - p) * F.lit(100)) / cp
-    value = F.floor(ratio) if integer_division else F.round(ratio, 0)
+    value = F.round(((cp - p) * F.lit(100)) / cp, 0)
+    if integer_division:
+        whole = (p == F.floor(p)) & (cp == F.floor(cp))
+        value = F.when(whole, ((cp - p) / cp).cast("long") * 100).otherwise(value)
     return F.when(cp.isNotNull() & (cp != 0) & (cp > p), value.cast("int"))
 
 
