@@ -19,3 +19,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def sf_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    return os.path.join(data_root, "odd")
