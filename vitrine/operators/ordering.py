@@ -50,13 +50,14 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     """
     n = _num_partitions(df, num_partitions)
     # Range boundaries come from sampling, and a shuffle's row order is not
-    # deterministic, so the ranged rows are checkpointed once: offsets and
-    # positions are then computed from the very same partitions, also after
-    # an executor loss.
-    ranged = cut_lineage(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
-    ranged = (ranged.withColumn("_pid", F.spark_partition_id())
+    # deterministic, so each row's partition and local row number are
+    # written once with it; offsets and positions then come from the very
+    # same numbers, also after an executor loss.
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id())
               .withColumn("_rid", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_pid").cast("long"), _ROW_BITS)))
+    ranged = cut_lineage(ranged)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # At most one row per partition: a proven bound for broadcasting.

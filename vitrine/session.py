@@ -63,8 +63,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialize ``df`` in the shared checkpoint folder and return a frame
-    that reads it back, so later steps start from a short plan.  Reliable
-    checkpoints survive the loss of the executors that computed them."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and
+    return a frame that reads it back, so later steps start from a short
+    plan and never recompute it.  The table is on shared storage, so it
+    survives the loss of the executors that computed it."""
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
