@@ -89,11 +89,12 @@ def constraint_violations(shop: Shop, extra_unique: dict[str, list[str]] | None
         parts.append(dup.select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"),
                                 _row_key(table).alias("row_key")))
     for table, cols in NOT_NULL.items():
-        df = tables[table]
-        for c in cols:
-            parts.append(df.filter(F.col(c).isNull()).select(
-                F.lit(table).alias("table_name"), F.lit(f"not_null:{c}").alias("rule"),
-                _row_key(table).alias("row_key")))
+        # All not-null rules of a table in one scan.
+        rules = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in cols]))
+        nulls = tables[table].filter(F.greatest(*[F.col(c).isNull() for c in cols]) if len(cols) > 1
+                                     else F.col(cols[0]).isNull())
+        parts.append(nulls.select(F.lit(table).alias("table_name"), F.explode(rules).alias("rule"),
+                                  _row_key(table).alias("row_key")))
     uniques = {k: list(v) for k, v in UNIQUE.items()}
     for k, v in (extra_unique or {}).items():
         uniques.setdefault(k, []).extend(v)

@@ -134,8 +134,11 @@ def write_snapshot(shop: Shop, target_dir: str, source_dirs: tuple[str, ...] = (
         path = f"{target_dir.rstrip('/')}/{name}"
         writer = df
         if name == "shop_orders":
+            # Rebalance by month: small months share one writer, a very large
+            # month is split over several.
             writer = df.withColumn("order_month", F.date_format("created_at", "yyyy-MM"))
-            writer.write.mode("overwrite").partitionBy("order_month").parquet(path)
+            writer.hint("rebalance", "order_month").write.mode("overwrite") \
+                .partitionBy("order_month").parquet(path)
         else:
             writer.write.mode("overwrite").parquet(path)
         paths[name] = path
