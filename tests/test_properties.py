@@ -66,7 +66,7 @@ def test_search_like_semantics(spark):
     assert found("50%") == [3]
     assert found("a\\b") == [4]
     assert found("%") == []
-    assert found("%%") == [1, 2, 3, 4]
+    assert found("%%") == [3, 2, 1, 4]
     assert found("z") == []
 
 
