@@ -78,3 +78,22 @@ def test_feed_documents_parse(spark, sf_dir):
         assert doc["@type"] == "Product" and doc["offers"]["priceCurrency"] == "BRL"
         assert "sku" in doc and isinstance(doc["image"], list) and doc["image"]
         assert doc["offers"]["availability"].startswith("https://schema.org/")
+
+
+def test_admin_pages_are_slices_of_the_full_list(spark, sf_dir):
+    from vitrine.operators import orders
+    shop = load_shop(spark, sf_dir)
+    full = {r.position: tuple(r) for r in orders.admin_order_list(shop).collect()}
+    last = (len(full) + 19) // 20
+    for p in (1, 2, last):
+        got = {r.position: tuple(r) for r in orders.admin_order_list(shop, page=p).collect()}
+        assert got == {k: v for k, v in full.items() if 20 * (p - 1) < k <= 20 * p}
+    assert rows(catalog.admin_product_list(shop, page=0)) == rows(catalog.admin_product_list(shop, page=1))
+
+
+def test_lookup_keys_by_slug(spark, sf_dir):
+    shop = load_shop(spark, sf_dir)
+    keys = spark.createDataFrame([("missing-slug",)], "slug string").unionByName(
+        shop.products.select("slug").limit(3))
+    out = catalog.lookup_keys(shop.products, keys, "slug").collect()
+    assert sum(1 for r in out if not r.found) == 1 and sum(1 for r in out if r.found) == 3

@@ -255,16 +255,29 @@ def category_directory(categories: DataFrame) -> DataFrame:
                              "parent_id")
 
 
-def admin_product_list(shop: Shop) -> DataFrame:
+ADMIN_PAGE_SIZE = 20
+
+
+def page_filter(ranked: DataFrame, page: int | None, size: int = ADMIN_PAGE_SIZE) -> DataFrame:
+    """Rows of page ``page`` (positions size*(page-1)+1 .. size*page); all
+    rows when ``page`` is None.  A page below 1 counts as 1."""
+    if page is None:
+        return ranked
+    page = max(int(page), 1)
+    return ranked.filter(F.col("position").between((page - 1) * size + 1, page * size))
+
+
+def admin_product_list(shop: Shop, page: int | None = None) -> DataFrame:
     """Every product with its category names joined by ',' (binary name
-    order, then id; null when none), newest first."""
+    order, then id; null when none), newest first.  ``page`` keeps one admin
+    page of 20 rows."""
     cats = categories_side(shop.categories.select(F.col("id").alias("category_id"), "name"))
     names = (shop.product_categories.join(cats, "category_id")
              .groupBy("product_id")
              .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("name", "category_id"))),
                                            lambda s: s["name"]), ",").alias("category_names")))
     prods = shop.products.select("id", "name", "created_at")
-    ranked = global_position(prods, newest())
+    ranked = page_filter(global_position(prods, newest()), page)
     return ranked.join(names, ranked["id"] == names["product_id"], "left").select(
         ranked["id"].alias("product_id"), "name", "category_names", "position")
 
@@ -305,6 +318,23 @@ def variant_list(shop: Shop) -> DataFrame:
 # --------------------------------------------------------------------------- lookups
 
 
+def lookup_keys(table: DataFrame, keys: DataFrame, on: str, key: str | None = None,
+                active_only: bool = False) -> DataFrame:
+    """Resolve a table of keys against ``table`` by column ``on`` (an id, a
+    slug or an e-mail) and flag the misses.
+
+    Every row of ``keys`` (column ``key``, default ``on``) is kept once per
+    match, with the matched row's columns prefixed ``row_`` and ``found``.
+    With ``active_only`` an inactive row counts as a miss.
+    """
+    key = key or on
+    rows = table.filter(F.col("active") == F.lit(True)) if active_only else table
+    rows = rows.select(*[F.col(c).alias(f"row_{c}") for c in rows.columns])
+    out = keys.join(rows, keys[key] == rows[f"row_{on}"], "left")
+    return out.withColumn("found", rows[f"row_{on}"].isNotNull())
+
+
+
 def lookup_rows(products: DataFrame, references: Sequence[DataFrame], key: str = "product_id") -> DataFrame:
     """Resolve every distinct referenced id against the catalog and flag misses."""
     keys = None

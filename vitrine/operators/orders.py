@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.labels import (GUEST_NAME, ORDER_STATUS_LABELS, PAYMENT_STATUS_LABELS,
                                       label, money_text)
 from vitrine.functions.text import empty_to_null
-from vitrine.operators.catalog import low_stock, newest, top_k
+from vitrine.operators.catalog import low_stock, newest, page_filter, top_k
 from vitrine.operators.ordering import global_position, keyed_position, time_chunk
 from vitrine.sources.shop import Shop, load_shop
 
@@ -95,16 +95,17 @@ def dashboard_kpis(shop: Shop) -> DataFrame:
         F.col("orders").cast("long"), F.col("revenue").cast("decimal(20,2)"))
 
 
-def admin_order_list(shop: Shop, status: str = "all") -> DataFrame:
+def admin_order_list(shop: Shop, status: str = "all", page: int | None = None) -> DataFrame:
     """Orders (optionally of one exact status) with user name, e-mail and
-    item count, newest first; every row carries its global position."""
+    item count, newest first; every row carries its global position, and
+    ``page`` keeps one admin page of 20 rows."""
     orders = shop.orders
     if status != "all":
         orders = orders.filter(F.col("status") == F.lit(status))
     rows = (orders.select("id", "user_id", "status", "total", "created_at")
             .join(items_per_order(shop.order_items).withColumnRenamed("order_id", "id"), "id", "left")
             .join(_users(shop), "user_id", "left"))
-    ranked = global_position(rows, newest())
+    ranked = page_filter(global_position(rows, newest()), page)
     return ranked.select(F.col("id").alias("order_id"), "user_name", "user_email",
                          F.coalesce("items_count", F.lit(0)).cast("long").alias("items_count"),
                          "status", "total", "created_at", "position")
