@@ -122,7 +122,7 @@ def standardize_contacts(account_requests: DataFrame, cart_events: DataFrame) ->
         F.lit("phone").alias("kind"), F.col("phone").alias("raw"),
         mask_phone("phone").alias("standardized"))
     phones = phones.withColumn("valid", phone_valid("standardized"))
-    ceps = distinct_events(cart_events.select("event_id", "cep")).filter(F.col("cep").isNotNull()).select(
+    ceps = distinct_events(cart_events.filter(F.col("cep").isNotNull()).select("event_id", "cep")).select(
         F.lit("cart_events").alias("source"), F.col("event_id").alias("source_key"),
         F.lit("cep").alias("kind"), F.col("cep").alias("raw"), mask_cep("cep").alias("standardized"),
         (F.length(digits_only("cep")) == 8).alias("valid"))
