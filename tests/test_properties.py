@@ -97,3 +97,23 @@ def test_lookup_keys_by_slug(spark, sf_dir):
         shop.products.select("slug").limit(3))
     out = catalog.lookup_keys(shop.products, keys, "slug").collect()
     assert sum(1 for r in out if not r.found) == 1 and sum(1 for r in out if r.found) == 3
+
+
+def test_change_jobs_write_their_tables(spark, data_root):
+    from vitrine.operators import accounts, images
+    src = os.path.join(data_root, "sf0.001")
+    target = tempfile.mkdtemp(prefix="vitrine-writes-test-")
+    report = products.run_import_products(spark, src, target)
+    accepted = report.filter("accepted").count()
+    new = spark.read.parquet(os.path.join(target, "shop_products"))
+    assert new.count() == spark.read.parquet(os.path.join(src, "shop_products.parquet")).count() + accepted
+    assert spark.read.parquet(os.path.join(target, "rejected_product_requests")).count() == report.count() - accepted
+    accounts.run_import_customers(spark, src, target)
+    assert spark.read.parquet(os.path.join(target, "shop_users")).filter("is_admin").count() >= 0
+    images.run_set_primary_images(spark, src, target)
+    assert os.path.isdir(os.path.join(target, "shop_product_images"))
+    try:
+        products.run_deactivate_products(spark, src, src)
+        raise AssertionError("writing into the source folder must be refused")
+    except ValueError:
+        pass

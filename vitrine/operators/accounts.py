@@ -11,7 +11,7 @@ from vitrine.functions.contacts import (digits_only, email_valid, mask_cep, mask
                                         name_valid, normalize_email, phone_valid)
 from vitrine.functions.text import empty_to_null, unicode_trim
 from vitrine.operators.carts import distinct_events
-from vitrine.sources.shop import read_table
+from vitrine.sources.shop import read_table, write_tables
 
 
 @dataclass(frozen=True)
@@ -132,20 +132,29 @@ def standardize_contacts(account_requests: DataFrame, cart_events: DataFrame) ->
 # --------------------------------------------------------------------------- jobs over a folder
 
 
-def run_import_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return import_customers(read_table(spark, base_dir, "account_requests"),
-                            read_table(spark, base_dir, "shop_users")).report
+def run_import_customers(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    users = read_table(spark, base_dir, "shop_users")
+    result = import_customers(read_table(spark, base_dir, "account_requests"), users)
+    if target_dir:
+        write_tables({"shop_users": users.unionByName(result.new_users),
+                      "rejected_account_requests": result.rejected}, target_dir, (base_dir,))
+    return result.report
 
 
-def run_update_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return update_customers(read_table(spark, base_dir, "account_requests"),
-                            read_table(spark, base_dir, "shop_users")).select(
-        "id", "name", "phone", "changed")
+def run_update_customers(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    users = read_table(spark, base_dir, "shop_users")
+    out = update_customers(read_table(spark, base_dir, "account_requests"), users)
+    if target_dir:
+        write_tables({"shop_users": out.select(*users.columns)}, target_dir, (base_dir,))
+    return out.select("id", "name", "phone", "changed")
 
 
-def run_apply_account_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    table, _ = apply_account_requests(read_table(spark, base_dir, "account_requests"),
-                                      read_table(spark, base_dir, "shop_users"))
+def run_apply_account_requests(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    users = read_table(spark, base_dir, "shop_users")
+    table, rejected = apply_account_requests(read_table(spark, base_dir, "account_requests"), users)
+    if target_dir:
+        write_tables({"shop_users": table.select(*users.columns),
+                      "rejected_account_requests": rejected}, target_dir, (base_dir,))
     return table.select("email", "name", "phone", "is_admin", "is_new")
 
 

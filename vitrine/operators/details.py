@@ -155,5 +155,8 @@ def run_product_details(spark: SparkSession, base_dir: str) -> DataFrame:
     return product_details(load_shop(spark, base_dir))
 
 
-def run_product_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return product_feed(load_shop(spark, base_dir))
+def run_product_feed(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    feed = product_feed(load_shop(spark, base_dir))
+    if target_dir:
+        write_feed(feed, target_dir)
+    return feed

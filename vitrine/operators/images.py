@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.sources.shop import read_table
+from vitrine.sources.shop import read_table, write_tables
 
 MAX_FILE_BYTES = 5 * 1024 * 1024
 MAX_FILES_PER_SUBMISSION = 10
@@ -176,19 +176,35 @@ def _inputs(spark: SparkSession, base_dir: str):
             read_table(spark, base_dir, "shop_products"))
 
 
-def run_image_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return image_manifest(read_table(spark, base_dir, "product_requests")).report
+def run_image_manifest(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    result = image_manifest(read_table(spark, base_dir, "product_requests"))
+    if target_dir:
+        write_tables({"image_manifest": result.accepted, "rejected_submissions": result.rejected_submissions},
+                     target_dir, (base_dir,))
+    return result.report
 
 
-def run_append_images(spark: SparkSession, base_dir: str) -> DataFrame:
+def _write_change(change: ImageChange, base_dir: str, target_dir: str | None, extra=None) -> None:
+    if target_dir:
+        frames = {"shop_product_images": change.images, "shop_products": change.products}
+        frames.update(extra or {})
+        write_tables(frames, target_dir, (base_dir,))
+
+
+def run_append_images(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     requests, images, products = _inputs(spark, base_dir)
-    return append_images(image_manifest(requests).accepted, images, products).report
+    change = append_images(image_manifest(requests).accepted, images, products)
+    _write_change(change, base_dir, target_dir)
+    return change.report
 
 
-def run_delete_images(spark: SparkSession, base_dir: str) -> DataFrame:
-    return delete_images(*_inputs(spark, base_dir)).report
+def run_delete_images(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    change = delete_images(*_inputs(spark, base_dir))
+    _write_change(change, base_dir, target_dir)
+    return change.report
 
 
-def run_set_primary_images(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_set_primary_images(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     change = set_primary_images(*_inputs(spark, base_dir))
+    _write_change(change, base_dir, target_dir, {"rejected_primary_requests": change.report})
     return change.images.select(F.col("id").alias("image_id"), "product_id", "is_primary")

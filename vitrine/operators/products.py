@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.parsing import (parse_checkbox, parse_money, parse_stock, parse_weight)
 from vitrine.functions.text import empty_to_null, is_blank, slugify
 from vitrine.operators.catalog import categories_side
-from vitrine.sources.shop import read_table
+from vitrine.sources.shop import read_table, write_tables
 
 AS_OF_DEFAULT = "2026-07-01 00:00:00"
 
@@ -219,39 +219,58 @@ def _req(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "product_requests")
 
 
-def run_import_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return import_products(_req(spark, base_dir), read_table(spark, base_dir, "shop_products"),
-                           read_table(spark, base_dir, "shop_categories")).report
+def run_import_products(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    result = import_products(_req(spark, base_dir), read_table(spark, base_dir, "shop_products"),
+                             read_table(spark, base_dir, "shop_categories"),
+                             read_table(spark, base_dir, "shop_product_categories"))
+    if target_dir:
+        write_tables({"shop_products": result.products, "shop_product_categories": result.links,
+                      "rejected_product_requests": result.rejected}, target_dir, (base_dir,))
+    return result.report
 
 
-def run_update_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = update_products(_req(spark, base_dir), read_table(spark, base_dir, "shop_products")).products
-    return out.select("id", *FORM_FIELDS, "updated_at")
+def run_update_products(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    result = update_products(_req(spark, base_dir), read_table(spark, base_dir, "shop_products"))
+    if target_dir:
+        write_tables({"shop_products": result.products, "rejected_product_requests": result.rejected},
+                     target_dir, (base_dir,))
+    return result.products.select("id", *FORM_FIELDS, "updated_at")
 
 
-def run_replace_product_categories(spark: SparkSession, base_dir: str) -> DataFrame:
-    return replace_product_categories(_req(spark, base_dir),
-                                      read_table(spark, base_dir, "shop_product_categories"),
-                                      read_table(spark, base_dir, "shop_categories"),
-                                      read_table(spark, base_dir, "shop_products"))
+def run_replace_product_categories(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    links = replace_product_categories(_req(spark, base_dir),
+                                       read_table(spark, base_dir, "shop_product_categories"),
+                                       read_table(spark, base_dir, "shop_categories"),
+                                       read_table(spark, base_dir, "shop_products"))
+    if target_dir:
+        write_tables({"shop_product_categories": links}, target_dir, (base_dir,))
+    return links
 
 
-def run_deactivate_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return deactivate_products(_req(spark, base_dir), read_table(spark, base_dir, "shop_products")) \
-        .select("id", "active", "updated_at")
+def run_deactivate_products(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    out = deactivate_products(_req(spark, base_dir), read_table(spark, base_dir, "shop_products"))
+    if target_dir:
+        write_tables({"shop_products": out}, target_dir, (base_dir,))
+    return out.select("id", "active", "updated_at")
 
 
-def run_update_image_alts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return update_image_alts(_req(spark, base_dir), read_table(spark, base_dir, "shop_product_images")) \
-        .select(F.col("id").alias("image_id"), "product_id", "alt_text")
+def run_update_image_alts(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    out = update_image_alts(_req(spark, base_dir), read_table(spark, base_dir, "shop_product_images"))
+    if target_dir:
+        write_tables({"shop_product_images": out}, target_dir, (base_dir,))
+    return out.select(F.col("id").alias("image_id"), "product_id", "alt_text")
 
 
-def run_insert_if_absent(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_insert_if_absent(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     batch = (_req(spark, base_dir).filter((F.col("op") == "create") & F.col("name").isNotNull()
                                           & F.col("slug").isNotNull())
              .select("seq", "slug", "name"))
-    target = read_table(spark, base_dir, "shop_products").select("id", "slug", "name")
-    return insert_if_absent(target, batch).select("id", "slug", "name", "inserted")
+    products = read_table(spark, base_dir, "shop_products")
+    out = insert_if_absent(products.select("id", "slug", "name"), batch)
+    if target_dir:
+        write_tables({"shop_products": insert_if_absent(products, batch).drop("inserted")}, target_dir,
+                     (base_dir,))
+    return out.select("id", "slug", "name", "inserted")
 
 
 def run_backfill_slugs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -145,6 +145,26 @@ def write_snapshot(shop: Shop, target_dir: str, source_dirs: tuple[str, ...] = (
     return paths
 
 
+def _same_or_nested(a: str, b: str) -> bool:
+    a = os.path.abspath(a) if "://" not in a else a
+    b = os.path.abspath(b) if "://" not in b else b
+    return a == b or a.startswith(b.rstrip("/") + "/") or b.startswith(a.rstrip("/") + "/")
+
+
+def write_tables(frames: dict[str, DataFrame], target_dir: str, source_dirs: tuple[str, ...] = ()) -> None:
+    """Write each frame to ``target_dir/<name>`` (replacing that table).
+
+    Jobs that change tables return new versions instead of updating Parquet
+    in place; this writes them, together with side outputs such as rejected
+    requests, into a folder that the job does not read.
+    """
+    for src in source_dirs:
+        if _same_or_nested(target_dir, src):
+            raise ValueError("refusing to write tables into a folder the job reads")
+    for name, df in frames.items():
+        df.write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/{name}")
+
+
 def read_snapshot(spark: SparkSession, target_dir: str) -> Shop:
     """Read back a folder written by :func:`write_snapshot` with declared schemas."""
     frames = []

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
 from vitrine.sources.schemas import SCHEMAS
-from vitrine.sources.shop import read_table
+from vitrine.sources.shop import read_table, write_tables
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -78,9 +78,11 @@ def compact_statuses(spark: SparkSession, orders: DataFrame, changes_dir: str, t
     current_orders(spark, orders, changes_dir).drop("changed").write.mode("overwrite").parquet(target_dir)
 
 
-def run_apply_order_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_apply_order_statuses(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     out = apply_order_statuses(read_table(spark, base_dir, "shop_orders"),
                                read_table(spark, base_dir, "status_changes"))
+    if target_dir:
+        write_tables({"shop_orders": out.drop("changed")}, target_dir, (base_dir,))
     return out.select(F.col("id").alias("order_id"), "status", "changed")
 
 
