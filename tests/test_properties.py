@@ -1,6 +1,8 @@
 """Properties of the table-change jobs and the search rules."""
 
 import json
+
+import pytest
 import os
 import tempfile
 
@@ -117,3 +119,13 @@ def test_change_jobs_write_their_tables(spark, data_root):
         raise AssertionError("writing into the source folder must be refused")
     except ValueError:
         pass
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_facets_within_five_percent(spark, data_root, folder):
+    shop = load_shop(spark, os.path.join(data_root, folder))
+    exact = {r.category_id: r.product_count for r in catalog.category_facets(shop).collect()}
+    approx = {r.category_id: r.approx_product_count for r in catalog.approx_category_facets(shop).collect()}
+    assert set(exact) == set(approx)
+    for cid, n in exact.items():
+        assert (approx[cid] == 0) if n == 0 else abs(approx[cid] - n) <= 0.05 * n

@@ -1,4 +1,8 @@
-"""Edge cases of the scalar rules on small hand-made rows."""
+"""Edge cases of the scalar rules on small hand-made rows.
+
+Every name, e-mail address, phone number and postal code below is made up
+for the test.
+"""
 
 from decimal import Decimal
 
