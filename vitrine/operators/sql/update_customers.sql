@@ -3,7 +3,7 @@ WITH req AS (
   SELECT * FROM account_requests
   WHERE op = 'profile' AND user_id IN (SELECT id FROM shop_users)
     AND length(name) BETWEEN 2 AND 50
-    AND (phone IS NULL OR phone = '' OR regexp_full_match(phone, '\([0-9]{2}\)\s[0-9]{4,5}-[0-9]{4}'))),
+    AND (phone IS NULL OR phone = '' OR regexp_full_match(phone, '\([0-9]{2}\)[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}][0-9]{4,5}-[0-9]{4}'))),
  latest AS (SELECT user_id, arg_max(seq, seq) AS seq FROM req GROUP BY user_id),
  chosen AS (SELECT r.user_id,
                    regexp_replace(r.name, '^[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{85}]+|[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{85}]+$', '', 'g') AS name,
