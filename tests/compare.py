@@ -25,7 +25,7 @@ def duck_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
 
 def norm(v):
     if isinstance(v, decimal.Decimal):
-        return format(v.normalize(), "f") if v == v.to_integral() or True else str(v)
+        return format(v.normalize(), "f")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

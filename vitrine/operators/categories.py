@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import empty_to_null, is_blank, slugify
@@ -110,8 +110,3 @@ def load_subcategories(target: DataFrame, batch: DataFrame) -> DataFrame:
         "id", "slug", "name", "parent_id", F.col("_tslug").alias("parent_slug"),
         F.lit(False).alias("inserted"))
     return old.unionByName(new)
-
-
-def position_in(df: DataFrame, key: str, order: str) -> DataFrame:
-    """1-based position of rows within ``key`` by ``order`` (small groups)."""
-    return df.withColumn("position", F.row_number().over(Window.partitionBy(key).orderBy(order)))
