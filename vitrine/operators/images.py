@@ -8,13 +8,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.operators.ordering import keyed_position
+
 from vitrine.sources.shop import read_table, write_tables
 
 MAX_FILE_BYTES = 5 * 1024 * 1024
 MAX_FILES_PER_SUBMISSION = 10
+SEQ_CHUNK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -96,12 +99,15 @@ def append_images(manifest: DataFrame, images: DataFrame, products: DataFrame) -
     touched = ups.select("product_id").distinct()
     old = images.join(touched, "product_id", "left_semi")
     top = old.groupBy("product_id").agg(F.max("sort_order").alias("_top"))
-    w = Window.partitionBy("product_id").orderBy("seq")
+    # Uploads are numbered per product in seq order; slices of seq keep a
+    # product with very many uploads from landing in one task.
+    ups = keyed_position(ups, ["product_id"], F.floor(F.col("seq") / F.lit(SEQ_CHUNK)),
+                         [F.col("seq").asc()], name="_n")
     new = (ups.join(top, "product_id", "left")
            .select("product_id", F.concat(F.lit("upload:"), F.col("seq").cast("string")).alias("ref"),
                    F.lit(None).cast("long").alias("id"), F.col("stored_name").alias("filename"),
                    F.col("_pname").alias("alt_text"),
-                   (F.coalesce(F.col("_top") + 1, F.lit(0)) + F.row_number().over(w) - 1).cast("int")
+                   (F.coalesce(F.col("_top") + 1, F.lit(0)) + F.col("_n") - 1).cast("int")
                    .alias("sort_order"),
                    F.lit(False).alias("is_primary"), F.lit(1).alias("_new"), F.col("seq").alias("_tie")))
     old_rows = old.select("product_id", F.concat(F.lit("image:"), F.col("id").cast("string")).alias("ref"),
