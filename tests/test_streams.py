@@ -80,3 +80,23 @@ def test_cart_stream_equals_replay_with_late_arrivals(spark):
     assert sorted(tuple(r) for r in stream_cart_lines(out).collect()) == sorted(tuple(r) for r in want.lines.collect())
     units = {(r.session_id, r.session_no): r.units for r in stream_cart_units(out).collect()}
     assert units == {("visitor-a", 1): 3, ("visitor-a", 2): 4, ("visitor-b", 1): 1, ("visitor-b", 2): 1}
+
+
+def test_cart_stream_reports_rows_behind_the_watermark(spark):
+    from vitrine.streaming.carts import stream_late_events
+    work = tempfile.mkdtemp(prefix="vitrine-late-test-")
+    src = f"{work}/source"
+    products = spark.createDataFrame([(5, True, 3)], "id bigint, active boolean, stock int")
+    variants = spark.createDataFrame([], "id bigint, product_id bigint, active boolean, stock int")
+    ten_days = 60 * 24 * 10
+    for rows in ([ev(1, ten_days, "add", product_id=5)],
+                 [ev(2, 0, "add", sid="visitor-b", product_id=5)],
+                 [ev(99, ten_days * 4, "view", sid="closing")]):
+        cart_rows(spark, rows).write.mode("append").parquet(src)
+        start_cart_stream(spark, src, products, variants, f"{work}/out", f"{work}/ckpt").awaitTermination()
+    out = spark.read.parquet(f"{work}/out")
+    late = [r.event_id for r in stream_late_events(out).collect()]
+    lines = [(r.session_id, r.product_id) for r in stream_cart_lines(out).collect()]
+    assert ("visitor-a", 5) in lines
+    assert ("visitor-b", 5) not in lines
+    assert late == [2]
