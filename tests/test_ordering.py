@@ -28,3 +28,16 @@ def test_keyed_position_and_running_sum(spark):
     want2 = {r.id: r.s for r in df.select("id", F.coalesce(F.sum("t").over(
         w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("s")).collect()}
     assert {r.id: r.s for r in sums.collect()} == want2
+
+
+def test_global_position_with_many_adaptive_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        df = spark.range(0, 3000).select(F.col("id"), (F.col("id") % 5).alias("k"))
+        order = [F.col("k").asc(), F.col("id").desc()]
+        got = {r.id: r.position for r in global_position(df, order).collect()}
+        want = {r.id: r.p for r in df.select("id", F.row_number().over(Window.orderBy(*order)).alias("p")).collect()}
+        assert got == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

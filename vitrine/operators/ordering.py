@@ -35,25 +35,23 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return df
 
 
-def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position",
                     num_partitions: int | None = None) -> DataFrame:
     """Add a 1-based position by ``order``, which must be a total order.
 
-    ``order`` must end with a unique key.  The result keeps the range
-    partitioning, so a later filter on ``name`` reads only what it needs.
+    ``order`` must end with a unique key.  Without ``num_partitions`` the
+    range partitions start at ``spark.sql.shuffle.partitions`` and adaptive
+    execution may merge small ones; the partition id and local row number
+    are written with each row in the same pass, so merging cannot change
+    the positions.
     """
-    n = _num_partitions(df, num_partitions)
     # Range boundaries come from sampling, and a shuffle's row order is not
     # deterministic, so each row's partition and local row number are
     # written once with it; offsets and positions then come from the very
     # same numbers, also after an executor loss.
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions \
+        else df.repartitionByRange(*order)
+    ranged = (ranged.sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_rid", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_pid").cast("long"), _ROW_BITS)))
