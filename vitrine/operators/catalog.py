@@ -191,7 +191,7 @@ def listing_totals(listing: DataFrame, page: int = 1, size: int = 12,
 # --------------------------------------------------------------------------- categories
 
 
-def _by_name(df: DataFrame, id_col: str) -> Column:
+def _by_name(id_col: str) -> Column:
     """Position by name in binary order, then id.  Used on the category
     table only, whose size is bounded; the window needs no partition key."""
     return F.row_number().over(Window.orderBy(F.col("name").asc(), F.col(id_col).asc())).cast("long")
@@ -217,7 +217,7 @@ def category_facets(shop: Shop) -> DataFrame:
     out = cats.join(counts, "category_id", "left").withColumn(
         "product_count", F.coalesce("product_count", F.lit(0)).cast("long"))
     return out.select("category_id", "name", "slug", "product_count",
-                      _by_name(out, "category_id").alias("position"))
+                      _by_name("category_id").alias("position"))
 
 
 def approx_category_facets(shop: Shop, relative_sd: float = 0.01) -> DataFrame:
@@ -245,12 +245,12 @@ def category_usage(shop: Shop, description_limit: int = 50) -> DataFrame:
     return out.select("category_id", "name", "link_count",
                       (F.col("link_count") == 0).alias("deletable"),
                       cut_text("description", description_limit).alias("short_description"),
-                      _by_name(out, "category_id").alias("position"))
+                      _by_name("category_id").alias("position"))
 
 
 def category_directory(categories: DataFrame) -> DataFrame:
     """All categories, inactive included, by name then id."""
-    return categories.select(_by_name(categories, "id").alias("position"),
+    return categories.select(_by_name("id").alias("position"),
                              F.col("id").alias("category_id"), "name", "slug", "active",
                              "parent_id")
 
