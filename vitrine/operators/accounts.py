@@ -11,6 +11,7 @@ from vitrine.functions.contacts import (digits_only, email_valid, mask_cep, mask
                                         name_valid, normalize_email, phone_valid)
 from vitrine.functions.text import empty_to_null, unicode_trim
 from vitrine.operators.carts import distinct_events
+from vitrine.operators.ordering import id_base
 from vitrine.sources.shop import read_table, write_tables
 
 
@@ -51,10 +52,9 @@ def import_customers(requests: DataFrame, users: DataFrame) -> Registrations:
     reg = reg.withColumn("errors", errors).withColumn("accepted", F.size("errors") == 0)
     report = reg.select("seq", "accepted", "errors", unicode_trim("name").alias("name"),
                         F.col("norm").alias("email"), empty_to_null("phone").alias("phone"))
-    max_id = users.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
+    base = id_base(users)
     new_users = (report.filter("accepted").join(reg.select("seq", "submitted_at"), "seq")
-                 .crossJoin(max_id)
-                 .select((F.col("_max") + F.col("seq")).alias("id"), "name", "email", "phone",
+                 .select((F.lit(base) + F.col("seq")).alias("id"), "name", "email", "phone",
                          F.lit(False).alias("is_admin"), F.col("submitted_at").alias("created_at"),
                          F.lit(None).cast("timestamp").alias("updated_at")))
     rejected = report.filter(~F.col("accepted")).select("seq", "errors")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import empty_to_null, is_blank, slugify
-from vitrine.operators.ordering import bounded_broadcast
+from vitrine.operators.ordering import bounded_broadcast, id_base
 
 
 @dataclass(frozen=True)
@@ -35,9 +35,9 @@ def import_categories(categories: DataFrame, batch: DataFrame) -> CategoryImport
     forms = forms.join(winners, "slug", "left")
     accepted = F.col("_free") & (F.col("_winner") == F.col("seq"))
     forms = forms.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
-    max_id = categories.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
-    new_rows = (forms.filter("accepted").crossJoin(max_id)
-                .select((F.col("_max") + F.col("seq")).alias("id"), "name", "slug", "description",
+    base = id_base(categories)
+    new_rows = (forms.filter("accepted")
+                .select((F.lit(base) + F.col("seq")).alias("id"), "name", "slug", "description",
                         F.lit(True).alias("active")))
     table = categories.unionByName(new_rows, allowMissingColumns=True)
     return CategoryImport(report=forms.select("seq", "slug", "accepted"), categories=table)
@@ -101,9 +101,9 @@ def load_subcategories(target: DataFrame, batch: DataFrame) -> DataFrame:
     parents = bounded_broadcast(target.select(F.col("id").alias("parent_id"),
                                               F.col("slug").alias("_pslug")))
     fresh = fresh.join(parents, fresh["parent_slug"] == parents["_pslug"], "left")
-    max_id = target.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
-    new = fresh.crossJoin(max_id).select(
-        (F.col("_max") + F.col("seq")).alias("id"), "slug", "name", "parent_id",
+    base = id_base(target)
+    new = fresh.select(
+        (F.lit(base) + F.col("seq")).alias("id"), "slug", "name", "parent_id",
         F.col("_pslug").alias("parent_slug"), F.lit(True).alias("inserted"))
     by_id = bounded_broadcast(target.select(F.col("id").alias("_tid"), F.col("slug").alias("_tslug")))
     old = target.join(by_id, target["parent_id"] == by_id["_tid"], "left").select(

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators.ordering import keyed_position
+from vitrine.operators.ordering import id_base, keyed_position
 
 from vitrine.sources.shop import read_table, write_tables
 
@@ -129,10 +129,9 @@ def append_images(manifest: DataFrame, images: DataFrame, products: DataFrame) -
     appended = both.select("id", "product_id", "filename", "alt_text", "sort_order", "is_primary",
                            F.when(F.col("_new") == 1, F.regexp_extract("ref", r"(\d+)$", 1).cast("long"))
                            .alias("seq"))
-    max_id = images.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
-    table = (untouched.unionByName(appended).crossJoin(max_id)
-             .withColumn("id", F.coalesce(F.col("id"), F.col("_max") + F.col("seq")))
-             .drop("_max", "seq"))
+    table = (untouched.unionByName(appended)
+             .withColumn("id", F.coalesce(F.col("id"), F.lit(id_base(images)) + F.col("seq")))
+             .drop("seq"))
     return ImageChange(images=table, products=_set_product_image(products, promote), report=report)
 
 

@@ -123,3 +123,13 @@ def left_join_nullable(left: DataFrame, right: DataFrame, left_key: str, right_k
     tmp = left.withColumn("_jk", salted)
     cond = (tmp["_jk"] == right[right_key]) & tmp[left_key].isNotNull()
     return tmp.join(right, cond, "left").drop("_jk")
+
+
+def id_base(df: DataFrame, col: str = "id") -> int:
+    """The largest ``col`` in ``df`` (0 when empty): new rows get ids above it.
+
+    One number comes back to the driver; new ids are then ``base + seq``,
+    unique and increasing with seq without any global window.
+    """
+    value = df.agg(F.max(col)).first()[0]
+    return int(value) if value is not None else 0

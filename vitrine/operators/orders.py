@@ -83,16 +83,23 @@ def order_milestones(orders: DataFrame) -> DataFrame:
 
 def dashboard_kpis(shop: Shop) -> DataFrame:
     """Active products, non-admin users, all orders and paid revenue (cancelled
-    but paid orders count).  Three one-row aggregates, cross-joined."""
-    prods = shop.products.agg(F.count_if(F.col("active") == F.lit(True)).alias("active_products"))
-    users = shop.users.agg(F.count_if(F.col("is_admin") == F.lit(False)).alias("customers"))
+    but paid orders count).  Each table is aggregated on its own; the three
+    one-row results are stacked and folded into one row."""
+    none_l, none_d = F.lit(None).cast("long"), F.lit(None).cast("decimal(20,2)")
+    prods = shop.products.agg(F.count_if(F.col("active") == F.lit(True)).alias("active_products")) \
+        .select("active_products", none_l.alias("customers"), none_l.alias("orders"), none_d.alias("revenue"))
+    users = shop.users.agg(F.count_if(F.col("is_admin") == F.lit(False)).alias("customers")) \
+        .select(none_l.alias("active_products"), "customers", none_l.alias("orders"), none_d.alias("revenue"))
     orders = shop.orders.agg(
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum(F.when(F.col("payment_status") == "paid", F.col("total"))),
-                   F.lit(0).cast("decimal(20,2)")).alias("revenue"))
-    return prods.crossJoin(users).crossJoin(orders).select(
-        F.col("active_products").cast("long"), F.col("customers").cast("long"),
-        F.col("orders").cast("long"), F.col("revenue").cast("decimal(20,2)"))
+                   F.lit(0).cast("decimal(20,2)")).alias("revenue")) \
+        .select(none_l.alias("active_products"), none_l.alias("customers"), "orders", "revenue")
+    stacked = prods.unionByName(users).unionByName(orders)
+    return stacked.agg(F.max("active_products").cast("long").alias("active_products"),
+                       F.max("customers").cast("long").alias("customers"),
+                       F.max("orders").cast("long").alias("orders"),
+                       F.max("revenue").cast("decimal(20,2)").alias("revenue"))
 
 
 def admin_order_list(shop: Shop, status: str = "all", page: int | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.parsing import (parse_checkbox, parse_money, parse_stock, parse_weight)
 from vitrine.functions.text import empty_to_null, is_blank, slugify
 from vitrine.operators.catalog import categories_side
+from vitrine.operators.ordering import id_base
 from vitrine.sources.shop import read_table, write_tables
 
 AS_OF_DEFAULT = "2026-07-01 00:00:00"
@@ -51,10 +52,6 @@ def _typed_fields() -> list[Column]:
     return cols
 
 
-def _max_id(df: DataFrame) -> DataFrame:
-    return df.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
-
-
 @dataclass(frozen=True)
 class ProductImport:
     report: DataFrame
@@ -90,8 +87,8 @@ def import_products(requests: DataFrame, products: DataFrame, categories: DataFr
               .when(duplicate, "duplicate_slug").when(F.col("_unknown"), "unknown_category")
               .when(F.col("t_price").isNull(), "bad_price"))
     batch = batch.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    batch = batch.crossJoin(_max_id(products)).withColumn(
-        "product_id", F.when(F.col("accepted"), F.col("_max") + F.col("seq")))
+    batch = batch.withColumn(
+        "product_id", F.when(F.col("accepted"), F.lit(id_base(products)) + F.col("seq")))
     report = batch.select(
         "seq", "accepted", "reason", F.col("t_price").alias("price"),
         F.col("t_compare_price").alias("compare_price"), F.col("t_stock").alias("stock"),
@@ -192,8 +189,7 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, key: str = "slug",
     fresh = batch.join(target.select(key), key, "left_anti")
     firsts = fresh.groupBy(key).agg(F.min(order).alias(order))
     fresh = fresh.join(firsts, [key, order], "left_semi")
-    new_rows = fresh.crossJoin(_max_id(target)).withColumn("id", F.col("_max") + F.col(order)) \
-        .drop("_max", order)
+    new_rows = fresh.withColumn("id", F.lit(id_base(target)) + F.col(order)).drop(order)
     old = target.withColumn("inserted", F.lit(False))
     new = new_rows.withColumn("inserted", F.lit(True))
     return old.unionByName(new, allowMissingColumns=True)
