@@ -56,6 +56,22 @@ def test_status_stream_keeps_the_highest_seq(spark):
     assert got == {1: ("shipped", True), 2: (None, True), 3: ("pending", False)}
 
 
+def test_status_stream_upserts_versions_of_the_orders_table(spark):
+    from vitrine.streaming.statuses import latest_version
+    work = tempfile.mkdtemp(prefix="vitrine-status-versions-test-")
+    src = f"{work}/source"
+    schema = SCHEMAS["status_changes"]
+    orders = spark.createDataFrame([(1, "pending"), (2, "pending"), (3, "pending")], "id bigint, status string")
+    batches = [[(5, T0, 1, "shipped"), (6, T0, 2, None)], [(4, T0, 1, "pending"), (7, T0, 99, "x")],
+               [(8, T0, 2, "delivered")]]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
+        start_status_stream(spark, src, f"{work}/changes", f"{work}/ckpt", orders=orders,
+                            orders_dir=f"{work}/orders").awaitTermination()
+    got = {r.id: (r.status, r.status_seq) for r in latest_version(spark, f"{work}/orders").collect()}
+    assert got == {1: ("shipped", 5), 2: ("delivered", 8), 3: ("pending", None)}
+
+
 def test_cart_stream_equals_replay_with_late_arrivals(spark):
     work = tempfile.mkdtemp(prefix="vitrine-cart-stream-test-")
     src = f"{work}/source"

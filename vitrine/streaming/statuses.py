@@ -2,11 +2,14 @@
 
 Each micro-batch reduces its changes to the highest-seq change per order and
 writes them under ``changes/batch=<id>`` with overwrite, so replaying a
-micro-batch after a restart rewrites the same folder.  The current orders
-are the base table merged with the highest-seq change per order over all
-batches (merge on read), and :func:`compact_statuses` folds the log into a
-new base snapshot.  A lower-seq change arriving later never wins, because
-the merge is by seq, not by arrival.
+micro-batch after a restart rewrites the same folder.  Optionally it also
+upserts them into a new version of the orders table, built from the
+previous version; Parquet has no in-place MERGE, so each version is a full
+table and a replayed batch rewrites the same version.  Without versions the
+current orders are the base table merged with the change log on read, and
+:func:`compact_statuses` folds the log into a new base snapshot.  A
+lower-seq change arriving later never wins, because every merge is by seq,
+not by arrival.
 """
 
 from __future__ import annotations
@@ -39,8 +42,38 @@ def apply_order_statuses(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return out.select(*cols, hit.alias("changed"))
 
 
-def _write_batch(batch: DataFrame, batch_id: int, changes_dir: str) -> None:
-    latest_changes(batch).write.mode("overwrite").parquet(f"{changes_dir}/batch={batch_id}")
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def upsert_statuses(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Merge the highest-seq change per order into an orders table that
+    carries ``status_seq`` (the seq of its current status, null when none):
+    a change applies only when its seq is higher."""
+    latest = latest_changes(changes).select(F.col("order_id").alias("_oid"), F.col("seq").alias("_seq"),
+                                            F.col("status").alias("_new"))
+    out = orders.join(latest, orders["id"] == latest["_oid"], "left")
+    wins = F.col("_seq").isNotNull() & (orders["status_seq"].isNull() | (F.col("_seq") > orders["status_seq"]))
+    cols = [F.when(wins, F.col("_new")).otherwise(orders["status"]).alias("status") if c == "status"
+            else F.when(wins, F.col("_seq")).otherwise(orders["status_seq"]).alias("status_seq")
+            if c == "status_seq" else orders[c] for c in orders.columns]
+    return out.select(*cols)
+
+
+def _write_batch(batch: DataFrame, batch_id: int, changes_dir: str, orders: DataFrame | None,
+                 orders_dir: str | None) -> None:
+    latest = latest_changes(batch)
+    latest.write.mode("overwrite").parquet(f"{changes_dir}/batch={batch_id}")
+    if orders_dir is None:
+        return
+    spark = batch.sparkSession
+    previous = _read_or_none(spark, f"{orders_dir}/version={batch_id - 1}")
+    if previous is None:
+        previous = orders.withColumn("status_seq", F.lit(None).cast("long"))
+    upsert_statuses(previous, latest).write.mode("overwrite").parquet(f"{orders_dir}/version={batch_id}")
 
 
 def _stream_source(reader, source_path: str):
@@ -53,12 +86,17 @@ def _stream_source(reader, source_path: str):
 
 
 def start_status_stream(spark: SparkSession, source_path: str, changes_dir: str, checkpoint_dir: str,
-                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        available_now: bool = True, max_files_per_trigger: int | None = None,
+                        orders: DataFrame | None = None, orders_dir: str | None = None) -> StreamingQuery:
+    """Stream status changes into ``changes_dir`` and, with ``orders`` and
+    ``orders_dir``, upsert each micro-batch into a new version of the orders
+    table (``orders_dir/version=<batch>``, built from the previous version;
+    rewriting a replayed batch gives the same version)."""
     reader = spark.readStream.schema(SCHEMAS["status_changes"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (_stream_source(reader, source_path).writeStream
-              .foreachBatch(lambda df, bid: _write_batch(df, bid, changes_dir))
+              .foreachBatch(lambda df, bid: _write_batch(df, bid, changes_dir, orders, orders_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -86,12 +124,21 @@ def run_apply_order_statuses(spark: SparkSession, base_dir: str, target_dir: str
     return out.select(F.col("id").alias("order_id"), "status", "changed")
 
 
+def latest_version(spark: SparkSession, orders_dir: str) -> DataFrame:
+    """The newest orders version written by the stream."""
+    versions = spark.read.parquet(orders_dir)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.filter(F.col("version") == newest).drop("version")
+
+
 def run_stream_order_statuses(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the status changes into a change log and return the merged orders."""
+    """Stream the status changes, upserting each micro-batch into a new
+    version of the orders table, and return the newest version."""
     from vitrine.session import scratch_path
     work = work_dir or scratch_path(spark, "statuses")
+    orders = read_table(spark, base_dir, "shop_orders")
     query = start_status_stream(spark, f"{base_dir.rstrip('/')}/status_changes.parquet", f"{work}/changes",
-                                f"{work}/checkpoint")
+                                f"{work}/checkpoint", orders=orders, orders_dir=f"{work}/orders")
     query.awaitTermination()
-    out = current_orders(spark, read_table(spark, base_dir, "shop_orders"), f"{work}/changes")
-    return out.select(F.col("id").alias("order_id"), "status", "changed")
+    out = latest_version(spark, f"{work}/orders")
+    return out.select(F.col("id").alias("order_id"), "status", F.col("status_seq").isNotNull().alias("changed"))
