@@ -90,9 +90,15 @@ def chunked_running_sum(df: DataFrame, keys: Sequence[str], chunk: str,
         out = out.withColumn(f"_in_{name}", F.coalesce(F.sum(f"_v_{name}").over(w), F.lit(0)))
     totals = out.groupBy(*part).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
     prev = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*part, *[F.coalesce(F.sum(f"_t_{n}").over(prev), F.lit(0)).alias(f"_o_{n}")
-                                    for n in values])
-    out = out.join(totals, part)
+    totals = totals.select(*[F.col(c).alias(f"_k_{c}") for c in part],
+                           *[F.coalesce(F.sum(f"_t_{n}").over(prev), F.lit(0)).alias(f"_o_{n}")
+                             for n in values])
+    # Keys may be null (a line without a variant): match them null-safely.
+    cond = None
+    for c in part:
+        eq = out[c].eqNullSafe(totals[f"_k_{c}"])
+        cond = eq if cond is None else cond & eq
+    out = out.join(totals, cond).drop(*[f"_k_{c}" for c in part])
     for name in values:
         out = out.withColumn(name, F.col(f"_in_{name}") + F.col(f"_o_{name}"))
         out = out.drop(f"_v_{name}", f"_in_{name}", f"_o_{name}")
