@@ -112,8 +112,16 @@ def test_change_jobs_write_their_tables(spark, data_root):
     assert spark.read.parquet(os.path.join(target, "rejected_product_requests")).count() == report.count() - accepted
     accounts.run_import_customers(spark, src, target)
     assert spark.read.parquet(os.path.join(target, "shop_users")).filter("is_admin").count() >= 0
-    images.run_set_primary_images(spark, src, target)
-    assert os.path.isdir(os.path.join(target, "shop_product_images"))
+    second = tempfile.mkdtemp(prefix="vitrine-writes-test-")
+    images.run_set_primary_images(spark, src, second)
+    assert os.path.isdir(os.path.join(second, "shop_product_images"))
+    try:
+        images.run_set_primary_images(spark, src, second)
+        raise AssertionError("an existing table must not be replaced")
+    except AssertionError:
+        raise
+    except Exception:
+        pass
     try:
         products.run_deactivate_products(spark, src, src)
         raise AssertionError("writing into the source folder must be refused")

@@ -132,8 +132,8 @@ def product_feed(shop: Shop, base_url: str = "https://loja.example", seller: str
 
 
 def write_feed(feed: DataFrame, target_dir: str) -> None:
-    """Write the documents as JSON-lines text files."""
-    feed.select("doc").write.mode("overwrite").text(target_dir)
+    """Write the documents as JSON-lines text files into a new folder."""
+    feed.select("doc").write.mode("errorifexists").text(target_dir)
 
 
 # --------------------------------------------------------------------------- jobs over a folder

@@ -152,17 +152,18 @@ def _same_or_nested(a: str, b: str) -> bool:
 
 
 def write_tables(frames: dict[str, DataFrame], target_dir: str, source_dirs: tuple[str, ...] = ()) -> None:
-    """Write each frame to ``target_dir/<name>`` (replacing that table).
+    """Write each frame to a new folder ``target_dir/<name>``.
 
     Jobs that change tables return new versions instead of updating Parquet
     in place; this writes them, together with side outputs such as rejected
-    requests, into a folder that the job does not read.
+    requests, into a folder that the job does not read.  Existing folders
+    are never replaced: writing a table that is already there fails.
     """
     for src in source_dirs:
         if _same_or_nested(target_dir, src):
             raise ValueError("refusing to write tables into a folder the job reads")
     for name, df in frames.items():
-        df.write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/{name}")
+        df.write.mode("errorifexists").parquet(f"{target_dir.rstrip('/')}/{name}")
 
 
 def read_snapshot(spark: SparkSession, target_dir: str) -> Shop:

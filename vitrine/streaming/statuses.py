@@ -112,8 +112,8 @@ def current_orders(spark: SparkSession, orders: DataFrame, changes_dir: str) ->
 
 
 def compact_statuses(spark: SparkSession, orders: DataFrame, changes_dir: str, target_dir: str) -> None:
-    """Write the merged orders as a new base snapshot in ``target_dir``."""
-    current_orders(spark, orders, changes_dir).drop("changed").write.mode("overwrite").parquet(target_dir)
+    """Write the merged orders as a new base snapshot in the new folder ``target_dir``."""
+    current_orders(spark, orders, changes_dir).drop("changed").write.mode("errorifexists").parquet(target_dir)
 
 
 def run_apply_order_statuses(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
