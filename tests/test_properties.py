@@ -137,3 +137,25 @@ def test_approx_facets_within_five_percent(spark, data_root, folder):
     assert set(exact) == set(approx)
     for cid, n in exact.items():
         assert (approx[cid] == 0) if n == 0 else abs(approx[cid] - n) <= 0.05 * n
+
+
+def test_primary_image_properties(spark, sf_dir):
+    from vitrine.operators import images
+    shop = load_shop(spark, sf_dir)
+    req = spark.read.parquet(os.path.join(sf_dir, "product_requests.parquet"))
+    chosen = images.set_primary_images(req, shop.images, shop.products)
+    asked = (req.filter(F.col("op") == "set_primary").select("image_id")
+             .join(shop.images.select(F.col("id").alias("image_id"), "product_id"), "image_id")
+             .select("product_id").distinct())
+    counts = (chosen.images.join(asked, "product_id", "left_semi").groupBy("product_id")
+              .agg(F.count_if(F.col("is_primary") == F.lit(True)).alias("n")))
+    assert counts.filter(F.col("n") != 1).count() == 0
+    appended = images.append_images(images.image_manifest(req).accepted, shop.images, shop.products)
+    has = appended.report.groupBy("product_id").agg(F.bool_or(F.coalesce("is_primary", F.lit(False))).alias("p"))
+    assert has.filter(~F.col("p")).count() == 0
+    # The products table mirrors the chosen primary's file.
+    files = {r.product_id: r.filename for r in chosen.images.filter("is_primary").join(asked, "product_id", "left_semi")
+             .select("product_id", "filename").collect()}
+    mirrored = {r.id: r.image for r in chosen.products.join(asked, F.col("id") == F.col("product_id"), "left_semi")
+                .select("id", "image").collect()}
+    assert mirrored == files
