@@ -71,11 +71,11 @@ def delete_unused_categories(categories: DataFrame, links: DataFrame, ids: DataF
 
     Refused with 'has_products' when any link names the category (even for an
     inactive or missing product), else 'has_children' when another category
-    names it as parent.  Returns the report and the table without the
+    (not the category itself) names it as parent.  Returns the report and the table without the
     deleted rows.
     """
     used = links.select("category_id").distinct().withColumn("_used", F.lit(True))
-    parents = (categories.filter(F.col("parent_id").isNotNull())
+    parents = (categories.filter(F.col("parent_id").isNotNull() & (F.col("parent_id") != F.col("id")))
                .select(F.col("parent_id").alias("category_id")).distinct()
                .withColumn("_parent", F.lit(True)))
     asked = categories.select(F.col("id").alias("category_id")).join(ids.select("category_id"),
