@@ -104,7 +104,8 @@ def search_articles(articles: DataFrame, term: str = "data", cols=("text",),
     if term == "":
         return articles.select(key)
     text = F.lower(F.concat_ws(" ", *[F.col(c) for c in cols])) if len(cols) > 1 else F.lower(F.col(cols[0]))
-    return articles.filter(F.coalesce(text.contains(term.lower()), F.lit(False))).select(key)
+    # Both sides are lower-cased by Spark, so they follow the same Unicode rules.
+    return articles.filter(F.coalesce(text.contains(F.lower(F.lit(term))), F.lit(False))).select(key)
 
 
 # --------------------------------------------------------------------------- listing
