@@ -116,3 +116,18 @@ def test_cart_stream_reports_rows_behind_the_watermark(spark):
     assert ("visitor-a", 5) in lines
     assert ("visitor-b", 5) not in lines
     assert late == [2]
+
+
+def test_ingest_batch_and_stream_give_the_same_table(spark, data_root):
+    from vitrine.sources.events import ingest_cart_events
+    src = f"{data_root}/sf0.001/cart_events.parquet"
+    work = tempfile.mkdtemp(prefix="vitrine-ingest-modes-test-")
+    batch = ingest_cart_events(spark, src, f"{work}/batch/events", f"{work}/batch/quarantine")
+    start_ingest_stream(spark, src, f"{work}/stream/events", f"{work}/stream/quarantine",
+                        f"{work}/stream/ckpt").awaitTermination()
+    stream = read_ingested(spark, f"{work}/stream/events")
+    assert batch.count() == batch.select("event_id").distinct().count()
+    assert batch.exceptAll(stream).count() == 0 and stream.exceptAll(batch).count() == 0
+    q_batch = spark.read.parquet(f"{work}/batch/quarantine").select("event_id", "reason")
+    q_stream = spark.read.parquet(f"{work}/stream/quarantine").select("event_id", "reason")
+    assert q_batch.exceptAll(q_stream).count() == 0 and q_stream.exceptAll(q_batch).count() == 0
