@@ -159,3 +159,12 @@ def test_primary_image_properties(spark, sf_dir):
     mirrored = {r.id: r.image for r in chosen.products.join(asked, F.col("id") == F.col("product_id"), "left_semi")
                 .select("id", "image").collect()}
     assert mirrored == files
+
+
+def test_feed_is_written_as_json_lines(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    target = os.path.join(tempfile.mkdtemp(prefix="vitrine-feed-test-"), "feed")
+    feed = details.run_product_feed(spark, src, target)
+    lines = spark.read.text(target).collect()
+    assert len(lines) == feed.count() == load_shop(spark, src).products.filter("active").count()
+    assert all(json.loads(r.value)["@context"] == "https://schema.org/" for r in lines)
