@@ -168,3 +168,12 @@ def test_feed_is_written_as_json_lines(spark, data_root):
     lines = spark.read.text(target).collect()
     assert len(lines) == feed.count() == load_shop(spark, src).products.filter("active").count()
     assert all(json.loads(r.value)["@context"] == "https://schema.org/" for r in lines)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_account_log_keeps_emails_unique(spark, data_root, folder):
+    from vitrine.operators import accounts
+    out = accounts.run_apply_account_requests(spark, os.path.join(data_root, folder))
+    assert out.count() == out.select("email").distinct().count()
+    users = spark.read.parquet(os.path.join(data_root, folder, "shop_users.parquet"))
+    assert out.filter(~F.col("is_new")).count() == users.count()
