@@ -177,3 +177,43 @@ def test_account_log_keeps_emails_unique(spark, data_root, folder):
     assert out.count() == out.select("email").distinct().count()
     users = spark.read.parquet(os.path.join(data_root, folder, "shop_users.parquet"))
     assert out.filter(~F.col("is_new")).count() == users.count()
+
+
+def test_planted_constraint_breaches_are_found(spark):
+    from vitrine.operators import quality
+    from vitrine.sources.shop import Shop
+
+    def table(name, rows):
+        schema = SCHEMAS[name]
+        cols = [f.name for f in schema.fields]
+        return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], schema)
+
+    # A tiny made-up shop with one breach of each kind.
+    shop = Shop(
+        users=table("shop_users", [{"id": 1, "name": "Ana", "email": "a@x.example"},
+                                   {"id": 1, "name": "Bia", "email": "a@x.example"}]),
+        categories=table("shop_categories", [{"id": 10, "name": "C", "slug": "c", "parent_id": 99}]),
+        products=table("shop_products", [{"id": 5, "name": "P", "slug": "p", "price": None}]),
+        product_categories=table("shop_product_categories", [{"product_id": 5, "category_id": 11},
+                                                             {"product_id": 5, "category_id": 11}]),
+        variants=table("shop_product_variants", [{"id": 7, "product_id": 6, "name": "Cor", "value": "azul"}]),
+        images=table("shop_product_images", [{"id": 3, "product_id": 5, "filename": None}]),
+        orders=table("shop_orders", [{"id": 20, "user_id": 2, "total": None}]),
+        order_items=table("shop_order_items", [{"id": 30, "order_id": 21, "product_id": 5, "variant_id": 8,
+                                                "quantity": 1}]),
+    )
+    got = {(r.table_name, r.rule, r.row_key) for r in quality.constraint_violations(shop).collect()}
+    want = {
+        ("shop_users", "primary_key", "1"), ("shop_users", "unique:email", "a@x.example"),
+        ("shop_categories", "foreign_key:parent_id", "10"),
+        ("shop_products", "not_null:price", "5"),
+        ("shop_product_categories", "primary_key", "5,11"),
+        ("shop_product_categories", "foreign_key:category_id", "5,11"),
+        ("shop_product_variants", "foreign_key:product_id", "7"),
+        ("shop_product_images", "not_null:filename", "3"),
+        ("shop_orders", "not_null:total", "20"), ("shop_orders", "foreign_key:user_id", "20"),
+        ("shop_order_items", "not_null:price", "30"), ("shop_order_items", "foreign_key:order_id", "30"),
+        ("shop_order_items", "foreign_key:variant_id", "30"),
+    }
+    assert want <= got
+    assert got - want == set()
