@@ -217,3 +217,18 @@ def test_planted_constraint_breaches_are_found(spark):
     }
     assert want <= got
     assert got - want == set()
+
+
+def test_category_edit_forms(spark):
+    from vitrine.operators.categories import update_categories
+    # Made-up categories and edit forms.
+    cats = spark.createDataFrame([(1, "A", "a", "d1", True), (2, "B", "b", "d2", True), (3, "C", "c", None, False)],
+                                 "id bigint, name string, slug string, description string, active boolean")
+    forms = spark.createDataFrame(
+        [(1, 1, "A1", "a1", "x", "on"), (5, 1, "A2", "", None, ""), (2, 2, "B2", "b2", "y", "off"),
+         (3, 99, "Z", "z", None, "on")],
+        "seq bigint, id bigint, name string, slug string, description string, active string")
+    got = {r.id: (r.name, r.slug, r.description, r.active, r.changed)
+           for r in update_categories(cats, forms).collect()}
+    assert got == {1: ("A2", "", None, False, True), 2: ("B2", "b2", "y", True, True),
+                   3: ("C", "c", None, False, False)}
