@@ -232,3 +232,16 @@ def test_category_edit_forms(spark):
            for r in update_categories(cats, forms).collect()}
     assert got == {1: ("A2", "", None, False, True), 2: ("B2", "b2", "y", True, True),
                    3: ("C", "c", None, False, False)}
+
+
+def test_expand_variants_rounds_toward_minus_infinity(spark):
+    from vitrine.operators.seeding import expand_variants
+    # Made-up nested products.
+    nested = spark.createDataFrame(
+        [(1, -3, [("Cor", "azul"), ("Cor", "rosa")]), (2, 7, [("Tamanho", "P"), ("Tamanho", "M"), ("Tamanho", "G")]),
+         (3, None, [("Cor", "verde")])],
+        "product_id bigint, stock int, variants array<struct<name:string,value:string>>")
+    got = sorted(tuple(r) for r in expand_variants(nested).collect())
+    assert got == [(1, 1, "Cor", "azul", -2), (1, 2, "Cor", "rosa", -2),
+                   (2, 1, "Tamanho", "P", 2), (2, 2, "Tamanho", "M", 2), (2, 3, "Tamanho", "G", 2),
+                   (3, 1, "Cor", "verde", None)]
