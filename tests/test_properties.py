@@ -245,3 +245,21 @@ def test_expand_variants_rounds_toward_minus_infinity(spark):
     assert got == [(1, 1, "Cor", "azul", -2), (1, 2, "Cor", "rosa", -2),
                    (2, 1, "Tamanho", "P", 2), (2, 2, "Tamanho", "M", 2), (2, 3, "Tamanho", "G", 2),
                    (3, 1, "Cor", "verde", None)]
+
+
+def test_category_forms_and_subcategories(spark):
+    from vitrine.operators.categories import import_categories, load_subcategories
+    # Made-up categories and forms.
+    cats = spark.createDataFrame([(1, "Pelúcias", "pelúcias", None), (2, "Chaveiros", "chaveiros", None)],
+                                 "id bigint, name string, slug string, parent_id bigint")
+    forms = spark.createDataFrame([(10, "Pelúcias Pequenas", "", ""), (11, "Chaveiros", "", "d"),
+                                   (12, "Pelúcias  Pequenas", "pelucias-pequenas", None)],
+                                  "seq bigint, name string, slug string, description string")
+    report = {r.seq: (r.slug, r.accepted) for r in import_categories(cats, forms).report.collect()}
+    assert report == {10: ("pelucias-pequenas", True), 11: ("chaveiros", False), 12: ("pelucias-pequenas", False)}
+    batch = spark.createDataFrame([(20, "Mini", "mini", "pelúcias"), (21, "Mini 2", "mini", "pelúcias"),
+                                   (22, "Solta", "solta", "nada")],
+                                  "seq bigint, name string, slug string, parent_slug string")
+    out = {r.slug: (r.parent_slug, r.inserted, r.name) for r in load_subcategories(cats, batch).collect()}
+    assert out == {"pelúcias": (None, False, "Pelúcias"), "chaveiros": (None, False, "Chaveiros"),
+                   "mini": ("pelúcias", True, "Mini"), "solta": (None, True, "Solta")}
