@@ -263,3 +263,23 @@ def test_category_forms_and_subcategories(spark):
     out = {r.slug: (r.parent_slug, r.inserted, r.name) for r in load_subcategories(cats, batch).collect()}
     assert out == {"pelúcias": (None, False, "Pelúcias"), "chaveiros": (None, False, "Chaveiros"),
                    "mini": ("pelúcias", True, "Mini"), "solta": (None, True, "Solta")}
+
+
+def test_image_appends_and_deletions_keep_products_in_step(spark):
+    from vitrine.operators.images import append_images, delete_images
+    # Made-up products, images and requests.
+    products = spark.createDataFrame([(1, "Urso", "old.jpg"), (2, "Gato", "g.jpg")],
+                                     "id bigint, name string, image string")
+    images = spark.createDataFrame([(100, 2, "g.jpg", "Gato", 0, True)],
+                                   "id bigint, product_id bigint, filename string, alt_text string, "
+                                   "sort_order int, is_primary boolean")
+    manifest = spark.createDataFrame([(7, 1, "a-x.jpg"), (9, 1, "b-y.jpg"), (8, 5, "c.jpg")],
+                                     "seq bigint, product_id bigint, stored_name string")
+    change = append_images(manifest, images, products)
+    rows = {r.ref: (r.sort_order, r.alt_text, r.is_primary) for r in change.report.collect()}
+    assert rows == {"upload:7": (0, "Urso", True), "upload:9": (1, "Urso", False)}
+    assert {r.id: r.image for r in change.products.collect()} == {1: "a-x.jpg", 2: "g.jpg"}
+    requests = spark.createDataFrame([(1, "delete_image", 100)], "seq bigint, op string, image_id bigint")
+    gone = delete_images(requests, images, products)
+    assert gone.images.count() == 0
+    assert {r.id: r.image for r in gone.products.collect()} == {1: "old.jpg", 2: None}
