@@ -283,3 +283,16 @@ def test_image_appends_and_deletions_keep_products_in_step(spark):
     gone = delete_images(requests, images, products)
     assert gone.images.count() == 0
     assert {r.id: r.image for r in gone.products.collect()} == {1: "old.jpg", 2: None}
+
+
+def test_order_milestones_for_odd_statuses(spark):
+    from vitrine.operators.orders import order_milestones
+    # Made-up orders with exact, wrongly cased, null and cancelled statuses.
+    orders = spark.createDataFrame([(1, "pending"), (2, "delivered"), (3, "Shipped"), (4, None), (5, "cancelled")],
+                                   "id bigint, status string").withColumn("created_at", F.current_timestamp())
+    got = {}
+    for r in order_milestones(orders).collect():
+        got.setdefault(r.order_id, set()).add(r.milestone)
+    assert got == {1: {"created"}, 2: {"created", "processing", "shipped", "delivered"},
+                   3: {"created", "processing"}, 4: {"created", "processing"},
+                   5: {"created", "processing", "cancelled"}}
