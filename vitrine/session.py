@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
 import os
+import re
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job relies on: UTC timestamps, adaptive execution
 # (runtime partition coalescing, skew-join splitting, broadcast conversion)
@@ -43,12 +45,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the folder is set by whoever runs the session and must be on
-    shared storage; it is only filled in here when nothing was configured, as
-    in local runs and tests.
+    On a cluster whoever runs the session must set it to shared storage: a
+    folder on one machine's disk would be missing on the others, so a session
+    without the setting fails here.  Only local sessions, whose tasks all run
+    on one machine, get a temporary folder when nothing is configured.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.conf.get("spark.master", "")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise RuntimeError("spark.checkpoint.dir is not set: name a folder that the driver and "
+                               f"all executors share (master {master!r})")
         configured = tempfile.mkdtemp(prefix="vitrine-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -59,15 +66,48 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared checkpoint folder for one run."""
     base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{os.getpid()}-{os.urandom(4).hex()}")
+    return f"{base.rstrip('/')}/{name}-{os.getpid()}-{os.urandom(4).hex()}"
 
 
-def cut_lineage(df):
+# Folders that cut_lineage wrote in this process and has not removed yet.
+_staged: set[str] = set()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table under the shared checkpoint folder and
     return a frame that reads it back, so later steps start from a short
     plan and never recompute it.  The table is on shared storage, so it
-    survives the loss of the executors that computed it."""
+    survives the loss of the executors that computed it.
+
+    The table stays until :func:`release` is called with the returned frame,
+    or else until this process ends.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    if not _staged:
+        atexit.register(_remove_all, spark)
+    _staged.add(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    out._staged_path = path
+    return out
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the tables behind frames that :func:`cut_lineage` returned."""
+    for df in frames:
+        _remove(df.sparkSession, df._staged_path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    if path in _staged:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+        _staged.discard(path)
+
+
+def _remove_all(spark: SparkSession) -> None:
+    if spark._jsc is None or spark._jsc.sc().isStopped():
+        return
+    for path in list(_staged):
+        _remove(spark, path)
