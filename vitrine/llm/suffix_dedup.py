@@ -30,7 +30,7 @@ pairs agree by chance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +38,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrine.llm.rolling_hash import MAX_BYTES, POSITION_BITS, PrefixHash, sliding_min
 from vitrine.llm.text_blocks import blocks, ranges, row_key, utf8_views
@@ -48,7 +49,10 @@ SHARD_BYTES = 32 << 20
 #: Prints that the index keeps for one anchor; more are compared position by position.
 MAX_CONTEXTS = 16
 _ENTRIES = "shard int, kind string, keys binary, prints binary, rows binary, row_numbers binary, runs binary"
+_FOUND = "bucket long, open boolean, rows binary, runs binary"
 _RUNS = "row long, open boolean, runs binary"
+#: Runs that a shard gathers before it sends them to their texts.
+_HELD_RUNS = 1 << 20
 
 
 @dataclass
@@ -152,14 +156,37 @@ class LevelledIndex:
             self._levels.append((merged.take(kept), opened[kept]))
 
 
-def _run_rows(part: Stretches, opened: bool) -> Iterator[pa.RecordBatch]:
-    """One row for each text with its runs."""
-    if len(part):
-        part = part.take(np.argsort(part.rows, kind="stable"))
-        begins = np.flatnonzero(np.append(True, part.rows[1:] != part.rows[:-1]))
-        offsets = (np.append(begins, len(part)) * 8).astype(np.int32)
-        runs = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(part.runs)])
-        yield pa.record_batch([pa.array(part.rows[begins]), pa.array(np.full(len(begins), opened)), runs], ["row", "open", "runs"])
+def _for_texts(found: list[tuple[bool, Stretches]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """What a shard has found, addressed to buckets of texts."""
+    for opened in (False, True):
+        parts = [part for is_open, part in found if is_open == opened]
+        if parts:
+            part = Stretches.join(parts)
+            bucket = part.rows.view(np.uint64) % np.uint64(buckets)
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.append(np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)[:len(order)]), len(order))
+            for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                piece = part.take(order[i:j])
+                yield pa.record_batch([pa.array([int(bucket[order[i]])]), pa.array([opened]), pa.array([piece.rows.tobytes()], pa.binary()),
+                                       pa.array([piece.runs.tobytes()], pa.binary())], ["bucket", "open", "rows", "runs"])
+
+
+def _by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each text of a bucket, with its distinct runs in order."""
+    found: dict[bool, list[tuple[bytes, bytes]]] = {False: [], True: []}
+    for batch in batches:
+        for entry in batch.to_pylist():
+            found[entry["open"]].append((entry["rows"], entry["runs"]))
+    for opened, parts in found.items():
+        if parts:
+            rows, runs = (np.frombuffer(b"".join(x), np.int64) for x in zip(*parts))
+            order = np.lexsort((runs, rows))
+            rows, runs = rows[order], runs[order]
+            fresh = np.append(True, (rows[1:] != rows[:-1]) | (runs[1:] != runs[:-1]))
+            rows, runs = rows[fresh], runs[fresh]
+            begins = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+            texts = [runs[i:j].tobytes() for i, j in zip(begins, np.append(begins[1:], len(runs)))]
+            yield pa.record_batch([pa.array(rows[begins]), pa.array(np.full(len(begins), opened)), pa.array(texts, pa.binary())], ["row", "open", "runs"])
 
 
 def _entries(found: Stretches, shards: int) -> Iterator[pa.RecordBatch]:
@@ -190,22 +217,30 @@ def _number_type(rows: np.ndarray) -> type:
     return np.uint16 if len(rows) <= 1 << 16 else np.uint32
 
 
-def _scan_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan_shard(buckets: int):
     """Add a shard's arrays to its index one by one."""
-    family = LevelledIndex()
-    for batch in batches:
-        for entry in batch.to_pylist():
-            rows = np.frombuffer(entry["rows"], np.int64)
-            numbers = np.frombuffer(entry["row_numbers"], _number_type(rows))
-            keys, prints = (np.frombuffer(entry[c], np.uint64) for c in ("keys", "prints"))
-            runs = np.frombuffer(entry["runs"], np.int64)
-            if entry["kind"] == "index":
-                repeated, opened = family.add(Stretches(keys, prints, rows[numbers], runs))
-                yield from _run_rows(repeated, False)
-                yield from _run_rows(opened, True)
-            else:
-                none = np.zeros(len(runs), np.uint64)
-                yield from _run_rows(Stretches(none, none, rows[numbers], runs), entry["kind"] == "open")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        family, found, size = LevelledIndex(), [], 0
+        for batch in batches:
+            for entry in batch.to_pylist():
+                rows = np.frombuffer(entry["rows"], np.int64)
+                numbers = np.frombuffer(entry["row_numbers"], _number_type(rows))
+                keys, prints = (np.frombuffer(entry[c], np.uint64) for c in ("keys", "prints"))
+                runs = np.frombuffer(entry["runs"], np.int64)
+                if entry["kind"] == "index":
+                    repeated, opened = family.add(Stretches(keys, prints, rows[numbers], runs))
+                    found += [(False, repeated), (True, opened)]
+                else:
+                    none = np.zeros(len(runs), np.uint64)
+                    found.append((entry["kind"] == "open", Stretches(none, none, rows[numbers], runs)))
+                size += len(found[-1][1]) + len(found[-2][1] if entry["kind"] == "index" else ())
+                if size > _HELD_RUNS:
+                    yield from _for_texts(found, buckets)
+                    found, size = [], 0
+        yield from _for_texts(found, buckets)
+
+    return run
 
 
 def _stretches(texts: pa.Array, rows: np.ndarray, min_length: int) -> Stretches:
@@ -251,17 +286,17 @@ def _open_positions(data: np.ndarray, begins: np.ndarray, rows: np.ndarray, runs
                         ranges(runs[numbers] >> 8, counts[numbers]) << 8)
 
 
-def _pack(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Row key, id and compressed text: what has to travel when texts are joined."""
+def _pack(docs: DataFrame, id_col: str, text_col: str, others: Sequence[str] = ()) -> DataFrame:
+    """Row key, other columns and compressed text: what has to travel when texts are joined."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             packed = [packer.compress(t or b"") for t in batch["text"].cast(pa.binary()).to_pylist()]
-            yield pa.record_batch([batch["row"], batch["id"], pa.array(packed, pa.binary())], ["row", "id", "packed"])
+            yield pa.record_batch([batch["row"], batch["others"], pa.array(packed, pa.binary())], ["row", "others", "packed"])
 
-    given = docs.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return given.mapInArrow(run, f"row long, id {docs.schema[id_col].dataType.simpleString()}, packed binary")
+    given = docs.select(row_key(id_col, text_col).alias("row"), F.struct(id_col, *others).alias("others"), F.col(text_col).alias("text"))
+    return given.mapInArrow(run, T.StructType([*given.schema.fields[:2], T.StructField("packed", T.BinaryType())]))
 
 
 def _shard_count(docs: DataFrame, text_col: str) -> int:
@@ -269,12 +304,17 @@ def _shard_count(docs: DataFrame, text_col: str) -> int:
     return max(1, -(-size // SHARD_BYTES))
 
 
+def _merge_scan(entries: DataFrame, shards: int) -> DataFrame:
+    found = entries.groupBy("shard").applyInArrow(_scan_shard(shards), _FOUND)
+    return found.groupBy("bucket").applyInArrow(_by_text, _RUNS)
+
+
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_length: int = 200) -> DataFrame:
     """Where strings of ``min_length`` bytes start that occur more than once.
 
     Returns a staged table with ``row`` (see :func:`~vitrine.llm.text_blocks.row_key`)
     and ``runs`` (little-endian 64-bit numbers: first start * 256 + further
-    starts); a text may have several rows, and runs may repeat.
+    starts); a text may have two rows.
     """
     shards = _shard_count(docs, text_col)
 
@@ -286,8 +326,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
             texts, places, rows, runs, size = [], [], [], [], 0
-            for row, packed, parts in zip(batch["row"].to_pylist(), batch["packed"].to_pylist(), batch["parts"].to_pylist()):
-                own = np.unique(np.frombuffer(b"".join(parts), np.int64))
+            for row, packed, own in zip(batch["row"].to_pylist(), batch["packed"].to_pylist(), batch["runs"].to_pylist()):
+                own = np.frombuffer(own, np.int64)
                 texts.append(unpacker.decompress(packed))
                 places.append((own >> 8) + size)
                 rows.append(np.full(len(own), row))
@@ -298,10 +338,10 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 yield from _entries(part, shards)
 
     texts = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
-    first = cut_lineage(texts.mapInArrow(index, _ENTRIES).groupBy("shard").applyInArrow(_scan_shard, _RUNS))
-    opened = first.filter("open").groupBy("row").agg(F.collect_list("runs").alias("parts"))
+    first = cut_lineage(_merge_scan(texts.mapInArrow(index, _ENTRIES), shards))
+    opened = first.filter("open").select("row", "runs")
     second = _pack(docs, id_col, text_col).join(opened, "row").mapInArrow(resolve, _ENTRIES)
-    second = cut_lineage(second.groupBy("shard").applyInArrow(_scan_shard, _RUNS))
+    second = cut_lineage(_merge_scan(second, shards))
     return first.filter("not open").unionByName(second).select("row", "runs")
 
 
@@ -316,16 +356,16 @@ def _spans(parts: list[bytes], min_length: int) -> np.ndarray:
     return np.stack([begins[new], ends[np.append(new[1:], True)]], axis=1)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_length: int = 200,
+                   others: Sequence[str] = ()) -> DataFrame:
     """Cut every repeated byte out of every text.
 
-    Returns for each row its ``id_col`` with ``n_bytes``, ``spans`` (begin and
+    Returns for each row its ``id_col`` and the columns ``others``, with ``n_bytes``, ``spans`` (begin and
     end of each removed run, in bytes) and ``kept`` (binary, the other bytes
     in order).  A null text counts as empty; texts under ``min_length`` bytes
     keep everything; an empty table gives an empty one.  Repeated rows are
-    copies of each other.  Other columns are neither read nor returned.
+    copies of each other.  Columns that are not named are neither read nor returned.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor()
@@ -338,13 +378,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 sizes.append(len(text))
                 spans.append([{"begin": a, "end": b} for a, b in own])
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            yield pa.record_batch([batch["id"], pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(pa.struct({"begin": pa.int64(), "end": pa.int64()}))),
-                                   pa.array(kept, pa.binary())], ["id", "n_bytes", "spans", "kept"])
+            yield pa.record_batch([batch["others"], pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(pa.struct({"begin": pa.int64(), "end": pa.int64()}))),
+                                   pa.array(kept, pa.binary())], ["others", "n_bytes", "spans", "kept"])
 
     runs = repeated_runs(docs, id_col, text_col, min_length).groupBy("row").agg(F.collect_list("runs").alias("parts"))
-    out = _pack(docs, id_col, text_col).join(runs, "row", "left")
-    return (out.mapInArrow(cut, f"id {id_type}, n_bytes long, spans array<struct<begin: long, end: long>>, kept binary")
-            .withColumnRenamed("id", id_col))
+    packed = _pack(docs, id_col, text_col, others)
+    found = T.StructType().add("others", packed.schema["others"].dataType).add("n_bytes", "long").add(
+        "spans", T.ArrayType(T.StructType().add("begin", "long").add("end", "long"))).add("kept", "binary")
+    return packed.join(runs, "row", "left").mapInArrow(cut, found).select("others.*", "n_bytes", "spans", "kept")
 
 
 def run_remove_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
