@@ -44,8 +44,6 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     least = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
     moved = near.join(least, "a")
     if large:
-        moved = moved.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    else:
-        moved = moved.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
-            least.select("a", F.col("least").alias("b")))
+        return moved.filter("b > a and b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = moved.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(least.select("a", F.col("least").alias("b")))
     return moved.filter("a != b").distinct()

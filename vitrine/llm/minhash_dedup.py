@@ -35,7 +35,7 @@ from vitrine.session import cut_lineage, release
 
 BANDS, BAND_ROWS = 40, 5
 #: Pairs between components that may be left for the full check, per bucket member.
-PAIRS_PER_MEMBER = 4
+PAIRS_PER_MEMBER = 64
 #: Standard deviations by which a signature may fall short of the threshold.
 SLACK = 7
 _SHINGLES_AT_ONCE = 1 << 15
@@ -151,7 +151,7 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, per
 
 
 def _with_components(members: DataFrame, found: DataFrame) -> DataFrame:
-    return members.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    return members.join(found, "node", "left").select("bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -172,15 +172,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("row").alias("row"), F.min("id").alias("least_id"), F.any_value("n_shingles").alias("n_shingles"),
         F.any_value("signature").alias("signature"), F.any_value("buckets").alias("buckets")))
 
-    spread = nodes.select("node", F.explode("buckets").alias("bucket"))
+    spread = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = spread.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("hub")).filter("size > 1")
-    members = cut_lineage(spread.join(shared, "bucket").select("bucket", "node", "hub", "size"))
+    members = cut_lineage(spread.join(shared, "bucket").select("bucket", "node", "n_shingles", "hub", "size"))
     pairs = members.filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = _links(pairs, nodes, texts, width, percent)
     found = connected_components(links)
 
     # A bucket of two is settled by its only pair.
-    members = members.filter("size > 2").select("bucket", "node")
+    members = members.filter("size > 2").select("bucket", "node", "n_shingles")
     attempt = 0
     while True:
         placed = cut_lineage(_with_components(members, found))
@@ -194,9 +194,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         still = placed.join(mixed.select("bucket"), "bucket")
         last = left <= PAIRS_PER_MEMBER * size or attempt > 8
         if last:
-            one = still.select("bucket", F.col("node").alias("a"), F.col("component").alias("own"))
-            other = still.select("bucket", F.col("node").alias("b"), "component")
-            pairs = one.join(other, "bucket").filter("a < b and own != component").select("a", "b").distinct()
+            one = still.select("bucket", F.col("node").alias("a"), F.col("component").alias("own"), F.col("n_shingles").alias("n"))
+            other = still.select("bucket", F.col("node").alias("b"), "component", F.col("n_shingles").alias("m"))
+            apart = (F.col("a") < F.col("b")) & (F.col("own") != F.col("component")) & (
+                F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
+            pairs = one.join(other, "bucket").filter(apart).select("a", "b").distinct()
         else:
             hubs = still.groupBy("bucket").agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(attempt))).alias("hub"))
             pairs = still.join(hubs, "bucket").filter("hub.component != component").select(
