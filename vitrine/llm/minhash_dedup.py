@@ -6,13 +6,13 @@ shingles reaches a threshold; a group is everything that links connect.
 1. Every text becomes its set of shingle hashes and, by many universal hash
    functions, the set's minima.  Texts with equal sets count as one node.
 2. Bands of minima put similar nodes into common buckets.  Each node of a
-   bucket is paired with one hub, not with every other node.
+   bucket is paired with its hub, the node that meets most others.
 3. Pairs are checked by their signatures first, which rules out nearly all
    chance meetings, then by the whole sets.
-4. Links join nodes into components by alternating stars.
-5. Where a bucket still holds several components, the next hub is tried, and
-   once few pairs are left between components all of these are checked.  So a
-   link that a hub missed is found too.
+4. Nodes that hang on one hub are in one group already.  Only the other pairs
+   of a bucket are still open, and these are checked too, so a link that the
+   hub missed is found.
+5. Links join nodes into components by alternating stars.
 
 With 40 bands of 5 minima a pair at similarity 0.8 meets in no bucket about
 once in eight million times, and more similar pairs still more seldom.
@@ -34,8 +34,6 @@ from vitrine.llm.text_blocks import LOWER, row_key, utf8_views, word_bounds
 from vitrine.session import cut_lineage, release
 
 BANDS, BAND_ROWS = 40, 5
-#: Pairs between components that may be left for the full check, per bucket member.
-PAIRS_PER_MEMBER = 64
 #: Standard deviations by which a signature may fall short of the threshold.
 SLACK = 7
 _SHINGLES_AT_ONCE = 1 << 15
@@ -150,10 +148,6 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, per
     return links
 
 
-def _with_components(members: DataFrame, found: DataFrame) -> DataFrame:
-    return members.join(found, "node", "left").select("bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """The near-duplicate group of every text.
 
@@ -173,42 +167,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.any_value("signature").alias("signature"), F.any_value("buckets").alias("buckets")))
 
     spread = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = spread.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("hub")).filter("size > 1")
-    members = cut_lineage(spread.join(shared, "bucket").select("bucket", "node", "n_shingles", "hub", "size"))
-    pairs = members.filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    shared = spread.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    members = cut_lineage(spread.join(shared, "bucket").select("bucket", "node", "n_shingles", "size"))
+    # The node that meets most others is likely the text that the others are copies of.
+    central = members.join(members.groupBy("node").agg(F.sum("size").alias("meets")), "node")
+    hubs = central.groupBy("bucket").agg(F.max(F.struct("meets", "node"))["node"].alias("hub"))
+    pairs = members.join(hubs, "bucket").filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = _links(pairs, nodes, texts, width, percent)
-    found = connected_components(links)
-
-    # A bucket of two is settled by its only pair.
-    members = members.filter("size > 2").select("bucket", "node", "n_shingles")
-    attempt = 0
-    while True:
-        placed = cut_lineage(_with_components(members, found))
-        parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        mixed = parts.groupBy("bucket").agg(F.sum("n").alias("size"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count("*").alias("parts")).filter("parts > 1")
-        left, size = mixed.agg(F.sum((F.col("size") * F.col("size") - F.col("within")) / 2), F.sum("size")).first()
-        if not left:
-            release(placed)
-            break
-        attempt += 1
-        still = placed.join(mixed.select("bucket"), "bucket")
-        last = left <= PAIRS_PER_MEMBER * size or attempt > 8
-        if last:
-            one = still.select("bucket", F.col("node").alias("a"), F.col("component").alias("own"), F.col("n_shingles").alias("n"))
-            other = still.select("bucket", F.col("node").alias("b"), "component", F.col("n_shingles").alias("m"))
-            apart = (F.col("a") < F.col("b")) & (F.col("own") != F.col("component")) & (
-                F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
-            pairs = one.join(other, "bucket").filter(apart).select("a", "b").distinct()
-        else:
-            hubs = still.groupBy("bucket").agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(attempt))).alias("hub"))
-            pairs = still.join(hubs, "bucket").filter("hub.component != component").select(
-                F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct()
-        more = _links(pairs, nodes, texts, width, percent)
-        joined = connected_components(more.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-        release(placed, more, found)
-        found = joined
-        if last:
-            break
+
+    # A bucket of two is settled by its only pair.  In larger ones, pairs are open unless both hang on the same hub.
+    hub_of = links.groupBy("b").agg(F.max("a").alias("hub")).withColumnRenamed("b", "node")
+    still = members.filter("size > 2").join(hub_of, "node", "left").select(
+        "bucket", "node", "n_shingles", F.coalesce("hub", "node").alias("hub"))
+    mixed = still.groupBy("bucket").agg(F.min("hub").alias("low"), F.max("hub").alias("high")).filter("low != high")
+    still = cut_lineage(still.join(mixed.select("bucket"), "bucket"))
+    other = still.select("bucket", F.col("node").alias("b"), F.col("hub").alias("other_hub"), F.col("n_shingles").alias("m"))
+    apart = (F.col("node") < F.col("b")) & (F.col("hub") != F.col("other_hub")) & (
+        F.least("n_shingles", "m") * 100 >= F.greatest("n_shingles", "m") * percent)
+    pairs = still.join(other, "bucket").filter(apart).select(F.col("node").alias("a"), "b").distinct()
+    found = connected_components(links.unionByName(_links(pairs, nodes, texts, width, percent)))
 
     grouped = nodes.join(found, "node", "left").select("node", "least_id", F.coalesce("component", "node").alias("component"))
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
