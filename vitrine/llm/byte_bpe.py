@@ -1,27 +1,25 @@
 """Encode texts with byte-level BPE ranks and decode them again.
 
-Texts are cut into words by the tokenizer's split pattern, and only the
-distinct words of a block of texts are encoded.  That happens in Spark's
-expressions: a fold over a word's bytes joins, step by step, the neighbours
-with the lowest rank, looked up in a literal map of all ranks.  Texts then
-gather the ids of their words, and decoding strings the tokens' bytes together.
+Texts are cut into words by the tokenizer's split pattern, and each distinct
+word of a block of texts is encoded once: a fold over its bytes joins, step by
+step, the neighbours with the lowest rank.  Texts then gather the ids of their
+words, and decoding strings the tokens' bytes together.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.text_blocks import ranges
@@ -30,10 +28,11 @@ from vitrine.llm.text_blocks import ranges
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text whose words are encoded together.
 BLOCK_CHARS = 16 << 20
-#: Folding copies a word's parts at each step; longer words go to the tokenizer library.
-LONGEST_FOLD = 64
+#: The fold looks at all pairs of a word at each step; longer words go to the tokenizer library.
+LONGEST_FOLD = 256
 _NO_RANK = 2**31 - 1
-_MAPS = 1 << 14
+#: Texts that are returned together.
+_ROWS = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,50 +41,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _rank_lookup(ranks: dict[bytes, int]):
-    """Expression for the rank of a string that holds one byte per character.
-
-    Looking up a map compares its keys one by one, so the literal is an array
-    of small maps, chosen by checksum.
-    """
-    maps: list[dict[str, int]] = [{} for _ in range(_MAPS)]
-    for token, rank in ranks.items():
-        key = token.decode("latin-1")
-        maps[crc32(key.encode()) % _MAPS][key] = rank
-    literal = F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")
-    return lambda key: F.coalesce(F.try_element_at(F.get(literal, F.crc32(key) % _MAPS), key), F.lit(_NO_RANK))
-
-
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with the value computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
-def encode_word(word: Column, ranks: dict[bytes, int]) -> Column:
-    """The ids of a word (a string with one byte per character), as array<int>."""
-    rank = _rank_lookup(ranks)
-    none = F.array().cast("array<int>")
-
-    def join_lowest(state: Column, at: Column) -> Column:
-        parts, pairs = state["parts"], state["pairs"]
-        joined = F.concat(F.get(parts, at - 1), F.get(parts, at))
-        left = F.when(at > 1, F.array(rank(F.concat(F.get(parts, at - 2), joined)))).otherwise(none)
-        right = F.when(at < F.size(pairs), F.array(rank(F.concat(joined, F.get(parts, at + 1))))).otherwise(none)
-        rest = F.size(parts)
-        return F.struct(
-            F.concat(F.slice(parts, 1, at - 1), F.array(joined), F.slice(parts, at + 2, rest)).alias("parts"),
-            F.concat(F.slice(pairs, 1, F.greatest(at - 2, F.lit(0))), left, right, F.slice(pairs, at + 2, rest)).alias("pairs"))
-
-    def step(state: Column, _: Column) -> Column:
-        lowest = F.array_min(state["pairs"])
-        return F.when(F.coalesce(lowest, F.lit(_NO_RANK)) == _NO_RANK, state).otherwise(
-            _let(F.array_position(state["pairs"], lowest).cast("int"), lambda at: join_lowest(state, at)))
-
-    size = F.length(word)
-    start = F.struct(F.transform(F.sequence(F.lit(1), size), lambda i: F.substring(word, i, F.lit(1))).alias("parts"),
-                     F.when(size > 1, F.transform(F.sequence(F.lit(1), F.greatest(size - 1, F.lit(1))), lambda i: rank(F.substring(word, i, F.lit(2))))).otherwise(none).alias("pairs"))
-    folded = F.aggregate(F.sequence(F.lit(1), size), start, step, lambda state: F.transform(state["parts"], rank))
-    return _let(rank(word), lambda whole: F.when(whole != _NO_RANK, F.array(whole)).otherwise(folded))
+def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of one word: as long as neighbours form a token, join those of the lowest rank."""
+    if word in ranks:
+        return [ranks[word]]
+    find = ranks.get
+    parts = [word[i:i + 1] for i in range(len(word))]
+    pairs = [find(word[i:i + 2], _NO_RANK) for i in range(len(word) - 1)]
+    while pairs and (lowest := min(pairs)) != _NO_RANK:
+        at = pairs.index(lowest)
+        joined = parts[at] + parts[at + 1]
+        parts[at:at + 2] = [joined]
+        del pairs[at]
+        if at:
+            pairs[at - 1] = find(parts[at - 1] + joined, _NO_RANK)
+        if at < len(pairs):
+            pairs[at] = find(joined + parts[at + 1], _NO_RANK)
+    return [ranks[p] for p in parts]
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", pattern: str = PATTERN) -> DataFrame:
@@ -99,59 +71,40 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     """
     id_type = docs.schema[id_col].dataType.simpleString()
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = regex.compile(pattern).findall
+        library = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        pool = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8)
+        lengths = np.zeros(max(ranks.values(), default=0) + 1, np.int64)
+        for token, i in ranks.items():
+            lengths[i] = len(token)
+        places = np.cumsum(lengths) - lengths
         for batch in batches:
-            texts = batch["text"].to_pylist()
+            texts = [t or "" for t in batch["text"].to_pylist()]
             begin = 0
             while begin < len(texts):
                 number: dict[str, int] = defaultdict(count().__next__)
                 words, size, end = [], 0, begin
-                while end < len(texts) and (end == begin or size + len(texts[end] or "") <= BLOCK_CHARS):
-                    found = find(texts[end] or "")
-                    words.append(np.fromiter(map(number.__getitem__, found), np.int32, len(found)).tobytes())
-                    size += len(texts[end] or "")
+                while end < len(texts) and (end == begin or size + len(texts[end]) <= BLOCK_CHARS):
+                    found = find(texts[end])
+                    words.append(np.fromiter(map(number.__getitem__, found), np.int32, len(found)))
+                    size += len(texts[end])
                     end += 1
-                distinct = [w.encode().decode("latin-1") for w in number]
-                yield pa.record_batch([pa.array([batch["id"].slice(begin, end - begin).to_pylist()], pa.list_(batch["id"].type)),
-                                       pa.array([words], pa.list_(pa.binary())), pa.array([distinct], pa.list_(pa.string()))],
-                                      ["ids", "texts", "words"])
+                ids, cuts = array("i"), [0]
+                for word in number:
+                    ids.extend(merge_word(word.encode(), ranks) if len(word) <= LONGEST_FOLD else library.encode_ordinary(word))
+                    cuts.append(len(ids))
+                ids, cuts = np.frombuffer(ids, np.int32) if ids else np.zeros(0, np.int32), np.array(cuts)
+                sizes = np.diff(cuts)
+                for at in range(begin, end, _ROWS):
+                    own = [ids[ranges(cuts[w], sizes[w])] for w in words[at - begin:at - begin + _ROWS]]
+                    decoded = [pool[ranges(places[i], lengths[i])].tobytes() for i in own]
+                    yield pa.record_batch([batch["id"].slice(at, len(own)), pa.array([i.astype("<u4").tobytes() for i in own], pa.binary()),
+                                           pa.array(decoded, pa.binary())], ["id", "ids", "decoded"])
                 begin = end
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        lengths = np.zeros(max(ranks.values(), default=0) + 1, np.int64)
-        for token, i in ranks.items():
-            lengths[i] = len(token)
-        places = np.cumsum(lengths) - lengths
-        pool = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8)
-        for batch in batches:
-            for row in range(batch.num_rows):
-                tokens = batch["tokens"].slice(row, 1).flatten()
-                sizes = tokens.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-                ids = tokens.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-                first = np.cumsum(sizes) - sizes
-                long = np.flatnonzero(sizes == 0)
-                if len(long):
-                    words = batch["words"].slice(row, 1).flatten()
-                    more = [library.encode_ordinary(words[i].as_py().encode("latin-1").decode()) for i in long.tolist()]
-                    first[long] = len(ids) + np.cumsum([0, *map(len, more[:-1])])
-                    sizes[long] = [len(m) for m in more]
-                    ids = np.concatenate([ids, *more])
-                encoded, decoded = [], []
-                for text in batch["texts"].slice(row, 1).flatten().to_pylist():
-                    words = np.frombuffer(text, np.int32)
-                    own = ids[ranges(first[words], sizes[words])]
-                    encoded.append(own.astype("<u4").tobytes())
-                    decoded.append(pool[ranges(places[own], lengths[own])].tobytes())
-                yield pa.record_batch([batch["ids"].slice(row, 1).flatten(), pa.array(encoded, pa.binary()), pa.array(decoded, pa.binary())],
-                                      ["id", "ids", "decoded"])
-
     given = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    blocks = given.mapInArrow(split, f"ids array<{id_type}>, texts array<binary>, words array<string>")
-    short = lambda word: F.when(F.length(word) <= LONGEST_FOLD, encode_word(word, ranks))
-    tokens = blocks.withColumn("tokens", F.transform("words", short))
-    return tokens.mapInArrow(gather, f"id {id_type}, ids binary, decoded binary").withColumnRenamed("id", id_col)
+    return given.mapInArrow(run, f"id {id_type}, ids binary, decoded binary").withColumnRenamed("id", id_col)
 
 
 def run_encode(spark: SparkSession, base_dir: str, ranks_path: str | None = None) -> DataFrame:
