@@ -135,27 +135,22 @@ def standardize_contacts(account_requests: DataFrame, cart_events: DataFrame) ->
 def run_import_customers(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     users = read_table(spark, base_dir, "shop_users")
     result = import_customers(read_table(spark, base_dir, "account_requests"), users)
-    if target_dir:
-        write_tables({"shop_users": users.unionByName(result.new_users),
-                      "rejected_account_requests": result.rejected}, target_dir, (base_dir,))
-    return result.report
+    return write_tables({"shop_users": users.unionByName(result.new_users), "rejected_account_requests": result.rejected,
+                         "report": result.report}, target_dir, (base_dir,))["report"]
 
 
 def run_update_customers(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     users = read_table(spark, base_dir, "shop_users")
     out = update_customers(read_table(spark, base_dir, "account_requests"), users)
-    if target_dir:
-        write_tables({"shop_users": out.select(*users.columns)}, target_dir, (base_dir,))
-    return out.select("id", "name", "phone", "changed")
+    return write_tables({"shop_users": out.select(*users.columns),
+                         "report": out.select("id", "name", "phone", "changed")}, target_dir, (base_dir,))["report"]
 
 
 def run_apply_account_requests(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     users = read_table(spark, base_dir, "shop_users")
     table, rejected = apply_account_requests(read_table(spark, base_dir, "account_requests"), users)
-    if target_dir:
-        write_tables({"shop_users": table.select(*users.columns),
-                      "rejected_account_requests": rejected}, target_dir, (base_dir,))
-    return table.select("email", "name", "phone", "is_admin", "is_new")
+    return write_tables({"shop_users": table.select(*users.columns), "rejected_account_requests": rejected,
+                         "report": table.select("email", "name", "phone", "is_admin", "is_new")}, target_dir, (base_dir,))["report"]
 
 
 def run_duplicate_accounts(spark: SparkSession, base_dir: str) -> DataFrame:

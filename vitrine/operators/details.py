@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.pricing import discount_percent, installment_price, pix_price
 from vitrine.operators.catalog import active, product_category_list, variant_groups
-from vitrine.sources.shop import Shop, load_shop
+from vitrine.sources.shop import Shop, load_shop, write_tables
 
 PLACEHOLDER_FILE = "placeholder.svg"
 IMAGE_BASE = "/images/products/"
@@ -157,6 +157,4 @@ def run_product_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_product_feed(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     feed = product_feed(load_shop(spark, base_dir))
-    if target_dir:
-        write_feed(feed, target_dir)
-    return feed
+    return write_tables({"product_feed": feed}, target_dir, (base_dir,))["product_feed"]

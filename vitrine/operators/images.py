@@ -183,33 +183,27 @@ def _inputs(spark: SparkSession, base_dir: str):
 
 def run_image_manifest(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     result = image_manifest(read_table(spark, base_dir, "product_requests"))
-    if target_dir:
-        write_tables({"image_manifest": result.accepted, "rejected_submissions": result.rejected_submissions},
-                     target_dir, (base_dir,))
-    return result.report
+    return write_tables({"image_manifest": result.accepted, "rejected_submissions": result.rejected_submissions,
+                         "report": result.report}, target_dir, (base_dir,))["report"]
 
 
-def _write_change(change: ImageChange, base_dir: str, target_dir: str | None, extra=None) -> None:
-    if target_dir:
-        frames = {"shop_product_images": change.images, "shop_products": change.products}
-        frames.update(extra or {})
-        write_tables(frames, target_dir, (base_dir,))
+def _write_change(change: ImageChange, base_dir: str, target_dir: str | None, extra=None) -> dict[str, DataFrame]:
+    frames = {"shop_product_images": change.images, "shop_products": change.products, "report": change.report}
+    return write_tables(frames | (extra or {}), target_dir, (base_dir,))
 
 
 def run_append_images(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     requests, images, products = _inputs(spark, base_dir)
     change = append_images(image_manifest(requests).accepted, images, products)
-    _write_change(change, base_dir, target_dir)
-    return change.report
+    return _write_change(change, base_dir, target_dir)["report"]
 
 
 def run_delete_images(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     change = delete_images(*_inputs(spark, base_dir))
-    _write_change(change, base_dir, target_dir)
-    return change.report
+    return _write_change(change, base_dir, target_dir)["report"]
 
 
 def run_set_primary_images(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     change = set_primary_images(*_inputs(spark, base_dir))
-    _write_change(change, base_dir, target_dir, {"rejected_primary_requests": change.report})
-    return change.images.select(F.col("id").alias("image_id"), "product_id", "is_primary")
+    written = _write_change(change, base_dir, target_dir, {"rejected_primary_requests": change.report})
+    return written["shop_product_images"].select(F.col("id").alias("image_id"), "product_id", "is_primary")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.dates import utc
 from vitrine.functions.labels import (GUEST_NAME, ORDER_STATUS_LABELS, PAYMENT_STATUS_LABELS,
                                       label, money_text)
 from vitrine.functions.text import empty_to_null
@@ -46,6 +47,25 @@ def order_lines(shop: Shop) -> DataFrame:
         (F.col("price") * F.col("quantity")).alias("line_total"))
 
 
+def monthly_product_sales(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Orders, units and revenue of each product in each UTC month.
+
+    Counts the items of paid orders at their stored prices.  Items are summed
+    by order and product first, so an order counts once for each product.
+    """
+    paid = orders.filter(F.col("payment_status") == "paid").select(
+        F.col("id").alias("order_id"), F.date_format(utc("created_at"), "yyyy-MM").alias("month"))
+    per_order = order_items.groupBy("order_id", "product_id").agg(
+        F.sum("quantity").alias("units"), F.sum(F.col("price") * F.col("quantity")).alias("revenue"))
+    return per_order.join(paid, "order_id").groupBy("month", "product_id").agg(
+        F.count("*").alias("orders"), F.sum("units").alias("units"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
+
+
+def run_monthly_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return monthly_product_sales(shop.orders, shop.order_items)
+
+
 def order_report(shop: Shop) -> DataFrame:
     """Labelled order export: Portuguese labels, guest fallback name,
     dd/MM/yyyy and HH:mm in UTC, and 'R$ 1234,50' totals."""
@@ -57,8 +77,8 @@ def order_report(shop: Shop) -> DataFrame:
         label("payment_status", PAYMENT_STATUS_LABELS).alias("payment_label"),
         F.coalesce(empty_to_null("user_name"), F.lit(GUEST_NAME)).alias("customer"),
         F.upper(empty_to_null("payment_method")).alias("payment_method_label"),
-        F.date_format("created_at", "dd/MM/yyyy").alias("created_date"),
-        F.date_format("created_at", "HH:mm").alias("created_time"),
+        F.date_format(utc("created_at"), "dd/MM/yyyy").alias("created_date"),
+        F.date_format(utc("created_at"), "HH:mm").alias("created_time"),
         money_text("total").alias("total_text"))
 
 

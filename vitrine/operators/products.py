@@ -114,7 +114,7 @@ class ProductUpdate:
 
 def update_products(requests: DataFrame, products: DataFrame, as_of: str = AS_OF_DEFAULT) -> ProductUpdate:
     """Apply edit forms by id: the latest valid form per product overwrites the
-    twelve form fields and stamps ``updated_at = as_of``.
+    twelve form fields and stamps ``updated_at = as_of`` (UTC).
 
     A form is invalid when its name is blank, its slug is blank or belongs to
     another product, or its price has no number.  A matched flag, not
@@ -139,7 +139,7 @@ def update_products(requests: DataFrame, products: DataFrame, as_of: str = AS_OF
         if c in FORM_FIELDS:
             cols.append(F.when(matched, F.col(f"f.{c}")).otherwise(products[c]).alias(c))
         elif c == "updated_at":
-            cols.append(F.when(matched, F.lit(as_of).cast("timestamp")).otherwise(products[c]).alias(c))
+            cols.append(F.when(matched, F.lit(f"{as_of}+00:00").cast("timestamp")).otherwise(products[c]).alias(c))
         else:
             cols.append(products[c])
     unknown = edits.join(ids, "product_id", "left_anti").select("seq", F.lit("unknown_product").alias("reason"))
@@ -219,18 +219,14 @@ def run_import_products(spark: SparkSession, base_dir: str, target_dir: str | No
     result = import_products(_req(spark, base_dir), read_table(spark, base_dir, "shop_products"),
                              read_table(spark, base_dir, "shop_categories"),
                              read_table(spark, base_dir, "shop_product_categories"))
-    if target_dir:
-        write_tables({"shop_products": result.products, "shop_product_categories": result.links,
-                      "rejected_product_requests": result.rejected}, target_dir, (base_dir,))
-    return result.report
+    return write_tables({"shop_products": result.products, "shop_product_categories": result.links, "rejected_product_requests": result.rejected,
+                         "report": result.report}, target_dir, (base_dir,))["report"]
 
 
 def run_update_products(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     result = update_products(_req(spark, base_dir), read_table(spark, base_dir, "shop_products"))
-    if target_dir:
-        write_tables({"shop_products": result.products, "rejected_product_requests": result.rejected},
-                     target_dir, (base_dir,))
-    return result.products.select("id", *FORM_FIELDS, "updated_at")
+    return write_tables({"shop_products": result.products, "rejected_product_requests": result.rejected,
+                         "report": result.products.select("id", *FORM_FIELDS, "updated_at")}, target_dir, (base_dir,))["report"]
 
 
 def run_replace_product_categories(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -238,35 +234,31 @@ def run_replace_product_categories(spark: SparkSession, base_dir: str, target_di
                                        read_table(spark, base_dir, "shop_product_categories"),
                                        read_table(spark, base_dir, "shop_categories"),
                                        read_table(spark, base_dir, "shop_products"))
-    if target_dir:
-        write_tables({"shop_product_categories": links}, target_dir, (base_dir,))
-    return links
+    return write_tables({"shop_product_categories": links,
+                         "report": links}, target_dir, (base_dir,))["report"]
 
 
 def run_deactivate_products(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     out = deactivate_products(_req(spark, base_dir), read_table(spark, base_dir, "shop_products"))
-    if target_dir:
-        write_tables({"shop_products": out}, target_dir, (base_dir,))
-    return out.select("id", "active", "updated_at")
+    return write_tables({"shop_products": out,
+                         "report": out.select("id", "active", "updated_at")}, target_dir, (base_dir,))["report"]
 
 
 def run_update_image_alts(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     out = update_image_alts(_req(spark, base_dir), read_table(spark, base_dir, "shop_product_images"))
-    if target_dir:
-        write_tables({"shop_product_images": out}, target_dir, (base_dir,))
-    return out.select(F.col("id").alias("image_id"), "product_id", "alt_text")
+    return write_tables({"shop_product_images": out,
+                         "report": out.select(F.col("id").alias("image_id"), "product_id", "alt_text")}, target_dir, (base_dir,))["report"]
 
 
 def run_insert_if_absent(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
-    batch = (_req(spark, base_dir).filter((F.col("op") == "create") & F.col("name").isNotNull()
-                                          & F.col("slug").isNotNull())
-             .select("seq", "slug", "name"))
-    products = read_table(spark, base_dir, "shop_products")
-    out = insert_if_absent(products.select("id", "slug", "name"), batch)
-    if target_dir:
-        write_tables({"shop_products": insert_if_absent(products, batch).drop("inserted")}, target_dir,
-                     (base_dir,))
-    return out.select("id", "slug", "name", "inserted")
+    forms = _req(spark, base_dir).filter((F.col("op") == "create") & F.col("name").isNotNull() & F.col("slug").isNotNull())
+    # A product needs a price; forms without a readable one are inserted as free.
+    batch = (typed_form(forms).select("seq", *_typed_fields(), F.col("submitted_at").alias("created_at"),
+                                      F.col("submitted_at").alias("updated_at"))
+             .withColumn("price", F.coalesce("price", F.lit(0).cast("decimal(10,2)"))))
+    out = insert_if_absent(read_table(spark, base_dir, "shop_products"), batch)
+    report = out.select("id", "slug", "name", "inserted")
+    return write_tables({"shop_products": out.drop("inserted"), "report": report}, target_dir, (base_dir,))["report"]
 
 
 def run_backfill_slugs(spark: SparkSession, base_dir: str) -> DataFrame:

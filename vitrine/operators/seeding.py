@@ -95,7 +95,7 @@ def seed_catalog(categories: DataFrame, top_level: DataFrame, children: DataFram
     cats = load_subcategories(tops.select("id", "name", "slug", "parent_id"), children)
     cats = cats.select("id", "name", "slug", "parent_id")
     empty = nested_products.sparkSession.createDataFrame([], "id bigint, slug string")
-    prods = insert_if_absent(empty, nested_products.drop("variants")).filter("inserted").drop("inserted")
+    prods = insert_if_absent(empty, nested_products.drop("variants").withColumn("active", F.lit(True))).filter("inserted").drop("inserted")
     with_ids = nested_products.join(prods.select("id", "slug"), "slug")
     variants = expand_variants(with_ids.select(F.col("id").alias("product_id"), "stock", "variants"))
     links = auto_categorize(prods, cats).select("product_id", "category_id")

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.dates import utc
+from vitrine.session import scratch_path
 from vitrine.sources.schemas import COLUMN_DEFAULTS, SCHEMAS, SHOP_TABLES
 
 
@@ -136,7 +138,7 @@ def write_snapshot(shop: Shop, target_dir: str, source_dirs: tuple[str, ...] = (
         if name == "shop_orders":
             # Rebalance by month: small months share one writer, a very large
             # month is split over several.
-            writer = df.withColumn("order_month", F.date_format("created_at", "yyyy-MM"))
+            writer = df.withColumn("order_month", F.date_format(utc("created_at"), "yyyy-MM"))
             writer.hint("rebalance", "order_month").write.mode("overwrite") \
                 .partitionBy("order_month").parquet(path)
         else:
@@ -151,19 +153,27 @@ def _same_or_nested(a: str, b: str) -> bool:
     return a == b or a.startswith(b.rstrip("/") + "/") or b.startswith(a.rstrip("/") + "/")
 
 
-def write_tables(frames: dict[str, DataFrame], target_dir: str, source_dirs: tuple[str, ...] = ()) -> None:
-    """Write each frame to a new folder ``target_dir/<name>``.
+def write_tables(frames: dict[str, DataFrame], target_dir: str | None, source_dirs: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """Write each frame to a new folder ``target_dir/<name>`` and return the
+    frames as read back.  Without ``target_dir``, a fresh folder in the shared
+    checkpoint folder is used.
 
     Jobs that change tables return new versions instead of updating Parquet
     in place; this writes them, together with side outputs such as rejected
     requests, into a folder that the job does not read.  Existing folders
     are never replaced: writing a table that is already there fails.
     """
+    spark = next(iter(frames.values())).sparkSession
+    target_dir = target_dir or scratch_path(spark, "tables")
     for src in source_dirs:
         if _same_or_nested(target_dir, src):
             raise ValueError("refusing to write tables into a folder the job reads")
+    written = {}
     for name, df in frames.items():
-        df.write.mode("errorifexists").parquet(f"{target_dir.rstrip('/')}/{name}")
+        path = f"{target_dir.rstrip('/')}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        written[name] = spark.read.schema(df.schema).parquet(path)
+    return written
 
 
 def read_snapshot(spark: SparkSession, target_dir: str) -> Shop:
@@ -195,7 +205,6 @@ def run_load_shop(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_write_snapshot(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     """Write a full copy of the shop under ``target_dir`` (a fresh folder in
     the shared checkpoint folder when not given) and report rows written."""
-    from vitrine.session import scratch_path
     target = target_dir or scratch_path(spark, "snapshot")
     write_snapshot(load_shop(spark, base_dir), target, source_dirs=(base_dir,))
     return snapshot_counts(spark, target)

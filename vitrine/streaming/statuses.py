@@ -119,9 +119,8 @@ def compact_statuses(spark: SparkSession, orders: DataFrame, changes_dir: str, t
 def run_apply_order_statuses(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     out = apply_order_statuses(read_table(spark, base_dir, "shop_orders"),
                                read_table(spark, base_dir, "status_changes"))
-    if target_dir:
-        write_tables({"shop_orders": out.drop("changed")}, target_dir, (base_dir,))
-    return out.select(F.col("id").alias("order_id"), "status", "changed")
+    return write_tables({"shop_orders": out.drop("changed"),
+                         "report": out.select(F.col("id").alias("order_id"), "status", "changed")}, target_dir, (base_dir,))["report"]
 
 
 def latest_version(spark: SparkSession, orders_dir: str) -> DataFrame:
