@@ -118,6 +118,26 @@ def test_cart_stream_reports_rows_behind_the_watermark(spark):
     assert late == [2]
 
 
+def test_returning_visitors_get_the_next_session_and_very_late_rows_are_reported(spark):
+    from vitrine.streaming.carts import stream_late_events
+    work = tempfile.mkdtemp(prefix="vitrine-return-test-")
+    src = f"{work}/source"
+    products = spark.createDataFrame([(5, True, 3), (6, True, 9)], "id bigint, active boolean, stock int")
+    variants = spark.createDataFrame([], "id bigint, product_id bigint, active boolean, stock int")
+    day = 60 * 24
+    visits = [[ev(1, 0, "add", product_id=5)], [ev(2, 5 * day, "view", sid="visitor-b")],
+              [ev(3, 10 * day, "add", product_id=6, quantity=2)], [ev(4, 30 * day, "add", product_id=5)]]
+    late = ev(7, -470 * day, "add", sid="visitor-c", product_id=5)
+    for rows in (*visits, [late], [ev(99, 60 * day, "view", sid="closing")]):
+        cart_rows(spark, rows).write.mode("append").parquet(src)
+        start_cart_stream(spark, src, products, variants, f"{work}/out", f"{work}/ckpt").awaitTermination()
+    out = spark.read.parquet(f"{work}/out").filter(F.col("session_id") != "closing")
+    want = replay_carts(cart_rows(spark, [r for v in visits for r in v]), products, variants)
+    assert sorted(map(tuple, stream_cart_lines(out).collect())) == sorted(map(tuple, want.lines.collect()))
+    assert {r.session_no for r in stream_cart_lines(out).collect()} == {1, 2, 3}
+    assert [r.event_id for r in stream_late_events(out).collect()] == [7]
+
+
 def test_ingest_batch_and_stream_give_the_same_table(spark, data_root):
     from vitrine.sources.events import ingest_cart_events
     src = f"{data_root}/sf0.001/cart_events.parquet"
