@@ -9,10 +9,9 @@ shingles reaches a threshold; a group is everything that links connect.
    bucket is paired with its hub, the node that meets most others.
 3. Pairs are checked by their signatures first, which rules out nearly all
    chance meetings, then by the whole sets.
-4. Nodes that hang on one hub are in one group already.  Only the other pairs
-   of a bucket are still open, and these are checked too, so a link that the
-   hub missed is found.
-5. Links join nodes into components by alternating stars.
+4. Links join nodes into components by alternating stars.
+5. Pairs of a bucket that links do not connect yet are still open.  These are
+   checked too, so a link that the hub missed is found and joins its groups.
 
 With 40 bands of 5 minima a pair at similarity 0.8 meets in no bucket about
 once in eight million times, and more similar pairs still more seldom.
@@ -175,17 +174,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = members.join(hubs, "bucket").filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = _links(pairs, nodes, texts, width, percent)
 
-    # A bucket of two is settled by its only pair.  In larger ones, pairs are open unless both hang on the same hub.
-    hub_of = links.groupBy("b").agg(F.max("a").alias("hub")).withColumnRenamed("b", "node")
-    still = members.filter("size > 2").join(hub_of, "node", "left").select(
-        "bucket", "node", "n_shingles", F.coalesce("hub", "node").alias("hub"))
-    mixed = still.groupBy("bucket").agg(F.min("hub").alias("low"), F.max("hub").alias("high")).filter("low != high")
+    # A bucket of two is settled by its only pair.  In larger ones, pairs are open unless links connect them already.
+    found = connected_components(links)
+    still = members.filter("size > 2").join(found, "node", "left").select(
+        "bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
+    mixed = still.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     still = cut_lineage(still.join(mixed.select("bucket"), "bucket"))
-    other = still.select("bucket", F.col("node").alias("b"), F.col("hub").alias("other_hub"), F.col("n_shingles").alias("m"))
-    apart = (F.col("node") < F.col("b")) & (F.col("hub") != F.col("other_hub")) & (
+    other = still.select("bucket", F.col("node").alias("b"), F.col("component").alias("other_component"), F.col("n_shingles").alias("m"))
+    apart = (F.col("node") < F.col("b")) & (F.col("component") != F.col("other_component")) & (
         F.least("n_shingles", "m") * 100 >= F.greatest("n_shingles", "m") * percent)
     pairs = still.join(other, "bucket").filter(apart).select(F.col("node").alias("a"), "b").distinct()
-    found = connected_components(links.unionByName(_links(pairs, nodes, texts, width, percent)))
+    joined = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    found = connected_components(joined.unionByName(_links(pairs, nodes, texts, width, percent)))
 
     grouped = nodes.join(found, "node", "left").select("node", "least_id", F.coalesce("component", "node").alias("component"))
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
