@@ -57,6 +57,7 @@ class PrefixCounter(dict):
         self._words = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self._letters = _byte_letters()
         self._apart: dict[tuple[str, str], bool] = {}
+        self._counted: dict[str, int] = {}
 
     def __missing__(self, stretch: bytes) -> int:
         if len(self) >= _REMEMBERED:
@@ -68,8 +69,12 @@ class PrefixCounter(dict):
 
     def word(self, word: str) -> int:
         """Tokens of one whole word."""
-        letters = word.encode().decode("latin-1").translate(self._letters)
-        return self._marked(letters, *self._prefixes(letters), len(letters))
+        if word not in self._counted:
+            if len(self._counted) >= _REMEMBERED:
+                self._counted.clear()
+            letters = word.encode().decode("latin-1").translate(self._letters)
+            self._counted[word] = self._marked(letters, *self._prefixes(letters), len(letters))
+        return self._counted[word]
 
     def word_prefixes(self, word: str) -> list[int]:
         """Tokens of the word when it is cut after 1, 2, ... bytes."""
