@@ -9,9 +9,11 @@ shingles reaches a threshold; a group is everything that links connect.
    bucket is paired with its hub, the node that meets most others.
 3. Pairs are checked by their signatures first, which rules out nearly all
    chance meetings, then by the whole sets.
-4. Links join nodes into components by alternating stars.
-5. Pairs of a bucket that links do not connect yet are still open.  These are
-   checked too, so a link that the hub missed is found and joins its groups.
+4. The nodes of a bucket that are not linked to its hub get a second hub.
+5. Links join nodes into components by alternating stars.
+6. Nodes that two hubs left apart may still be linked.  Such a pair must share
+   differences from the hub, so only nodes with a common difference are
+   compared, not all pairs of a bucket.  A link found here joins its groups.
 
 With 40 bands of 5 minima a pair at similarity 0.8 meets in no bucket about
 once in eight million times, and more similar pairs still more seldom.
@@ -19,7 +21,7 @@ once in eight million times, and more similar pairs still more seldom.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -117,21 +119,56 @@ def _similar_signatures(percent: int):
     return run
 
 
+def _set_pairs(batch: pa.RecordBatch, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The two shingle sets of each row; ``a`` repeats, so its sets are made once."""
+    nodes, first = np.unique(batch["a"].to_numpy(), return_index=True)
+    sets = dict(zip(nodes.tolist(), shingle_sets(batch["text"].take(pa.array(first)), width)))
+    return zip(map(sets.get, batch["a"].to_pylist()), shingle_sets(batch["other_text"], width))
+
+
 def _similar_sets(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, code = np.unique(batch["a"].to_numpy(), return_index=True)
-            hubs = dict(zip(one.tolist(), shingle_sets(batch["text"].take(pa.array(code)), width)))
             linked = []
-            for a, other in zip(batch["a"].to_pylist(), shingle_sets(batch["other_text"], width)):
-                both = len(np.intersect1d(hubs[a], other, assume_unique=True))
-                linked.append(100 * both >= percent * (len(hubs[a]) + len(other) - both))
+            for one, other in _set_pairs(batch, width):
+                both = len(np.intersect1d(one, other, assume_unique=True))
+                linked.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
     return run
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs of nodes (``a``, ``b``) that reach the threshold."""
+def _differences(width: int, percent: int):
+    """Whether each pair is linked, and by what shingles the second text differs from the first, its hub.
+
+    Take texts x and y that are linked, while x is not linked to hub h.  With
+    Dx and Dy for their differences from h, and q = (100 - percent) / (100 +
+    percent), the sizes of the symmetric differences give
+
+        2 * |Dx & Dy| > |Dy| + q * (|h| - |y|).
+
+    So any selection of Dy that leaves out fewer shingles than that has one in
+    common with Dx.  ``some`` is such a selection.  It prefers shingles that h
+    lacks, as few texts share these.  ``every`` is all of Dx, for texts that are not linked.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked, some, every = [], [], []
+            for hub, own in _set_pairs(batch, width):
+                added = np.setdiff1d(own, hub, assume_unique=True)
+                both = len(own) - len(added)
+                differs = np.concatenate([added, np.setdiff1d(hub, own, assume_unique=True)]).view(np.int64)
+                shared = ((100 + percent) * len(differs) + (100 - percent) * (len(hub) - len(own))) // (2 * (100 + percent))
+                linked.append(100 * both >= percent * (len(hub) + len(own) - both))
+                some.append(differs[:len(differs) - shared])
+                every.append(None if linked[-1] else differs)
+            yield pa.record_batch([batch["a"], batch["b"], pa.array(linked, pa.bool_()), pa.array(some, pa.list_(pa.int64())),
+                                   pa.array(every, pa.list_(pa.int64()))], ["a", "b", "linked", "some", "every"])
+    return run
+
+
+def _compare(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int, check: Callable, result: str) -> DataFrame:
+    """Apply ``check`` to the texts of those pairs of nodes (``a``, ``b``) that may be ``percent`` similar."""
     one = nodes.select(F.col("node").alias("a"), F.col("n_shingles").alias("n"), "signature")
     other = nodes.select(F.col("node").alias("b"), F.col("n_shingles").alias("m"), F.col("signature").alias("other_signature"))
     like = (pairs.join(one, "a").join(other, "b")
@@ -140,11 +177,33 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, per
     like = cut_lineage(like)
     needed = like.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "row"), "node")
     sets = cut_lineage(texts.join(needed, "row").select("node", "text"))
-    links = cut_lineage(like.join(sets.select(F.col("node").alias("b"), F.col("text").alias("other_text")), "b")
-                        .join(sets.select(F.col("node").alias("a"), "text"), "a")
-                        .select("a", "b", "text", "other_text").mapInArrow(_similar_sets(width, percent), "a long, b long"))
+    checked = cut_lineage(like.join(sets.select(F.col("node").alias("b"), F.col("text").alias("other_text")), "b")
+                          .join(sets.select(F.col("node").alias("a"), "text"), "a")
+                          .select("a", "b", "text", "other_text").mapInArrow(check, result))
     release(like, sets)
-    return links
+    return checked
+
+
+def _open_pairs(near: DataFrame, apart: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may be linked although no links connect them yet.
+
+    Both texts met the same hub, and at least one is not linked to it.  If
+    both are near the hub, they must share a difference from it.  One that is
+    far from the hub can only be linked to another that the hub is not linked to.
+    """
+    group = found.select(F.col("node").alias("b"), "component")
+    near = near.join(group, "b", "left").withColumn("component", F.coalesce("component", "b"))
+    one = near.filter("not linked").select("a", F.col("b").alias("x"), F.col("component").alias("x_group"), F.explode("every").alias("shingle"))
+    other = near.select("a", F.col("b").alias("y"), F.col("component").alias("y_group"), F.explode("some").alias("shingle"))
+    alike = one.join(other, ["a", "shingle"]).filter("x_group != y_group")
+
+    apart = apart.withColumnRenamed("node", "b").join(group, "b", "left").withColumn("component", F.coalesce("component", "b"))
+    one = apart.filter("far").select("bucket", F.col("b").alias("x"), F.col("component").alias("x_group"), F.col("n_shingles").alias("n"))
+    other = apart.select("bucket", F.col("b").alias("y"), F.col("component").alias("y_group"), F.col("n_shingles").alias("m"))
+    remote = one.join(other, "bucket").filter(
+        (F.col("x_group") != F.col("y_group")) & (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent))
+    return alike.select("x", "y").unionByName(remote.select("x", "y")).select(
+        F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -167,25 +226,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     spread = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = spread.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    members = cut_lineage(spread.join(shared, "bucket").select("bucket", "node", "n_shingles", "size"))
+    members = spread.join(shared, "bucket").select("bucket", "node", "n_shingles", "size")
     # The node that meets most others is likely the text that the others are copies of.
     central = members.join(members.groupBy("node").agg(F.sum("size").alias("meets")), "node")
     hubs = central.groupBy("bucket").agg(F.max(F.struct("meets", "node"))["node"].alias("hub"))
-    pairs = members.join(hubs, "bucket").filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = _links(pairs, nodes, texts, width, percent)
-
-    # A bucket of two is settled by its only pair.  In larger ones, pairs are open unless links connect them already.
-    found = connected_components(links)
-    still = members.filter("size > 2").join(found, "node", "left").select(
-        "bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
-    mixed = still.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    still = cut_lineage(still.join(mixed.select("bucket"), "bucket"))
-    other = still.select("bucket", F.col("node").alias("b"), F.col("component").alias("other_component"), F.col("n_shingles").alias("m"))
-    apart = (F.col("node") < F.col("b")) & (F.col("component") != F.col("other_component")) & (
-        F.least("n_shingles", "m") * 100 >= F.greatest("n_shingles", "m") * percent)
-    pairs = still.join(other, "bucket").filter(apart).select(F.col("node").alias("a"), "b").distinct()
+    members = cut_lineage(central.join(hubs, "bucket").filter("node != hub").select("bucket", "node", "n_shingles", "size", "meets", "hub"))
+    pairs = members.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    # Texts under this similarity to a hub are too far from it to be linked to one that the hub is linked to.
+    near = _compare(pairs, nodes, texts, max(0, 2 * percent - 100), _differences(width, percent),
+                    "a long, b long, linked boolean, some array<long>, every array<long>")
+
+    # Texts that are not linked to the hub of a bucket get a second hub from among them.
+    met = near.select(F.col("a").alias("hub"), F.col("b").alias("node"), "linked")
+    apart = cut_lineage(members.filter("size > 2").join(met, ["hub", "node"], "left").filter("linked is null or not linked")
+                        .select("bucket", "node", "n_shingles", "meets", F.col("linked").isNull().alias("far")))
+    second = apart.groupBy("bucket").agg(F.max(F.struct("meets", "node"))["node"].alias("a"))
+    pairs = apart.join(second, "bucket").filter("node != a").select("a", F.col("node").alias("b")).distinct()
+    check = _similar_sets(width, percent)
+    links = _compare(pairs, nodes, texts, percent, check, "a long, b long")
+
+    found = connected_components(near.filter("linked").select("a", "b").unionByName(links))
+    links = _compare(_open_pairs(near, apart, found, percent), nodes, texts, percent, check, "a long, b long")
     joined = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    found = connected_components(joined.unionByName(_links(pairs, nodes, texts, width, percent)))
+    found = connected_components(joined.unionByName(links))
 
     grouped = nodes.join(found, "node", "left").select("node", "least_id", F.coalesce("component", "node").alias("component"))
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
