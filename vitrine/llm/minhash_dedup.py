@@ -192,17 +192,26 @@ def _open_pairs(near: DataFrame, apart: DataFrame, found: DataFrame, percent: in
     far from the hub can only be linked to another that the hub is not linked to.
     """
     group = found.select(F.col("node").alias("b"), "component")
-    near = near.join(group, "b", "left").withColumn("component", F.coalesce("component", "b"))
-    one = near.filter("not linked").select("a", F.col("b").alias("x"), F.col("component").alias("x_group"), F.explode("every").alias("shingle"))
-    other = near.select("a", F.col("b").alias("y"), F.col("component").alias("y_group"), F.explode("some").alias("shingle"))
-    alike = one.join(other, ["a", "shingle"]).filter("x_group != y_group")
+    # Many texts share several hubs.  They are searched in the star of their main hub, and elsewhere only against others.
+    stars = near.groupBy("a").agg(F.count("*").alias("size"))
+    main = near.select("a", "b").join(stars, "a").groupBy("b").agg(F.max(F.struct("size", "a"))["a"].alias("main"))
+    usual = (near.select("a", "b").join(main, "b").groupBy("a", "main").agg(F.count("*").alias("size"))
+             .groupBy("a").agg(F.max(F.struct("size", "main"))["main"].alias("usual")).filter("a != usual"))
+    near = near.join(main.join(group, "b", "left"), "b").join(usual, "a", "left").select(
+        "a", "b", "linked", "some", "every", F.coalesce("component", "b").alias("component"),
+        F.col("main").eqNullSafe(F.col("usual")).alias("covered"))
+    one = near.filter("not linked").select("a", F.col("b").alias("x"), F.col("component").alias("x_group"), "covered", F.explode("every").alias("shingle"))
+    other = near.select("a", F.col("b").alias("y"), F.col("component").alias("y_group"), "covered", F.explode("some").alias("shingle"))
+    alike = (one.drop("covered").join(other.filter("not covered"), ["a", "shingle"]).filter("x_group != y_group").select("x", "y")
+             .unionByName(one.filter("not covered").drop("covered").join(other.filter("covered"), ["a", "shingle"])
+                          .filter("x_group != y_group").select("x", "y")))
 
     apart = apart.withColumnRenamed("node", "b").join(group, "b", "left").withColumn("component", F.coalesce("component", "b"))
     one = apart.filter("far").select("bucket", F.col("b").alias("x"), F.col("component").alias("x_group"), F.col("n_shingles").alias("n"))
     other = apart.select("bucket", F.col("b").alias("y"), F.col("component").alias("y_group"), F.col("n_shingles").alias("m"))
     remote = one.join(other, "bucket").filter(
         (F.col("x_group") != F.col("y_group")) & (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent))
-    return alike.select("x", "y").unionByName(remote.select("x", "y")).select(
+    return alike.unionByName(remote.select("x", "y")).select(
         F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
 
 
