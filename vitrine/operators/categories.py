@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import empty_to_null, is_blank, slugify
 from vitrine.operators.ordering import bounded_broadcast, id_base
+from vitrine.operators.slugs import slug_clashes
+from vitrine.session import cut_lineage
+from vitrine.sources.shop import read_table, write_tables
 
 
 @dataclass(frozen=True)
@@ -46,10 +49,10 @@ def import_categories(categories: DataFrame, batch: DataFrame) -> CategoryImport
 def update_categories(categories: DataFrame, batch: DataFrame) -> DataFrame:
     """Overwrite name, slug, description and active (true for any non-empty
     string) by id from edit forms (seq, id, name, slug, description, active);
-    the latest form per id wins, unknown ids change nothing, and slugs are
-    not derived."""
+    the latest form per id wins, unknown ids change nothing, slugs are not
+    derived, and an empty description becomes null."""
     latest = batch.groupBy(F.col("id").alias("_id")).agg(
-        F.max_by(F.struct("name", "slug", "description",
+        F.max_by(F.struct("name", "slug", empty_to_null("description").alias("description"),
                           F.coalesce(F.col("active") != "", F.lit(False)).alias("active")),
                  F.col("seq")).alias("f"))
     out = categories.join(latest, categories["id"] == latest["_id"], "left")
@@ -110,3 +113,56 @@ def load_subcategories(target: DataFrame, batch: DataFrame) -> DataFrame:
         "id", "slug", "name", "parent_id", F.col("_tslug").alias("parent_slug"),
         F.lit(False).alias("inserted"))
     return old.unionByName(new)
+
+
+@dataclass(frozen=True)
+class CategoryLog:
+    categories: DataFrame
+    rejected: DataFrame
+    report: DataFrame
+
+
+def apply_category_requests(requests: DataFrame, categories: DataFrame, links: DataFrame) -> CategoryLog:
+    """Apply a log of category creations, edits and deletions in seq order.
+
+    Refused requests get the first reason that applies: unknown_category,
+    missing_name, missing_slug (creations derive an empty slug from the name),
+    duplicate_slug, has_products or has_children for deletions, unknown_op.
+    Apart from slugs given by earlier requests, checks use the tables as they
+    were before the log.  A deletion is final, whatever edits follow.  The
+    report has one row for each remaining category, whose ``ref`` names its id
+    or the request that created it.
+    """
+    op = F.col("op")
+    is_form = op.isin("create", "update")
+    known = categories.select(F.col("id").alias("category_id"), F.lit(True).alias("_known"))
+    kept_for = delete_unused_categories(categories, links, requests.filter(op == "delete")).report.select(
+        "category_id", F.col("reason").alias("_kept_for"))
+    rows = requests.join(known, "category_id", "left").join(kept_for, "category_id", "left").withColumns({
+        "slug": F.when((op == "create") & is_blank("slug"), slugify("name")).otherwise(F.col("slug")),
+        "ref": F.when(op == "create", F.concat(F.lit("request:"), "seq")).otherwise(F.concat(F.lit("category:"), "category_id"))})
+    rows = rows.withColumn("_early", F.when(op.isin("update", "delete") & F.col("_known").isNull(), "unknown_category")
+                           .when(is_form & is_blank("name"), "missing_name").when(is_form & is_blank("slug"), "missing_slug"))
+    stored = categories.select("slug", F.concat(F.lit("category:"), "id").alias("ref"))
+    rows = slug_clashes(rows, stored, is_form & F.col("_early").isNull())
+    reason = F.coalesce("_early", F.when(is_form & F.col("clash"), "duplicate_slug"), F.when(op == "delete", F.col("_kept_for")),
+                        F.when(~op.isin("create", "update", "delete"), "unknown_op"))
+    rows = cut_lineage(rows.select("seq", "op", "category_id", "name", "slug", "description", "active", reason.alias("reason")))
+
+    accepted = rows.filter("reason is null")
+    edited = update_categories(categories, accepted.filter(op == "update").withColumnRenamed("category_id", "id")).drop("changed")
+    gone = accepted.filter(op == "delete").select(F.col("category_id").alias("id"))
+    base = id_base(categories)
+    created = accepted.filter(op == "create").select((F.lit(base) + F.col("seq")).alias("id"), "name", "slug",
+                                                     empty_to_null("description").alias("description"), F.lit(True).alias("active"))
+    table = edited.join(gone, "id", "left_anti").unionByName(created, allowMissingColumns=True)
+    ref = F.when(F.col("id") > base, F.concat(F.lit("request:"), F.col("id") - base)).otherwise(F.concat(F.lit("category:"), "id"))
+    return CategoryLog(categories=table, rejected=rows.filter("reason is not null").select("seq", "op", "reason"),
+                       report=table.select(ref.alias("ref"), "name", "slug", "description", "active"))
+
+
+def run_apply_category_requests(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    result = apply_category_requests(*(read_table(spark, base_dir, name) for name in (
+        "category_requests", "shop_categories", "shop_product_categories")))
+    return write_tables({"shop_categories": result.categories, "rejected_category_requests": result.rejected,
+                         "report": result.report}, target_dir, (base_dir,))["report"]

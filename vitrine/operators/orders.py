@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import utc
@@ -66,6 +66,27 @@ def run_monthly_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_product_sales(shop.orders, shop.order_items)
 
 
+def bought_together(order_items: DataFrame, products: DataFrame, k: int = 4) -> DataFrame:
+    """For each active product the ``k`` other active ones that most orders have along with it.
+
+    An order counts once for a pair, whatever its quantities; ties go to the
+    lower id.  Each pair is counted once and then read from both sides.
+    """
+    active = products.filter(F.col("active") == F.lit(True)).select(F.col("id").alias("product_id"))
+    bought = order_items.select("order_id", "product_id").join(active, "product_id", "left_semi").distinct()
+    pairs = (bought.join(bought.select("order_id", F.col("product_id").alias("other_id")), "order_id")
+             .filter("product_id < other_id").groupBy("product_id", "other_id").agg(F.count("*").alias("orders")))
+    sides = F.array(F.struct("product_id", "other_id"), F.struct(F.col("other_id").alias("product_id"), F.col("product_id").alias("other_id")))
+    best = Window.partitionBy("product_id").orderBy(F.desc("orders"), "other_id")
+    return (pairs.select("orders", F.inline(sides)).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+            .select("product_id", "rank", "other_id", "orders"))
+
+
+def run_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return bought_together(shop.order_items, shop.products)
+
+
 def order_report(shop: Shop) -> DataFrame:
     """Labelled order export: Portuguese labels, guest fallback name,
     dd/MM/yyyy and HH:mm in UTC, and 'R$ 1234,50' totals."""

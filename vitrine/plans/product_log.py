@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.parsing import parse_money
+from vitrine.functions.text import is_blank
 from vitrine.operators.images import append_images, delete_images, image_manifest, set_primary_images
 from vitrine.operators.products import (deactivate_products, import_products, replace_product_categories,
                                         update_image_alts, update_products)
+from vitrine.operators.slugs import slug_clashes
 from vitrine.session import cut_lineage
-from vitrine.sources.shop import Shop, load_shop, read_table
+from vitrine.sources.shop import Shop, load_shop, read_table, write_tables
 
 
 @dataclass(frozen=True)
@@ -20,39 +24,94 @@ class ProductLogResult:
     links: DataFrame
     images: DataFrame
     rejected: DataFrame
+    created: DataFrame
+
+
+def refused_product_requests(requests: DataFrame, shop: Shop) -> DataFrame:
+    """Every request that can't be applied (seq, op, reason), with the first reason found.
+
+    Forms: bad_upload (one of their files is refused), unknown_product,
+    missing_name, missing_slug, duplicate_slug, unknown_category, bad_price.
+    Uploads: the reason of their file check, form_refused, unknown_product.
+    Others: unknown_product, unknown_image, unknown_op.  Apart from slugs that
+    earlier requests give away, checks use the shop as it was before the log.
+    """
+    op = F.col("op")
+    files = image_manifest(requests).report.filter(~F.col("accepted"))
+    bad_files = files.select(F.col("submission_id").alias("seq"), F.lit(True).alias("_bad_files")).filter("seq is not null").distinct()
+    products = shop.products.select(F.col("id").alias("product_id"), F.lit(True).alias("_product"))
+    forms = requests.filter(op.isin("create", "update"))
+    unknown = (forms.filter(op == "create").select("seq", F.explode("category_ids").alias("id")).filter("id is not null")
+               .join(shop.categories, "id", "left_anti").select("seq", F.lit(True).alias("_unknown")).distinct())
+    forms = forms.join(products, "product_id", "left").join(bad_files, "seq", "left").join(unknown, "seq", "left").select(
+        "seq", "op", "slug",
+        F.when(op == "create", F.concat(F.lit("request:"), "seq")).otherwise(F.concat(F.lit("product:"), "product_id")).alias("ref"),
+        F.when(F.col("_bad_files"), "bad_upload").when((op == "update") & F.col("_product").isNull(), "unknown_product")
+        .when(is_blank("name"), "missing_name").when(is_blank("slug"), "missing_slug").alias("_early"),
+        F.when(F.col("_unknown"), "unknown_category").when(parse_money("price").isNull(), "bad_price").alias("_late"))
+    stored = shop.products.select("slug", F.concat(F.lit("product:"), "id").alias("ref"))
+    forms = slug_clashes(forms, stored, F.coalesce("_early", "_late").isNull())
+    forms = cut_lineage(forms.select("seq", "op", F.coalesce("_early", F.when(F.col("clash"), "duplicate_slug"), "_late").alias("reason")))
+
+    images = shop.images.select(F.col("id").alias("image_id"), F.lit(True).alias("_image"))
+    sent_with = forms.select(F.col("seq").alias("submission_id"), F.col("reason").alias("_form_reason"),
+                             ((F.col("op") == "create") & F.col("reason").isNull()).alias("_created"))
+    others = (requests.filter(~op.isin("create", "update")).select("seq", "op", "product_id", "image_id", "submission_id")
+              .join(products, "product_id", "left").join(images, "image_id", "left").join(sent_with, "submission_id", "left")
+              .join(files.select("seq", F.col("reason").alias("_file_reason")), "seq", "left"))
+    to_new = F.col("product_id").isNull() & F.coalesce("_created", F.lit(False))
+    no_product = F.when(F.col("_product").isNull(), "unknown_product")
+    reason = (F.when(op == "upload_image", F.coalesce("_file_reason", F.when(F.col("_form_reason").isNotNull(), "form_refused"),
+                                                      F.when(~to_new, no_product)))
+              .when(op == "deactivate", no_product)
+              .when(op.isin("set_alt", "delete_image", "set_primary"), F.when(F.col("_image").isNull(), "unknown_image"))
+              .otherwise("unknown_op"))
+    return forms.unionByName(others.select("seq", "op", reason.alias("reason"))).filter("reason is not null")
 
 
 def apply_product_requests(requests: DataFrame, shop: Shop, as_of: str = "2026-07-01 00:00:00") -> ProductLogResult:
-    """Apply creates, edits, category sets, deactivations, uploads, alt texts,
-    deletions and primary choices, each kind as one set-based step in that
-    order.  Uploads to a product created in the same log (no product id,
-    submission id = the create's seq) attach to the new product.
+    """Apply all requests that are not refused: creates, edits, category sets,
+    deactivations, uploads, alt texts, deletions and primary choices, each kind
+    as one set-based step in that order.  Of a product's edits and
+    deactivations the last one decides whether it is active.  Uploads to a
+    product created in the same log (no product id, submission id = the
+    create's seq) attach to the new product.
 
     Each step's tables are checkpointed before the next step reads them,
     which keeps the plans short however many steps are chained.
     """
+    rejected = cut_lineage(refused_product_requests(requests, shop))
+    requests = cut_lineage(requests.join(rejected, "seq", "left_anti").withColumn("category_ids", F.array_compact("category_ids")))
     created = import_products(requests, shop.products, shop.categories, shop.product_categories)
-    report = cut_lineage(created.report)
-    updated = update_products(requests, cut_lineage(created.products), as_of)
-    products = cut_lineage(updated.products)
-    links = cut_lineage(replace_product_categories(requests, cut_lineage(created.links), shop.categories,
-                                                   products))
-    products = cut_lineage(deactivate_products(requests, products))
-    new_ids = report.filter("accepted").select(F.col("seq").alias("submission_id"),
-                                                       F.col("product_id").alias("_new_id"))
-    manifest = image_manifest(requests)
-    accepted = manifest.accepted.join(new_ids, "submission_id", "left").withColumn(
+    new_ids = cut_lineage(created.report.select("seq", "product_id"))
+    products = cut_lineage(update_products(requests, cut_lineage(created.products), as_of).products)
+    links = cut_lineage(replace_product_categories(requests, cut_lineage(created.links), shop.categories, products))
+    edited = requests.filter(F.col("op") == "update").groupBy("product_id").agg(F.max("seq").alias("_edited"))
+    last = requests.filter(F.col("op") == "deactivate").join(edited, "product_id", "left").filter("_edited is null or seq > _edited")
+    products = cut_lineage(deactivate_products(last, products))
+    uploads = image_manifest(requests).accepted.join(
+        new_ids.select(F.col("seq").alias("submission_id"), F.col("product_id").alias("_new_id")), "submission_id", "left").withColumn(
         "product_id", F.coalesce("product_id", "_new_id")).drop("_new_id")
-    appended = append_images(accepted, shop.images, products)
+    appended = append_images(uploads, shop.images, products)
     images = cut_lineage(update_image_alts(requests, appended.images))
     deleted = delete_images(requests, images, cut_lineage(appended.products))
     primaries = set_primary_images(requests, cut_lineage(deleted.images), cut_lineage(deleted.products))
-    rejected = (report.filter(~F.col("accepted")).select("seq", "reason")
-                .unionByName(updated.rejected.select("seq", "reason"))
-                .unionByName(manifest.report.filter(~F.col("accepted")).select("seq", "reason"))
-                .unionByName(primaries.report.select("seq", F.lit("unknown_image").alias("reason"))))
-    return ProductLogResult(products=primaries.products, links=links, images=primaries.images,
-                            rejected=rejected)
+    return ProductLogResult(products=cut_lineage(primaries.products), links=links, images=cut_lineage(primaries.images),
+                            rejected=rejected, created=new_ids)
+
+
+def catalog_after_requests(result: ProductLogResult) -> DataFrame:
+    """Every product after the log, with its categories and the number of its images.
+
+    ``ref`` names a stored product by its id and a new one by the request that created it.
+    """
+    new = result.created.select(F.col("product_id").alias("id"), F.concat(F.lit("request:"), "seq").alias("_new"))
+    categories = result.links.groupBy(F.col("product_id").alias("id")).agg(F.sort_array(F.collect_set("category_id")).alias("category_ids"))
+    images = result.images.groupBy(F.col("product_id").alias("id")).agg(F.count("*").alias("image_count"))
+    return result.products.join(new, "id", "left").join(categories, "id", "left").join(images, "id", "left").select(
+        F.coalesce("_new", F.concat(F.lit("product:"), "id")).alias("ref"), "name", "slug", "price", "stock", "active",
+        F.coalesce("category_ids", F.array().cast("array<bigint>")).alias("category_ids"),
+        F.coalesce("image_count", F.lit(0).cast("long")).alias("image_count"))
 
 
 def product_log_summary(result: ProductLogResult) -> DataFrame:
@@ -67,6 +126,19 @@ def product_log_summary(result: ProductLogResult) -> DataFrame:
             .withColumn("image_count", F.coalesce("image_count", F.lit(0))))
 
 
-def run_apply_product_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+def _apply_and_write(spark: SparkSession, base_dir: str, target_dir: str | None, report: Callable[[ProductLogResult], DataFrame]) -> DataFrame:
     result = apply_product_requests(read_table(spark, base_dir, "product_requests"), load_shop(spark, base_dir))
-    return product_log_summary(result)
+    return write_tables({"shop_products": result.products, "shop_product_categories": result.links, "shop_product_images": result.images,
+                         "rejected_product_requests": result.rejected, "report": report(result)}, target_dir, (base_dir,))["report"]
+
+
+def run_apply_product_requests(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    return _apply_and_write(spark, base_dir, target_dir, product_log_summary)
+
+
+def run_catalog_after_requests(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    return _apply_and_write(spark, base_dir, target_dir, catalog_after_requests)
+
+
+def run_refused_product_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refused_product_requests(read_table(spark, base_dir, "product_requests"), load_shop(spark, base_dir))

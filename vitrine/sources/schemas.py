@@ -58,6 +58,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("featured", S), ("meta_title", S), ("meta_description", S),
         ("category_ids", T.ArrayType(L)), ("file_path", S), ("file_mime", S),
         ("file_size", L), ("alt_text", S)),
+    "category_requests": _schema(
+        ("seq", L), ("submitted_at", TS), ("op", S), ("category_id", L), ("name", S), ("slug", S),
+        ("description", S), ("active", S)),
     "status_changes": _schema(("seq", L), ("changed_at", TS), ("order_id", L), ("status", S)),
     "account_requests": _schema(
         ("seq", L), ("submitted_at", TS), ("op", S), ("user_id", L), ("name", S),
