@@ -1,8 +1,12 @@
 import random
 import re
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from vitrine.llm import minhash_dedup
 from vitrine.llm.components import connected_components
 from vitrine.llm.minhash_dedup import near_duplicates, run_near_duplicates
 
@@ -80,3 +84,33 @@ def test_components_of_paths_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(20, 60)] + [(1, 2), (2, 3), (3, 1), (9, 9), (2, 1)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 100 for i in range(100, 161)}, **{i: 7 for i in range(20, 60)}, 7: 7, 1: 1, 2: 1, 3: 1}
+
+
+def test_bounds_on_differences_keep_every_link():
+    """Linked texts of one hub meet among their rarest differences, whatever order is used."""
+    random = np.random.default_rng(3)
+    texts = []
+    for i in range(250):  # made-up texts that drift from one another
+        words = [f"w{j}" for j in range(60)]
+        for j in random.integers(0, 14, random.integers(0, 9)):
+            words[j * 4] = f"x{random.integers(0, 2)}"
+        texts.append(" ".join(words[:60 - random.integers(0, 6)]))
+    texts = sorted(set(texts))
+    batch = pa.record_batch([pa.array([0] * len(texts)), pa.array(range(len(texts))), pa.array([texts[0]] * len(texts)), pa.array(texts)],
+                            ["a", "b", "text", "other_text"])
+    rows = next(minhash_dedup._differences(2, 80)(iter([batch]))).to_pylist()[1:]
+    sets = minhash_dedup.shingle_sets(pa.array(texts), 2)
+    texts_with = Counter(s for row in rows for s in row["differs"])
+    order = {row["b"]: sorted(row["differs"], key=lambda s: (texts_with[s], s)) for row in rows}
+    links = 0
+    for x in rows:
+        for y in rows:
+            one, other = set(sets[x["b"]].tolist()), set(sets[y["b"]].tolist())
+            if x["linked"] or x["b"] == y["b"] or 100 * len(one & other) < 80 * len(one | other):
+                continue
+            links += 1
+            seen = x["long"] if y["linked"] else x["short"]
+            assert set(order[x["b"]][:seen]) & set(order[y["b"]][:y["short"]])
+            apart = sum(((a ^ b) & (2**64 - 1)).bit_count() for a, b in zip(x["odd"], y["odd"]))
+            assert 180 * apart <= 20 * (x["n"] + y["n"])
+    assert links > 100

@@ -12,8 +12,8 @@ shingles reaches a threshold; a group is everything that links connect.
 4. The nodes of a bucket that are not linked to its hub get a second hub.
 5. Links join nodes into components by alternating stars.
 6. Nodes that two hubs left apart may still be linked.  Such a pair must share
-   differences from the hub, so only nodes with a common difference are
-   compared, not all pairs of a bucket.  A link found here joins its groups.
+   differences from the hub, so only nodes that have one of their rarer
+   differences in common are compared, not all pairs of a bucket.  A link found here joins its groups.
 
 With 40 bands of 5 minima a pair at similarity 0.8 meets in no bucket about
 once in eight million times, and more similar pairs still more seldom.
@@ -140,30 +140,38 @@ def _similar_sets(width: int, percent: int):
 def _differences(width: int, percent: int):
     """Whether each pair is linked, and by what shingles the second text differs from the first, its hub.
 
-    Take texts x and y that are linked, while x is not linked to hub h.  With
-    Dx and Dy for their differences from h, and q = (100 - percent) / (100 +
-    percent), the sizes of the symmetric differences give
+    Take linked texts x and y with differences Dx and Dy from hub h, and q =
+    (100 - percent) / (100 + percent).  The sizes of the symmetric differences give
 
-        2 * |Dx & Dy| > |Dy| + q * (|h| - |y|).
+        2 * |Dx & Dy| >= |Dx| + |Dy| - q * (|x| + |y|).
 
-    So any selection of Dy that leaves out fewer shingles than that has one in
-    common with Dx.  ``some`` is such a selection.  It prefers shingles that h
-    lacks, as few texts share these.  ``every`` is all of Dx, for texts that are not linked.
+    If x is not linked to h, |Dx| > q * (|x| + |h|), so that y shares more than
+    (|Dy| + q * (|h| - |y|)) / 2 of its differences.  Whatever y is, x shares
+    at least (|Dx| - q * (|x| + |h|)) / 2.  Two sets in one order that have n
+    members in common also have one among those that leave out the last n - 1
+    of each.  ``short`` counts these for partners that are not linked to h,
+    ``long`` for any partner.
+
+    ``odd`` has a bit for each of 256 buckets of shingles, set if an odd number
+    of differences falls into it.  Each bit that two texts of a hub do not
+    share stands for at least one shingle that only one of them has.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole, rest = 100 + percent, 100 - percent
         for batch in batches:
-            linked, some, every = [], [], []
+            linked, short, long, differs, odd, sizes = [], [], [], [], [], []
             for hub, own in _set_pairs(batch, width):
-                added = np.setdiff1d(own, hub, assume_unique=True)
-                both = len(own) - len(added)
-                differs = np.concatenate([added, np.setdiff1d(hub, own, assume_unique=True)]).view(np.int64)
-                shared = ((100 + percent) * len(differs) + (100 - percent) * (len(hub) - len(own))) // (2 * (100 + percent))
-                linked.append(100 * both >= percent * (len(hub) + len(own) - both))
-                some.append(differs[:len(differs) - shared])
-                every.append(None if linked[-1] else differs)
-            yield pa.record_batch([batch["a"], batch["b"], pa.array(linked, pa.bool_()), pa.array(some, pa.list_(pa.int64())),
-                                   pa.array(every, pa.list_(pa.int64()))], ["a", "b", "linked", "some", "every"])
+                differs.append(np.setxor1d(hub, own, assume_unique=True).view(np.int64))
+                size, both = len(differs[-1]), len(hub) + len(own)
+                sizes.append(len(own))
+                odd.append(np.packbits(np.bincount(mix(differs[-1].view(np.uint64)).astype(np.uint8), minlength=256) & 1).view(np.int64))
+                linked.append(whole * size <= rest * both)
+                short.append(size - (whole * size + rest * (len(hub) - len(own))) // (2 * whole))
+                long.append(size + 1 - max(1, -((rest * both - whole * size) // (2 * whole))))
+            yield pa.record_batch([batch["a"], batch["b"], pa.array(linked, pa.bool_()), pa.array(short, pa.int32()), pa.array(long, pa.int32()),
+                                   pa.array(differs, pa.list_(pa.int64())), pa.array(odd, pa.list_(pa.int64())), pa.array(sizes, pa.int64())],
+                                  ["a", "b", "linked", "short", "long", "differs", "odd", "n"])
     return run
 
 
@@ -188,8 +196,9 @@ def _open_pairs(near: DataFrame, apart: DataFrame, found: DataFrame, percent: in
     """Pairs that may be linked although no links connect them yet.
 
     Both texts met the same hub, and at least one is not linked to it.  If
-    both are near the hub, they must share a difference from it.  One that is
-    far from the hub can only be linked to another that the hub is not linked to.
+    both are near the hub, they must share differences from it.  These are
+    taken rarest first, as one that most texts of a hub share tells nothing.
+    One that is far from the hub can only be linked to another that the hub is not linked to.
     """
     group = found.select(F.col("node").alias("b"), "component")
     # Many texts share several hubs.  They are searched in the star of their main hub, and elsewhere only against others.
@@ -197,14 +206,25 @@ def _open_pairs(near: DataFrame, apart: DataFrame, found: DataFrame, percent: in
     main = near.select("a", "b").join(stars, "a").groupBy("b").agg(F.max(F.struct("size", "a"))["a"].alias("main"))
     usual = (near.select("a", "b").join(main, "b").groupBy("a", "main").agg(F.count("*").alias("size"))
              .groupBy("a").agg(F.max(F.struct("size", "main"))["main"].alias("usual")).filter("a != usual"))
-    near = near.join(main.join(group, "b", "left"), "b").join(usual, "a", "left").select(
-        "a", "b", "linked", "some", "every", F.coalesce("component", "b").alias("component"),
-        F.col("main").eqNullSafe(F.col("usual")).alias("covered"))
-    one = near.filter("not linked").select("a", F.col("b").alias("x"), F.col("component").alias("x_group"), "covered", F.explode("every").alias("shingle"))
-    other = near.select("a", F.col("b").alias("y"), F.col("component").alias("y_group"), "covered", F.explode("some").alias("shingle"))
-    alike = (one.drop("covered").join(other.filter("not covered"), ["a", "shingle"]).filter("x_group != y_group").select("x", "y")
-             .unionByName(one.filter("not covered").drop("covered").join(other.filter("covered"), ["a", "shingle"])
-                          .filter("x_group != y_group").select("x", "y")))
+    members = near.select("a", "b", "linked", "odd", "n").join(main.join(group, "b", "left"), "b").join(usual, "a", "left").select(
+        "a", "b", "linked", "odd", "n", F.coalesce("component", "b").alias("component"), F.col("main").eqNullSafe(F.col("usual")).alias("covered"))
+
+    split = members.groupBy("a").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most")
+    differs = near.join(split, "a", "left_semi").select("a", "b", "short", "long", F.explode("differs").alias("shingle"))
+    texts_with = differs.groupBy("a", "shingle").agg(F.count("*").alias("texts"))
+    rarest = differs.join(texts_with, ["a", "shingle"]).groupBy("a", "b", "short", "long").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("rarest"))
+    rarest = cut_lineage(rarest.join(members, ["a", "b"]).select(
+        "a", "b", "linked", "odd", "n", "component", "covered", "short", F.posexplode(F.expr("slice(rarest, 1, if(linked, short, greatest(short, long)))")))
+        .filter("col.texts > 1").select("a", "b", "linked", "odd", "n", "component", "covered", (F.col("pos") < F.col("short")).alias("early"), "col.shingle"))
+    one = rarest.filter("not linked").select("a", "shingle", F.col("b").alias("x"), F.col("component").alias("x_group"),
+                                             F.col("covered").alias("x_covered"), F.col("early").alias("x_early"),
+                                             F.col("odd").alias("x_odd"), F.col("n").alias("x_n"))
+    other = rarest.filter("early").select("a", "shingle", F.col("b").alias("y"), F.col("component").alias("y_group"), "covered", "linked", "odd", "n")
+    apart_by = sum((F.bit_count(F.col("x_odd")[i].bitwiseXOR(F.col("odd")[i])) for i in range(4)), F.lit(0))
+    alike = one.join(other, ["a", "shingle"]).filter(
+        "x_group != y_group and not (x_covered and covered) and (linked or x_early and x < y)").filter(
+        apart_by * (100 + percent) <= (F.col("x_n") + F.col("n")) * (100 - percent)).select("x", "y")
 
     apart = apart.withColumnRenamed("node", "b").join(group, "b", "left").withColumn("component", F.coalesce("component", "b"))
     one = apart.filter("far").select("bucket", F.col("b").alias("x"), F.col("component").alias("x_group"), F.col("n_shingles").alias("n"))
@@ -243,7 +263,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = members.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     # Texts under this similarity to a hub are too far from it to be linked to one that the hub is linked to.
     near = _compare(pairs, nodes, texts, max(0, 2 * percent - 100), _differences(width, percent),
-                    "a long, b long, linked boolean, some array<long>, every array<long>")
+                    "a long, b long, linked boolean, short int, long int, differs array<long>, odd array<long>, n long")
 
     # Texts that are not linked to the hub of a bucket get a second hub from among them.
     met = near.select(F.col("a").alias("hub"), F.col("b").alias("node"), "linked")
