@@ -9,7 +9,7 @@ from vitrine.operators.carts import replay_carts
 from vitrine.sources.events import read_ingested, start_ingest_stream
 from vitrine.sources.schemas import SCHEMAS
 from vitrine.streaming.carts import start_cart_stream, stream_cart_lines, stream_cart_units
-from vitrine.streaming.statuses import current_orders, start_status_stream
+from vitrine.streaming.statuses import current_orders, latest_version, start_status_stream
 
 T0 = dt.datetime(2025, 5, 1, 10, 0, 0)
 
@@ -151,3 +151,14 @@ def test_ingest_batch_and_stream_give_the_same_table(spark, data_root):
     q_batch = spark.read.parquet(f"{work}/batch/quarantine").select("event_id", "reason")
     q_stream = spark.read.parquet(f"{work}/stream/quarantine").select("event_id", "reason")
     assert q_batch.exceptAll(q_stream).count() == 0 and q_stream.exceptAll(q_batch).count() == 0
+
+
+def test_missing_orders_version_is_rebuilt_from_the_change_log(spark, tmp_path):
+    orders = spark.createDataFrame([(1, "pending"), (2, "pending")], "id long, status string")
+    dirs = [str(tmp_path / name) for name in ("source", "changes", "checkpoint")]
+    for seq, order_id, versions in ((1, 1, {}), (2, 2, {"orders": orders, "orders_dir": str(tmp_path / "orders")})):
+        change = f"select {seq}L seq, timestamp'2026-01-01' changed_at, {order_id}L order_id, 'shipped' status"
+        spark.sql(change).write.mode("append").parquet(dirs[0])
+        start_status_stream(spark, *dirs, **versions).awaitTermination()
+    found = latest_version(spark, str(tmp_path / "orders")).select("id", "status").collect()
+    assert {tuple(r) for r in found} == {(1, "shipped"), (2, "shipped")}

@@ -72,7 +72,9 @@ def _write_batch(batch: DataFrame, batch_id: int, changes_dir: str, orders: Data
     spark = batch.sparkSession
     previous = _read_or_none(spark, f"{orders_dir}/version={batch_id - 1}")
     if previous is None:
+        # The change log has all that the stream has seen, so nothing is lost with a missing version.
         previous = orders.withColumn("status_seq", F.lit(None).cast("long"))
+        latest = spark.read.parquet(changes_dir).select("order_id", "seq", "status")
     upsert_statuses(previous, latest).write.mode("overwrite").parquet(f"{orders_dir}/version={batch_id}")
 
 
