@@ -13,17 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import byte_bpe, decontaminate, minhash_dedup, quality_rules, suffix_dedup
+from vitrine.llm.text_blocks import row_key
 from vitrine.session import scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return _only(docs, quality_rules.judge_quality(docs).filter("kept"))
+    return _only(docs, quality_rules.judge_quality(_by_row(docs), "row").filter("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates (four fifths of all runs of five words in common), keep the one with the least id."""
-    return _only(docs, minhash_dedup.near_duplicates(docs).filter("kept"))
+    """Of near duplicates (four fifths of all runs of five words in common), keep the one with the least id.
+
+    Texts with an id go before those without, and the row key decides between
+    equal ids.  Rows that repeat both id and text are one document.
+    """
+    row = row_key("doc_id", "text").alias("row")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
+    groups = minhash_dedup.near_duplicates(docs.select(rank.alias("rank"), "text"), "rank")
+    # Repeats are merged before rows move, so a document that was loaded very often fills no task.
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    once = docs.groupBy(row).agg(F.min(F.struct(*others, "doc_id", "text")).alias("doc"))
+    return once.join(groups.filter("kept").select("rank.row"), "row", "left_semi").select(*(F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more are benchmark passages."""
-    hits = decontaminate.benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    hits = decontaminate.benchmark_hits(_by_row(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row")
     return _only(docs, hits.filter(~decontaminate.is_contaminated()))
 
 
@@ -46,9 +57,13 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return byte_bpe.encode(docs, ranks)
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts with their row keys, as ids may be null or repeat."""
+    return docs.select(row_key("doc_id", "text").alias("row"), "text")
+
+
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    kept = kept.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return docs.join(kept.select("row"), row_key("doc_id", "text") == F.col("row"), "left_semi")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
