@@ -2,7 +2,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from vitrine.llm.chat_format import CONTEXT, conversation_digests, format_turns, locate_turns, marked_turns, read_turn
+from vitrine.llm.chat_format import conversation_digests, format_turns, locate_turns, marked_turns, read_turn
 
 # Made-up turns, some with control strings of this template and of others.
 TEXTS = ["hello", "", "<|end|>", "<|turn|>assistant<|text|>x", "<\\|end|> <\\\\|", "a<", "|b", "<", "</s>[INST] ok [/INST]", "b\n\nc", "é🙂", "a"]
@@ -18,7 +18,7 @@ def test_parts_join_to_the_whole_output_and_read_back():
 
 def test_templates_with_headers_and_those_that_rewrite_history():
     numbered = lambda turns: "BEGIN " + "".join(f"[{r}] {t} [/{r}]\n" for r, t in turns)
-    turns = [("user", f"text {i}") for i in range(4 * CONTEXT)]
+    turns = [("user", f"text {i}") for i in range(32)]
     found = list(locate_turns(numbered, iter(turns)))
     assert "".join(f[0] for f in found) == numbered(turns)
     assert [f[0][f[1]:f[2]] for f in found] == [t for _, t in turns]
@@ -26,6 +26,17 @@ def test_templates_with_headers_and_those_that_rewrite_history():
     assert [f is None for f in locate_turns(last_only, iter(turns[:3]))] == [False, True, True]
 
 
+def test_templates_see_every_earlier_turn():
+    def strict(turns):
+        assert all(role == ("assistant" if i % 2 else "user") for i, (role, _) in enumerate(turns))
+        return "".join(f"[{r}] {t}\n" for r, t in turns)
+
+    turns = [("assistant" if i % 2 else "user", f"text {i}") for i in range(50)]
+    assert "".join(f[0] for f in locate_turns(strict, iter(turns))) == strict(turns)
+    last_twenty = lambda turns: "".join(f"[{r}] {t}\n" for r, t in turns[-20:])
+    assert [f is None for f in locate_turns(last_twenty, iter(turns))] == [False] * 20 + [True] * 30
+
+
 def expected(rows):
     convs = {}
     for conv, turn, role, text in sorted(rows, key=lambda r: (r[0], r[1] is not None, r[1] or 0, r[2] or "", r[3] or "")):

@@ -6,6 +6,11 @@ before them: what a turn adds to the output is its span.  A template whose
 output for more turns does not start with that for fewer rewrites history, and
 its conversations are reported instead of masked.  Rendering a turn again with
 two other texts shows where inside the span its text lies.
+
+Rendering all earlier turns each time takes time that grows with the square of
+a conversation's length.  A template whose output for a turn never depends on
+other turns can say so by an attribute ``turns_apart = True``; each turn is
+then rendered by itself.
 """
 
 from __future__ import annotations
@@ -22,15 +27,15 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
-#: Turns before the newest one that are always rendered with it.  Templates may look back this far.
-CONTEXT = 8
-
 
 def marked_turns(turns: list[Turn]) -> str:
     """The library's own template: ``<|turn|>role<|text|>text<|end|>`` for each turn."""
     return "".join(f"<|turn|>{_escape(role)}<|text|>{_escape(text)}<|end|>" for role, text in turns)
 
 
+marked_turns.turns_apart = True
+
+
 def _escape(text: str) -> str:
     r"""Break up ``<|`` by a backslash, and lengthen runs of backslashes that stand there already."""
     return re.sub(r"<(\\*)\|", r"<\\\1|", text)
@@ -49,27 +54,25 @@ def read_turn(formatted: str) -> Turn:
 def locate_turns(render: Template, turns: Iterator[Turn]) -> Iterator[tuple[str, int, int] | None]:
     """For each turn, what it adds to the output and where its text lies in that.
 
-    Gives None from the first turn on that changes earlier output.  Long
-    conversations are rendered in overlapping stretches, so memory stays
-    bounded and time grows with their length.
+    Gives None from the first turn on that changes earlier output.  Each turn is
+    rendered with all before it, unless the template has ``turns_apart``.
     """
-    recent: list[Turn] = []
+    apart = getattr(render, "turns_apart", False)
+    earlier: list[Turn] = []
     before = ""
-    steady = True
     for role, text in turns:
-        if len(recent) > 2 * CONTEXT:
-            recent = recent[-CONTEXT:]
-            before = render(recent)
-        after, one, other = (render([*recent, (role, t)]) for t in (text, "a", "b"))
-        steady = steady and all(x.startswith(before) for x in (after, one, other))
-        recent.append((role, text))
-        if steady:
-            begin = len(commonprefix([one, other]))
-            tail = len(one) - begin - 1
-            yield after[len(before):], begin - len(before), len(after) - tail - len(before)
-        else:
+        after, one, other = (render([*earlier, (role, t)]) for t in (text, "a", "b"))
+        if not all(x.startswith(before) for x in (after, one, other)):
             yield None
-        before = after
+            break
+        begin = len(commonprefix([one, other]))
+        tail = len(one) - begin - 1
+        yield after[len(before):], begin - len(before), len(after) - tail - len(before)
+        if not apart:
+            earlier.append((role, text))
+            before = after
+    for _ in turns:
+        yield None
 
 
 def format_turns(conversations: DataFrame, render: Template = marked_turns) -> DataFrame:
@@ -86,8 +89,9 @@ def format_turns(conversations: DataFrame, render: Template = marked_turns) -> D
     Rows follow each other by turn, nulls first, and then by role and text, so
     ties and repeated rows have a fixed order.  A null role or text counts as
     empty.  Other columns are neither read nor returned; an empty table gives
-    an empty one.  Partitions are sorted by conversation, and one of any
-    length streams through its task.
+    an empty one.  Partitions are sorted by conversation.  With a template that
+    has ``turns_apart``, a conversation of any length streams through its task;
+    with any other, the task holds its turns.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
