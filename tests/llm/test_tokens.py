@@ -77,6 +77,24 @@ def test_counts_of_texts_and_prefixes_equal_those_of_the_library(spark, folder):
         assert counter.word_prefixes(word) == [count(word[:i]) for i in range(1, len(word) + 1)]
 
 
+def test_cuts_and_budgets_inside_words(spark, folder):
+    count = count_library(folder)
+    # Made-up texts: without spaces, with combining marks, and with special strings behind punctuation.
+    rows = list(enumerate(["今天天气很好，我们去公园散步吧。" * 3, "function(a,b){return a.value+b['re']}", "e\u0301te\u0301 a\u0327\u0301b", "a!!<|endoftext|>!x", "we'll unbelievableness  ok",
+                           *(t for t in texts()[:60] if t and len(t) < 200)]))
+    with open(f"{folder}/word_bpe_49k.json", encoding="utf-8") as file:
+        spec = file.read()
+    counter = token_counts.PrefixCounter(spec)
+    for row in token_counts.prefix_counts(spark.createDataFrame(rows, "doc_id long, text string"), spec).collect():
+        text = rows[row.doc_id][1]
+        cuts = [len(text[:i].encode()) for i in range(len(text) + 1)]
+        tokens = [count(text[:i]) for i in range(len(text) + 1)]
+        assert [counter.tokens_before(text.encode(), c, row.word_ends, row.word_counts) for c in cuts] == tokens, text
+        for budget in range(0, row.n_tokens + 1, 3):
+            most = max(c for c, t in zip(cuts, tokens) if t <= budget)
+            assert counter.budget_end(text.encode(), budget, row.word_ends, row.word_counts) == most, (text, budget)
+
+
 def test_counted_documents(spark, folder, sf_dir):
     count = count_library(folder)
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()}
