@@ -4,10 +4,11 @@ import os
 import random
 from base64 import b32encode
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from vitrine.llm.warc import read_archives, run_archive_pages, write_archives
+from vitrine.llm.warc import _records, read_archives, run_archive_pages, write_archives
 
 
 def expected(pages):
@@ -47,3 +48,17 @@ def test_small_payloads_can_stay_responses_and_empty_tables(spark, tmp_path):
     assert {r.record_type for r in read_archives(write_archives(frame, str(tmp_path / "a"), 5)).collect()} == {"response"}
     assert sorted(r.record_type for r in read_archives(write_archives(frame, str(tmp_path / "b"))).collect()) == ["response", "response", "revisit"]
     assert read_archives(write_archives(frame.filter(F.lit(False)), str(tmp_path / "c"))).count() == 0
+
+
+def test_cut_off_and_damaged_records_fail_the_read():
+    # Made-up records, corrupted on purpose.
+    rng = random.Random(5)
+    one, other = (gzip.compress(b"WARC/1.1\r\n\r\n" + bytes(rng.choices(b"abcdefgh", k=3000))) for _ in range(2))
+    read = lambda data, begin=0: list(_records(pa.BufferReader(data), begin, len(data)))
+    assert len(read(one + other)) == 2 and len(read(one + other, 1)) == 1
+    middle = len(other) // 2
+    for bad in (other[:middle], other[:12], other[:middle] + bytes(40) + other[middle + 40:]):
+        with pytest.raises(ValueError, match="damaged WARC record"):
+            read(one + bad)
+    with pytest.raises(ValueError, match="damaged WARC record"):
+        read(one + other[:middle], 1)

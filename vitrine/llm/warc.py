@@ -104,6 +104,7 @@ class _Range:
 def _records(file: pa.NativeFile, begin: int, end: int) -> Iterator[bytes]:
     """All records that start from ``begin`` on and before ``end``."""
     view = _Range(file, begin)
+    due = 0  # where a record must begin: at the start of the file and behind each record
     while view.begin < end:
         at = view.data.find(_MAGIC)
         if at < 0:
@@ -114,22 +115,36 @@ def _records(file: pa.NativeFile, begin: int, end: int) -> Iterator[bytes]:
         view.skip(at)
         if view.begin >= end:
             return
-        record = _member(view)
+        record = _member(view, view.begin == due)
         if record is None:
             view.skip(1)
         else:
+            due = view.begin
             yield record
 
 
-def _member(view: _Range) -> bytes | None:
-    """Decode the gzip member at the view's place and move behind it; None if it is no WARC record."""
+def _first_bytes(member: bytes) -> bytes:
+    try:
+        return zlib.decompressobj(31).decompress(member, 5)
+    except zlib.error:
+        return b""
+
+
+def _member(view: _Range, due: bool) -> bytes | None:
+    """Decode the gzip member at the view's place and move behind it; None if it is no WARC record.
+
+    A member that is cut off or damaged fails the read if a record is ``due``
+    here or it begins like one.  Any other is taken for a chance gzip magic.
+    """
     unpacker, parts, seen, used = zlib.decompressobj(31), [], b"", 0
     while not unpacker.eof:
-        if used == len(view.data) and not view.more():
-            return None
         try:
+            if used == len(view.data) and not view.more():
+                raise zlib.error("the file ends inside it")
             parts.append(unpacker.decompress(view.data[used:used + _READ]))
-        except zlib.error:
+        except zlib.error as error:
+            if due or _first_bytes(view.data) == b"WARC/":
+                raise ValueError(f"damaged WARC record at byte {view.begin}: {error}") from error
             return None
         used = min(len(view.data), used + _READ)
         if len(seen) < 5:
@@ -151,7 +166,7 @@ def read_archives(manifest: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
     Returns ``record_id``, ``record_type``, ``url``, ``refers_to``,
     ``payload`` (null for revisits), ``payload_bytes`` and ``payload_digest``
     (bare base32 SHA-1), both of the full payload.  A payload that does not
-    fit its digest fails the read.
+    fit its digest fails the read, and so does a record that is cut off or damaged.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
