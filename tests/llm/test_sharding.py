@@ -1,4 +1,5 @@
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -44,3 +45,17 @@ def test_nulls_few_rows_and_empty_tables(spark, tmp_path):
     out = write_curve_shards(docs, str(tmp_path / "a"), ["source"])
     assert sorted((r.doc_id or 0) for r in out.collect()) == [0, 0, 3, 4, 5]
     assert write_curve_shards(docs.filter(F.lit(False)), str(tmp_path / "b"), ["source"]).count() == 0
+
+
+def test_equal_rows_are_shared_out_exactly(spark, tmp_path):
+    rows = [(None, None, "x")] * 45 + [(7, "again", "y")] * 38 + [(i, f"text {i}", "xyz"[i % 3]) for i in range(100, 120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    got = write_curve_shards(docs, str(tmp_path / "out"), ["source"], shards=8).collect()
+    assert Counter((r.doc_id, r.text, r.source) for r in got) == Counter(rows)
+    slots = {}
+    for r in got:
+        slots.setdefault(r.shard, []).append(r.slot)
+    assert sorted(slots) == list(range(8)) and {len(s) for s in slots.values()} == {12, 13}
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    keys = [(r.curve, r.doc_id or 0, r.shard) for r in got]
+    assert max(k[2] for k in keys if k[0] == min(keys)[0]) <= min(k[2] for k in keys if k[0] == max(keys)[0])

@@ -10,10 +10,12 @@ curve whose row counts differ by one at most.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,15 +74,33 @@ def _curve(docs: DataFrame, dimensions: Sequence[str], bits: int) -> Column:
     return place(*numbers)
 
 
+def _cut_equal_rows(placed: DataFrame, ranked: DataFrame, order: Sequence[str], firsts: Sequence[int], cuts: Sequence[Row]) -> DataFrame:
+    """Correct the shard of rows whose key repeats across a cut: each side gets its exact share of them."""
+    def any_of(keys: Sequence[Row]) -> Column:
+        return reduce(or_, (reduce(and_, (F.col(c).eqNullSafe(F.lit(key[c])) for c in order)) for key in keys), F.lit(False))
+
+    runs = ranked.filter(any_of(cuts)).groupBy(*order).agg(F.min("position").alias("begin"), F.count("*").alias("size")).collect()
+    runs = sorted((r for r in runs if any(r.begin < first < r.begin + r.size for first in firsts)), key=lambda r: r.begin)
+    if not runs:
+        return placed
+    # Numbered by themselves, the runs follow each other without the rows between them.
+    equal = global_position(placed.filter(any_of(runs)), [F.col(c).asc_nulls_first() for c in order], "_position")
+    missing, before = F.lit(0), 0
+    for run in runs:
+        missing = F.when(F.col("_position") > before, run.begin - 1 - before).otherwise(missing)
+        before += run.size
+    shard = sum(((F.col("_position") + missing >= first).cast("int") for first in firsts), F.lit(0))
+    return placed.filter(~any_of(runs)).unionByName(equal.withColumn("shard", shard).drop("_position"))
+
+
 def write_curve_shards(docs: DataFrame, path: str, dimensions: Sequence[str], shards: int = 8, id_col: str = "doc_id",
                        text_col: str = "text", bits: int = 5) -> DataFrame:
     """Write all rows in curve order as Parquet, one folder ``shard=N`` for each shard.
 
     Returns the rows as read back, with ``shard`` and ``slot`` (the place in
     its shard, from 0).  Rows with equal metadata cells follow each other by
-    text, so copies lie together.  Nulls count as the least value; rows equal
-    in id and text are never cut apart, so only they can make shard sizes
-    differ by more than one.  ``path`` must not exist.  Columns named like
+    text, so copies lie together.  Nulls count as the least value; a run of rows
+    equal in id and text may lie in several shards.  ``path`` must not exist.  Columns named like
     ``shard``, ``slot`` or ``curve`` are replaced; an empty table gives an empty one.
     """
     spark = docs.sparkSession
@@ -91,7 +111,7 @@ def write_curve_shards(docs: DataFrame, path: str, dimensions: Sequence[str], sh
     # Exact cuts: the keys at the first position of each shard.
     ranked = global_position(placed.select(*order), [F.col(c).asc_nulls_first() for c in order])
     count = ranked.count()
-    firsts = [-(-i * count // shards) + 1 for i in range(1, shards)]
+    firsts = sorted({-(-i * count // shards) + 1 for i in range(1, shards)})
     cuts = ranked.filter(F.col("position").isin(firsts)).orderBy("position").collect()
     shard = F.lit(0)
     for cut in cuts:
@@ -99,9 +119,10 @@ def write_curve_shards(docs: DataFrame, path: str, dimensions: Sequence[str], sh
         past = (F.col("curve") > cut.curve) | (F.col("curve") == cut.curve) & (
             (F.col("_text") > cut._text) | (F.col("_text") == cut._text) & F.coalesce(known, F.lit(False)))
         shard = shard + past.cast("int")
+    placed = _cut_equal_rows(placed.withColumn("shard", shard), ranked, order, firsts, cuts)
 
     keys = [F.col("shard"), *(F.col(c).asc_nulls_first() for c in order)]
-    (placed.withColumn("shard", shard).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    (placed.repartitionByRange(*keys).sortWithinPartitions(*keys)
      .withColumn("_task", F.spark_partition_id())
      .withColumn("_row", F.monotonically_increasing_id()).drop("_text")
      .write.partitionBy("shard").parquet(path))
