@@ -69,10 +69,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{os.getpid()}-{os.urandom(4).hex()}"
 
 
-# Folders that cut_lineage wrote in this process and has not removed yet.
+# Folders made in this process that are to go before it ends.
 _staged: set[str] = set()
 
 
+def passing_folder(spark: SparkSession, name: str) -> str:
+    """A fresh sub-folder of the shared checkpoint folder that is removed when this process ends."""
+    path = scratch_path(spark, name)
+    if not _staged:
+        atexit.register(_remove_all, spark)
+    _staged.add(path)
+    return path
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table under the shared checkpoint folder and
     return a frame that reads it back, so later steps start from a short
@@ -83,11 +92,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     or else until this process ends.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, "stage")
+    path = passing_folder(spark, "stage")
     df.write.parquet(path)
-    if not _staged:
-        atexit.register(_remove_all, spark)
-    _staged.add(path)
     out = spark.read.schema(df.schema).parquet(path)
     out._staged_path = path
     return out
