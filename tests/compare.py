@@ -8,7 +8,8 @@ import duckdb
 
 TABLES = ("shop_categories", "shop_products", "shop_product_categories", "shop_product_variants",
           "shop_product_images", "shop_users", "shop_orders", "shop_order_items", "cart_events",
-          "product_requests", "status_changes", "category_requests", "account_requests", "documents")
+          "product_requests", "status_changes", "category_requests", "account_requests", "cart_event_files",
+          "catalog_documents", "documents")
 
 
 def duck_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:

@@ -296,3 +296,16 @@ def test_order_milestones_for_odd_statuses(spark):
     assert got == {1: {"created"}, 2: {"created", "processing", "shipped", "delivered"},
                    3: {"created", "processing"}, 4: {"created", "processing"},
                    5: {"created", "processing", "cancelled"}}
+
+
+def test_broken_off_snapshots_leave_the_old_one_readable(spark, data_root):
+    import dataclasses
+    shop = load_shop(spark, os.path.join(data_root, "sf0.001"))
+    target = os.path.join(tempfile.mkdtemp(prefix="vitrine-snapshot-test-"), "shop")
+    write_snapshot(shop, target)
+    fails = F.raise_error(F.lit("disk full")).cast("string")
+    with pytest.raises(Exception, match="disk full"):
+        write_snapshot(dataclasses.replace(shop, users=shop.users.limit(1), orders=shop.orders.withColumn("notes", fails)), target)
+    assert read_snapshot(spark, target).users.count() == shop.users.count() > 1
+    write_snapshot(dataclasses.replace(shop, users=shop.users.limit(1)), target)
+    assert read_snapshot(spark, target).users.count() == 1

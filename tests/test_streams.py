@@ -162,3 +162,68 @@ def test_missing_orders_version_is_rebuilt_from_the_change_log(spark, tmp_path):
         start_status_stream(spark, *dirs, **versions).awaitTermination()
     found = latest_version(spark, str(tmp_path / "orders")).select("id", "status").collect()
     assert {tuple(r) for r in found} == {(1, "shipped"), (2, "shipped")}
+
+
+def test_wrong_clocks_make_events_late_but_lose_none(spark):
+    """Events of 1970, and those after one dated 2099, are reported; visitors who left have no state."""
+    from vitrine.streaming.carts import stream_late_events
+    work = tempfile.mkdtemp(prefix="vitrine-clock-test-")
+    src = f"{work}/source"
+    products = spark.createDataFrame([(5, True, 3)], "id bigint, active boolean, stock int")
+    variants = spark.createDataFrame([], "id bigint, product_id bigint, active boolean, stock int")
+    in_1970 = {**ev(2, 0, "add", sid="visitor-b", product_id=5), "ts": dt.datetime(1970, 1, 2)}
+    in_2099 = {**ev(3, 0, "add", sid="visitor-c", product_id=5), "ts": dt.datetime(2099, 1, 1)}
+    for rows in ([ev(1, 0, "add", product_id=5)], [in_1970], [in_2099], [ev(4, 10, "view")], [ev(5, 20, "add", product_id=5)]):
+        cart_rows(spark, rows).write.mode("append").parquet(src)
+        start_cart_stream(spark, src, products, variants, f"{work}/out", f"{work}/ckpt").awaitTermination()
+    out = spark.read.parquet(f"{work}/out")
+    assert sorted(r.event_id for r in stream_late_events(out).collect()) == [2, 4, 5]
+    assert [(r.session_id, r.session_no, r.quantity) for r in stream_cart_lines(out).collect()] == [("visitor-a", 1, 1)]
+    state = (spark.read.format("statestore").option("stateVarName", "cart").load(f"{work}/ckpt/carts"))
+    assert [r.key.session_id for r in state.collect()] == ["visitor-c"]
+
+
+def test_late_events_are_those_behind_all_earlier_files_over_restarts(spark):
+    import random
+
+    from vitrine.sources.events import stream_files
+    from vitrine.streaming.arrivals import late_arrivals, record_arrivals
+    rng = random.Random(5)
+    schema = SCHEMAS["cart_event_files"]
+    files = []
+    for i in range(12):
+        arrived = T0 + dt.timedelta(days=2 * i)
+        files.append([(100 * i + j, arrived, "s", arrived - dt.timedelta(days=rng.choice([0, 1, 3, 5, 7, 20000 / 3]), seconds=j))
+                      for j in range(rng.randint(1, 6))])
+    want, newest = set(), None
+    for file in files:
+        want |= {(e, newest) for e, _, _, ts in file if newest and ts < newest - dt.timedelta(days=3)}
+        newest = max([ts for *_, ts in file] + ([newest] if newest else []))
+    work = tempfile.mkdtemp(prefix="vitrine-arrivals-test-")
+    pad = lambda row: row + (None,) * (len(schema) - len(row))
+    at = 0
+    for n in (1, 4, 2, 5):
+        rows = [pad((e, a, s, ts)) for file in files[at:at + n] for e, a, s, ts in file]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{work}/source")
+        events = stream_files(spark, "cart_event_files", f"{work}/source")
+        record_arrivals(events, f"{work}/arrivals", f"{work}/progress").awaitTermination()
+        at += n
+    assert {(r.event_id, r.newest_ts) for r in late_arrivals(spark, f"{work}/arrivals", schema).collect()} == want and want
+
+
+def test_small_status_batches_leave_most_files_alone(spark, tmp_path):
+    from vitrine.sources.commits import newest_commit
+    from vitrine.streaming.statuses import _write_batch
+    orders = spark.range(500).selectExpr("id", "'pending' as status")
+    changes = lambda rows: spark.createDataFrame([(seq, T0, order, status) for seq, order, status in rows], SCHEMAS["status_changes"])
+    log, table = str(tmp_path / "changes"), str(tmp_path / "orders")
+    files = []
+    batches = [[(1, 3, "shipped")], [(2, 4, "shipped"), (3, 3, None)], [(2, 9999, "x")]]
+    for i, rows in enumerate(batches):
+        for _ in range(2):  # the second time is a replay
+            _write_batch(changes(rows), i, log, orders, table, 16)
+            files.append(newest_commit(spark, table)[1]["files"])
+    assert files[0] == files[1] and files[2] == files[3] and files[4] == files[5]
+    assert 1 <= sum(files[0][b] != files[2][b] for b in files[0]) <= 2
+    assert latest_version(spark, table).count() == 500
+    assert {(r.id, r.status) for r in latest_version(spark, table).filter("status_seq is not null").collect()} == {(3, None), (4, "shipped")}

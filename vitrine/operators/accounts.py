@@ -12,6 +12,7 @@ from vitrine.functions.contacts import (digits_only, email_valid, mask_cep, mask
 from vitrine.functions.text import empty_to_null, unicode_trim
 from vitrine.operators.carts import distinct_events
 from vitrine.operators.ordering import id_base
+from vitrine.session import cut_lineage
 from vitrine.sources.shop import read_table, write_tables
 
 
@@ -49,7 +50,8 @@ def import_customers(requests: DataFrame, users: DataFrame) -> Registrations:
     errors = F.array_sort(F.array_compact(F.array(
         F.when(~F.col("_name_ok"), F.lit("name")), F.when(~F.col("_email_ok"), F.lit("email")),
         F.when(~F.col("_phone_ok"), F.lit("phone")), F.when(taken, F.lit("email_taken")))))
-    reg = reg.withColumn("errors", errors).withColumn("accepted", F.size("errors") == 0)
+    # All three results come from these rows, so they are worked out once.
+    reg = cut_lineage(reg.withColumn("errors", errors).withColumn("accepted", F.size("errors") == 0))
     report = reg.select("seq", "accepted", "errors", unicode_trim("name").alias("name"),
                         F.col("norm").alias("email"), empty_to_null("phone").alias("phone"))
     base = id_base(users)
@@ -136,21 +138,21 @@ def run_import_customers(spark: SparkSession, base_dir: str, target_dir: str | N
     users = read_table(spark, base_dir, "shop_users")
     result = import_customers(read_table(spark, base_dir, "account_requests"), users)
     return write_tables({"shop_users": users.unionByName(result.new_users), "rejected_account_requests": result.rejected,
-                         "report": result.report}, target_dir, (base_dir,))["report"]
+                         "import_customers_report": result.report}, target_dir, (base_dir,))["import_customers_report"]
 
 
 def run_update_customers(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     users = read_table(spark, base_dir, "shop_users")
     out = update_customers(read_table(spark, base_dir, "account_requests"), users)
     return write_tables({"shop_users": out.select(*users.columns),
-                         "report": out.select("id", "name", "phone", "changed")}, target_dir, (base_dir,))["report"]
+                         "update_customers_report": out.select("id", "name", "phone", "changed")}, target_dir, (base_dir,))["update_customers_report"]
 
 
 def run_apply_account_requests(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     users = read_table(spark, base_dir, "shop_users")
     table, rejected = apply_account_requests(read_table(spark, base_dir, "account_requests"), users)
     return write_tables({"shop_users": table.select(*users.columns), "rejected_account_requests": rejected,
-                         "report": table.select("email", "name", "phone", "is_admin", "is_new")}, target_dir, (base_dir,))["report"]
+                         "apply_account_requests_report": table.select("email", "name", "phone", "is_admin", "is_new")}, target_dir, (base_dir,))["apply_account_requests_report"]
 
 
 def run_duplicate_accounts(spark: SparkSession, base_dir: str) -> DataFrame:

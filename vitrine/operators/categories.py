@@ -165,4 +165,4 @@ def run_apply_category_requests(spark: SparkSession, base_dir: str, target_dir:
     result = apply_category_requests(*(read_table(spark, base_dir, name) for name in (
         "category_requests", "shop_categories", "shop_product_categories")))
     return write_tables({"shop_categories": result.categories, "rejected_category_requests": result.rejected,
-                         "report": result.report}, target_dir, (base_dir,))["report"]
+                         "apply_category_requests_report": result.report}, target_dir, (base_dir,))["apply_category_requests_report"]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.pricing import discount_percent, installment_price, pix_price
 from vitrine.operators.catalog import active, product_category_list, variant_groups
-from vitrine.sources.shop import Shop, load_shop, write_tables
+from vitrine.session import cut_lineage, scratch_path
+from vitrine.sources.shop import Shop, load_shop
 
 PLACEHOLDER_FILE = "placeholder.svg"
 IMAGE_BASE = "/images/products/"
@@ -156,5 +157,8 @@ def run_product_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_product_feed(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
-    feed = product_feed(load_shop(spark, base_dir))
-    return write_tables({"product_feed": feed}, target_dir, (base_dir,))["product_feed"]
+    """Write the feed as text files into the new folder ``target_dir``, and return its documents by product."""
+    # The text files hold documents only, so the rows with their product ids are kept aside.
+    feed = cut_lineage(product_feed(load_shop(spark, base_dir)))
+    write_feed(feed, target_dir or scratch_path(spark, "product-feed"))
+    return feed

@@ -184,26 +184,26 @@ def _inputs(spark: SparkSession, base_dir: str):
 def run_image_manifest(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     result = image_manifest(read_table(spark, base_dir, "product_requests"))
     return write_tables({"image_manifest": result.accepted, "rejected_submissions": result.rejected_submissions,
-                         "report": result.report}, target_dir, (base_dir,))["report"]
+                         "image_manifest_report": result.report}, target_dir, (base_dir,))["image_manifest_report"]
 
 
-def _write_change(change: ImageChange, base_dir: str, target_dir: str | None, extra=None) -> dict[str, DataFrame]:
-    frames = {"shop_product_images": change.images, "shop_products": change.products, "report": change.report}
-    return write_tables(frames | (extra or {}), target_dir, (base_dir,))
+def _write_change(change: ImageChange, report: str, base_dir: str, target_dir: str | None) -> dict[str, DataFrame]:
+    frames = {"shop_product_images": change.images, "shop_products": change.products, report: change.report}
+    return write_tables(frames, target_dir, (base_dir,))
 
 
 def run_append_images(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     requests, images, products = _inputs(spark, base_dir)
     change = append_images(image_manifest(requests).accepted, images, products)
-    return _write_change(change, base_dir, target_dir)["report"]
+    return _write_change(change, "append_images_report", base_dir, target_dir)["append_images_report"]
 
 
 def run_delete_images(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     change = delete_images(*_inputs(spark, base_dir))
-    return _write_change(change, base_dir, target_dir)["report"]
+    return _write_change(change, "delete_images_report", base_dir, target_dir)["delete_images_report"]
 
 
 def run_set_primary_images(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     change = set_primary_images(*_inputs(spark, base_dir))
-    written = _write_change(change, base_dir, target_dir, {"rejected_primary_requests": change.report})
+    written = _write_change(change, "rejected_primary_requests", base_dir, target_dir)
     return written["shop_product_images"].select(F.col("id").alias("image_id"), "product_id", "is_primary")

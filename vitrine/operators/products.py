@@ -220,13 +220,13 @@ def run_import_products(spark: SparkSession, base_dir: str, target_dir: str | No
                              read_table(spark, base_dir, "shop_categories"),
                              read_table(spark, base_dir, "shop_product_categories"))
     return write_tables({"shop_products": result.products, "shop_product_categories": result.links, "rejected_product_requests": result.rejected,
-                         "report": result.report}, target_dir, (base_dir,))["report"]
+                         "import_products_report": result.report}, target_dir, (base_dir,))["import_products_report"]
 
 
 def run_update_products(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     result = update_products(_req(spark, base_dir), read_table(spark, base_dir, "shop_products"))
     return write_tables({"shop_products": result.products, "rejected_product_requests": result.rejected,
-                         "report": result.products.select("id", *FORM_FIELDS, "updated_at")}, target_dir, (base_dir,))["report"]
+                         "update_products_report": result.products.select("id", *FORM_FIELDS, "updated_at")}, target_dir, (base_dir,))["update_products_report"]
 
 
 def run_replace_product_categories(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -235,19 +235,19 @@ def run_replace_product_categories(spark: SparkSession, base_dir: str, target_di
                                        read_table(spark, base_dir, "shop_categories"),
                                        read_table(spark, base_dir, "shop_products"))
     return write_tables({"shop_product_categories": links,
-                         "report": links}, target_dir, (base_dir,))["report"]
+                         "replace_product_categories_report": links}, target_dir, (base_dir,))["replace_product_categories_report"]
 
 
 def run_deactivate_products(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     out = deactivate_products(_req(spark, base_dir), read_table(spark, base_dir, "shop_products"))
     return write_tables({"shop_products": out,
-                         "report": out.select("id", "active", "updated_at")}, target_dir, (base_dir,))["report"]
+                         "deactivate_products_report": out.select("id", "active", "updated_at")}, target_dir, (base_dir,))["deactivate_products_report"]
 
 
 def run_update_image_alts(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     out = update_image_alts(_req(spark, base_dir), read_table(spark, base_dir, "shop_product_images"))
     return write_tables({"shop_product_images": out,
-                         "report": out.select(F.col("id").alias("image_id"), "product_id", "alt_text")}, target_dir, (base_dir,))["report"]
+                         "update_image_alts_report": out.select(F.col("id").alias("image_id"), "product_id", "alt_text")}, target_dir, (base_dir,))["update_image_alts_report"]
 
 
 def run_insert_if_absent(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -258,7 +258,7 @@ def run_insert_if_absent(spark: SparkSession, base_dir: str, target_dir: str | N
              .withColumn("price", F.coalesce("price", F.lit(0).cast("decimal(10,2)"))))
     out = insert_if_absent(read_table(spark, base_dir, "shop_products"), batch)
     report = out.select("id", "slug", "name", "inserted")
-    return write_tables({"shop_products": out.drop("inserted"), "report": report}, target_dir, (base_dir,))["report"]
+    return write_tables({"shop_products": out.drop("inserted"), "insert_if_absent_report": report}, target_dir, (base_dir,))["insert_if_absent_report"]
 
 
 def run_backfill_slugs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -129,7 +129,7 @@ def product_log_summary(result: ProductLogResult) -> DataFrame:
 def _apply_and_write(spark: SparkSession, base_dir: str, target_dir: str | None, report: Callable[[ProductLogResult], DataFrame]) -> DataFrame:
     result = apply_product_requests(read_table(spark, base_dir, "product_requests"), load_shop(spark, base_dir))
     return write_tables({"shop_products": result.products, "shop_product_categories": result.links, "shop_product_images": result.images,
-                         "rejected_product_requests": result.rejected, "report": report(result)}, target_dir, (base_dir,))["report"]
+                         "rejected_product_requests": result.rejected, "_apply_and_write_report": report(result)}, target_dir, (base_dir,))["_apply_and_write_report"]
 
 
 def run_apply_product_requests(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:

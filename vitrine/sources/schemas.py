@@ -51,6 +51,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("event_id", L), ("session_id", S), ("ts", TS), ("action", S), ("product_id", L),
         ("variant_id", L), ("quantity", I), ("ship_name", S), ("ship_price", MONEY),
         ("ship_days", S), ("cep", S)),
+    "cart_event_files": _schema(
+        ("event_id", L), ("arrived_at", TS), ("session_id", S), ("ts", TS), ("action", S),
+        ("product_id", L), ("variant_id", L), ("quantity", I), ("ship_name", S),
+        ("ship_price", MONEY), ("ship_days", S), ("cep", S)),
     "product_requests": _schema(
         ("seq", L), ("submitted_at", TS), ("op", S), ("product_id", L), ("submission_id", L),
         ("image_id", L), ("name", S), ("slug", S), ("description", S), ("price", S),

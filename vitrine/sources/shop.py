@@ -7,9 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrine.functions.dates import utc
 from vitrine.session import scratch_path
+from vitrine.sources.commits import add_commit, newest_commit
 from vitrine.sources.schemas import COLUMN_DEFAULTS, SCHEMAS, SHOP_TABLES
 
 
@@ -121,29 +123,29 @@ def write_snapshot(shop: Shop, target_dir: str, source_dirs: tuple[str, ...] = (
     """Write a complete copy of the eight tables, one sub-folder per table.
 
     ``shop_orders`` is partitioned by the UTC year-month of ``created_at``
-    (null dates form their own partition).  Each table is written with
-    ``overwrite``, so a rerun replaces the target as a whole.  Writing into a
-    folder that is being read is refused.
+    (null dates form their own partition).  Every run adds partitions of its
+    own, and its commit then makes all eight tables current at once: a run
+    that breaks off leaves the snapshot before it as it was, and readers never
+    see tables of two runs.  Earlier partitions stay for those who still read
+    them.  Writing into a folder that is being read is refused.
     """
-    target = os.path.abspath(target_dir) if "://" not in target_dir else target_dir
-    for src in source_dirs:
-        src_abs = os.path.abspath(src) if "://" not in src else src
-        if target == src_abs or target.startswith(src_abs.rstrip("/") + "/") \
-                or src_abs.startswith(target.rstrip("/") + "/"):
-            raise ValueError("refusing to write a snapshot into a folder it reads")
+    if any(_same_or_nested(target_dir, src) for src in source_dirs):
+        raise ValueError("refusing to write a snapshot into a folder it reads")
+    spark = shop.products.sparkSession
+    number = newest_commit(spark, target_dir)[0] + 1
+    snapshot = f"run-{number}-{os.urandom(4).hex()}"
     paths = {}
     for name, df in shop.tables().items():
-        path = f"{target_dir.rstrip('/')}/{name}"
-        writer = df
+        paths[name] = f"{target_dir.rstrip('/')}/{name}"
+        df = df.withColumn("snapshot", F.lit(snapshot))
         if name == "shop_orders":
             # Rebalance by month: small months share one writer, a very large
             # month is split over several.
-            writer = df.withColumn("order_month", F.date_format(utc("created_at"), "yyyy-MM"))
-            writer.hint("rebalance", "order_month").write.mode("overwrite") \
-                .partitionBy("order_month").parquet(path)
+            df = df.withColumn("order_month", F.date_format(utc("created_at"), "yyyy-MM")).hint("rebalance", "order_month")
+            df.write.mode("append").partitionBy("order_month", "snapshot").parquet(paths[name])
         else:
-            writer.write.mode("overwrite").parquet(path)
-        paths[name] = path
+            df.write.mode("append").partitionBy("snapshot").parquet(paths[name])
+    add_commit(spark, target_dir, number, {"snapshot": snapshot})
     return paths
 
 
@@ -177,12 +179,15 @@ def write_tables(frames: dict[str, DataFrame], target_dir: str | None, source_di
 
 
 def read_snapshot(spark: SparkSession, target_dir: str) -> Shop:
-    """Read back a folder written by :func:`write_snapshot` with declared schemas."""
+    """Read the newest snapshot that :func:`write_snapshot` has completed in a folder, with declared schemas."""
+    number, current = newest_commit(spark, target_dir)
+    if number < 0:
+        raise FileNotFoundError(f"no complete snapshot in {target_dir}")
     frames = []
     for name in SHOP_TABLES:
-        path = f"{target_dir.rstrip('/')}/{name}"
-        df = spark.read.parquet(path)
-        frames.append(df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]))
+        schema = T.StructType([*SCHEMAS[name].fields, T.StructField("snapshot", T.StringType())])
+        written = spark.read.schema(schema).parquet(f"{target_dir.rstrip('/')}/{name}")
+        frames.append(written.filter(F.col("snapshot") == current["snapshot"]).select(*SCHEMAS[name].names))
     return Shop(*frames)
 
 
