@@ -69,6 +69,12 @@ SCHEMAS: dict[str, T.StructType] = {
     "account_requests": _schema(
         ("seq", L), ("submitted_at", TS), ("op", S), ("user_id", L), ("name", S),
         ("email", S), ("phone", S)),
+    "catalog_documents": _schema(
+        ("doc_id", L), ("supplier", S),
+        ("categories", T.ArrayType(_schema(("name", S), ("slug", S), ("parent_slug", S)))),
+        ("products", T.ArrayType(_schema(
+            ("name", S), ("slug", S), ("description", S), ("price", MONEY), ("compare_price", MONEY),
+            ("stock", I), ("featured", B), ("variants", T.ArrayType(_schema(("name", S), ("value", S)))))))),
     "documents": _schema(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L)),
 }
 
