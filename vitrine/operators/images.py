@@ -76,7 +76,7 @@ class ImageChange:
     report: DataFrame
 
 
-def _set_product_image(products: DataFrame, chosen: DataFrame) -> DataFrame:
+def set_product_image(products: DataFrame, chosen: DataFrame) -> DataFrame:
     """Set ``products.image`` from ``chosen`` (product_id, filename); a null
     filename clears it."""
     c = chosen.select(F.col("product_id").alias("_pid"), F.col("filename").alias("_file"),
@@ -132,7 +132,7 @@ def append_images(manifest: DataFrame, images: DataFrame, products: DataFrame) -
     table = (untouched.unionByName(appended)
              .withColumn("id", F.coalesce(F.col("id"), F.lit(id_base(images)) + F.col("seq")))
              .drop("seq"))
-    return ImageChange(images=table, products=_set_product_image(products, promote), report=report)
+    return ImageChange(images=table, products=set_product_image(products, promote), report=report)
 
 
 def delete_images(requests: DataFrame, images: DataFrame, products: DataFrame) -> ImageChange:
@@ -152,7 +152,7 @@ def delete_images(requests: DataFrame, images: DataFrame, products: DataFrame) -
     kept = kept.join(chosen.select("product_id", "_pick"), "product_id", "left")
     kept = kept.withColumn("is_primary", F.when(F.col("id") == F.col("_pick"), F.lit(True))
                            .otherwise(F.col("is_primary"))).drop("_pick")
-    return ImageChange(images=kept, products=_set_product_image(products, chosen),
+    return ImageChange(images=kept, products=set_product_image(products, chosen),
                        report=kept.select(F.col("id").alias("image_id"), "product_id", "is_primary"))
 
 
@@ -168,7 +168,7 @@ def set_primary_images(requests: DataFrame, images: DataFrame, products: DataFra
                          .otherwise(F.col("is_primary"))).drop("w")
     chosen = latest.select("product_id", F.col("w.filename").alias("filename"))
     rejected = req.join(owners, "image_id", "left_anti").select("seq", "image_id")
-    return ImageChange(images=out.select(*images.columns), products=_set_product_image(products, chosen),
+    return ImageChange(images=out.select(*images.columns), products=set_product_image(products, chosen),
                        report=rejected)
 
 

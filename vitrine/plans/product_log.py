@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.parsing import parse_money
 from vitrine.functions.text import is_blank
-from vitrine.operators.images import append_images, delete_images, image_manifest, set_primary_images
+from vitrine.operators.image_log import apply_image_log
+from vitrine.operators.images import image_manifest
 from vitrine.operators.products import (deactivate_products, import_products, replace_product_categories,
-                                        update_image_alts, update_products)
+                                        update_products)
 from vitrine.operators.slugs import slug_clashes
 from vitrine.session import cut_lineage
 from vitrine.sources.shop import Shop, load_shop, read_table, write_tables
@@ -23,6 +24,7 @@ class ProductLogResult:
     products: DataFrame
     links: DataFrame
     images: DataFrame
+    gallery: DataFrame
     rejected: DataFrame
     created: DataFrame
 
@@ -70,12 +72,12 @@ def refused_product_requests(requests: DataFrame, shop: Shop) -> DataFrame:
 
 
 def apply_product_requests(requests: DataFrame, shop: Shop, as_of: str = "2026-07-01 00:00:00") -> ProductLogResult:
-    """Apply all requests that are not refused: creates, edits, category sets,
-    deactivations, uploads, alt texts, deletions and primary choices, each kind
-    as one set-based step in that order.  Of a product's edits and
-    deactivations the last one decides whether it is active.  Uploads to a
-    product created in the same log (no product id, submission id = the
-    create's seq) attach to the new product.
+    """Apply all requests that are not refused, in order: creates, edits,
+    category sets, deactivations, uploads, alt texts, deletions and primary
+    choices.  Each table takes set-based steps whose result equals that of
+    going through the log.  Of a product's edits and deactivations the last one
+    decides whether it is active.  Uploads to a product created in the same log
+    (no product id, submission id = the create's seq) attach to the new product.
 
     Each step's tables are checkpointed before the next step reads them,
     which keeps the plans short however many steps are chained.
@@ -84,32 +86,43 @@ def apply_product_requests(requests: DataFrame, shop: Shop, as_of: str = "2026-0
     requests = cut_lineage(requests.join(rejected, "seq", "left_anti").withColumn("category_ids", F.array_compact("category_ids")))
     created = import_products(requests, shop.products, shop.categories, shop.product_categories)
     new_ids = cut_lineage(created.report.select("seq", "product_id"))
-    products = cut_lineage(update_products(requests, cut_lineage(created.products), as_of).products)
-    links = cut_lineage(replace_product_categories(requests, cut_lineage(created.links), shop.categories, products))
+    named = cut_lineage(created.products)
+    products = cut_lineage(update_products(requests, named, as_of).products)
+    links = cut_lineage(replace_product_categories(requests, created.links, shop.categories, products))
     edited = requests.filter(F.col("op") == "update").groupBy("product_id").agg(F.max("seq").alias("_edited"))
     last = requests.filter(F.col("op") == "deactivate").join(edited, "product_id", "left").filter("_edited is null or seq > _edited")
     products = cut_lineage(deactivate_products(last, products))
-    uploads = image_manifest(requests).accepted.join(
-        new_ids.select(F.col("seq").alias("submission_id"), F.col("product_id").alias("_new_id")), "submission_id", "left").withColumn(
-        "product_id", F.coalesce("product_id", "_new_id")).drop("_new_id")
-    appended = append_images(uploads, shop.images, products)
-    images = cut_lineage(update_image_alts(requests, appended.images))
-    deleted = delete_images(requests, images, cut_lineage(appended.products))
-    primaries = set_primary_images(requests, cut_lineage(deleted.images), cut_lineage(deleted.products))
-    return ProductLogResult(products=cut_lineage(primaries.products), links=links, images=cut_lineage(primaries.images),
+    new = new_ids.select(F.col("seq").alias("submission_id"), F.col("product_id").alias("_new_id"))
+    # An upload that was sent before its product's create is there right after that.
+    uploads = cut_lineage(image_manifest(requests).accepted.join(new, "submission_id", "left").select(
+        "seq", F.coalesce("product_id", "_new_id").alias("product_id"), "stored_name",
+        F.when(F.col("product_id").isNull(), F.greatest("seq", "submission_id")).otherwise(F.col("seq")).alias("at")))
+    renames = requests.filter(F.col("op") == "update").select("product_id", F.col("seq").alias("at"), "name")
+    # Names of stored and new products as they were before any edit.
+    given = products.drop("name").join(named.select("id", "name"), "id").select(*products.columns)
+    changed = apply_image_log(requests, uploads, renames, shop.images, given)
+    products = products.drop("image").join(changed.products.select("id", "image"), "id").select(*products.columns)
+    return ProductLogResult(products=cut_lineage(products), links=links, images=changed.images, gallery=changed.report,
                             rejected=rejected, created=new_ids)
 
 
-def catalog_after_requests(result: ProductLogResult) -> DataFrame:
-    """Every product after the log, with its categories and the number of its images.
+def _product_ref(result: ProductLogResult, rows: DataFrame, key: str) -> DataFrame:
+    """Add ``product_ref``, which names a stored product by its id and a new one by the request that created it."""
+    new = result.created.select(F.col("product_id").alias(key), F.concat(F.lit("request:"), "seq").alias("_new"))
+    return rows.join(new, key, "left").withColumn("product_ref", F.coalesce("_new", F.concat(F.lit("product:"), key))).drop("_new")
 
-    ``ref`` names a stored product by its id and a new one by the request that created it.
-    """
-    new = result.created.select(F.col("product_id").alias("id"), F.concat(F.lit("request:"), "seq").alias("_new"))
+
+def images_after_requests(result: ProductLogResult) -> DataFrame:
+    """Every image after the log; ``ref`` names a stored one by its id and a new one by its upload."""
+    return _product_ref(result, result.gallery, "product_id").select("ref", "product_ref", "sort_order", "alt_text", "is_primary")
+
+
+def catalog_after_requests(result: ProductLogResult) -> DataFrame:
+    """Every product after the log, with its categories and the number of its images."""
     categories = result.links.groupBy(F.col("product_id").alias("id")).agg(F.sort_array(F.collect_set("category_id")).alias("category_ids"))
     images = result.images.groupBy(F.col("product_id").alias("id")).agg(F.count("*").alias("image_count"))
-    return result.products.join(new, "id", "left").join(categories, "id", "left").join(images, "id", "left").select(
-        F.coalesce("_new", F.concat(F.lit("product:"), "id")).alias("ref"), "name", "slug", "price", "stock", "active",
+    return _product_ref(result, result.products, "id").join(categories, "id", "left").join(images, "id", "left").select(
+        F.col("product_ref").alias("ref"), "name", "slug", "price", "stock", "active",
         F.coalesce("category_ids", F.array().cast("array<bigint>")).alias("category_ids"),
         F.coalesce("image_count", F.lit(0).cast("long")).alias("image_count"))
 
@@ -126,18 +139,23 @@ def product_log_summary(result: ProductLogResult) -> DataFrame:
             .withColumn("image_count", F.coalesce("image_count", F.lit(0))))
 
 
-def _apply_and_write(spark: SparkSession, base_dir: str, target_dir: str | None, report: Callable[[ProductLogResult], DataFrame]) -> DataFrame:
+def _apply_and_write(spark: SparkSession, base_dir: str, target_dir: str | None, name: str,
+                     report: Callable[[ProductLogResult], DataFrame]) -> DataFrame:
     result = apply_product_requests(read_table(spark, base_dir, "product_requests"), load_shop(spark, base_dir))
     return write_tables({"shop_products": result.products, "shop_product_categories": result.links, "shop_product_images": result.images,
-                         "rejected_product_requests": result.rejected, "_apply_and_write_report": report(result)}, target_dir, (base_dir,))["_apply_and_write_report"]
+                         "rejected_product_requests": result.rejected, name: report(result)}, target_dir, (base_dir,))[name]
 
 
 def run_apply_product_requests(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
-    return _apply_and_write(spark, base_dir, target_dir, product_log_summary)
+    return _apply_and_write(spark, base_dir, target_dir, "product_log_summary", product_log_summary)
 
 
 def run_catalog_after_requests(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
-    return _apply_and_write(spark, base_dir, target_dir, catalog_after_requests)
+    return _apply_and_write(spark, base_dir, target_dir, "catalog_after_requests", catalog_after_requests)
+
+
+def run_images_after_requests(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    return _apply_and_write(spark, base_dir, target_dir, "images_after_requests", images_after_requests)
 
 
 def run_refused_product_requests(spark: SparkSession, base_dir: str) -> DataFrame:
