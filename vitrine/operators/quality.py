@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,49 +74,45 @@ def _row_key(table: str) -> Column:
         else F.col(cols[0]).cast("string")
 
 
+def _own_rules(table: str, df: DataFrame, unique: list[str]) -> DataFrame:
+    """What a table's own rules have to look at, as (rule, row_key, breach) rows from one scan.
+
+    Each key and unique value makes a row, to be counted; each null in a
+    required column makes one with a number of its own in ``breach``.
+    """
+    def check(when: Column, rule: str, key: Column, breach: Column) -> Column:
+        return F.when(when, F.struct(F.lit(rule).alias("rule"), key.alias("row_key"), breach.cast("long").alias("breach")))
+
+    whole = reduce(and_, (F.col(c).isNotNull() for c in PRIMARY_KEYS[table]))
+    checks = [check(whole, "primary_key", _row_key(table), F.lit(None))]
+    checks += [check(F.col(c).isNotNull(), f"unique:{c}", F.col(c).cast("string"), F.lit(None)) for c in unique]
+    checks += [check(F.col(c).isNull(), f"not_null:{c}", _row_key(table), F.col("_number")) for c in NOT_NULL.get(table, [])]
+    numbered = df.withColumn("_number", F.monotonically_increasing_id())
+    return numbered.select(F.explode(F.array(*checks)).alias("x")).filter("x is not null").select(F.lit(table).alias("table_name"), "x.*")
+
+
 def constraint_violations(shop: Shop, extra_unique: dict[str, list[str]] | None = None) -> DataFrame:
     """One (table_name, rule, row_key) row per primary-key, not-null, unique
     or foreign-key breach.  Nulls are exempt from unique and foreign-key
     rules.  ``extra_unique`` adds opt-in unique rules (e.g. products.sku).
 
-    Every check is an aggregate or an anti-join, so none gathers a table in
-    one task; repeated keys are found with partial aggregation.
+    Each table is scanned once for its own rules, and one aggregate with
+    partial counts settles those of all tables.  References of all tables take
+    one anti-join with the ids that they may name.
     """
     tables = shop.tables()
-    parts: list[DataFrame] = []
-    for table, cols in PRIMARY_KEYS.items():
-        df = tables[table]
-        keyed = df.filter(F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False)) \
-            if len(cols) > 1 else df.filter(F.col(cols[0]).isNotNull())
-        dup = keyed.groupBy(*cols).count().filter(F.col("count") > 1)
-        parts.append(dup.select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"),
-                                _row_key(table).alias("row_key")))
-    for table, cols in NOT_NULL.items():
-        # All not-null rules of a table in one scan.
-        rules = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in cols]))
-        nulls = tables[table].filter(F.greatest(*[F.col(c).isNull() for c in cols]) if len(cols) > 1
-                                     else F.col(cols[0]).isNull())
-        parts.append(nulls.select(F.lit(table).alias("table_name"), F.explode(rules).alias("rule"),
-                                  _row_key(table).alias("row_key")))
-    uniques = {k: list(v) for k, v in UNIQUE.items()}
-    for k, v in (extra_unique or {}).items():
-        uniques.setdefault(k, []).extend(v)
-    for table, cols in uniques.items():
-        df = tables[table]
-        for c in cols:
-            dup = df.filter(F.col(c).isNotNull()).groupBy(c).count().filter(F.col("count") > 1)
-            parts.append(dup.select(F.lit(table).alias("table_name"), F.lit(f"unique:{c}").alias("rule"),
-                                    F.col(c).cast("string").alias("row_key")))
-    for (table, col), ref in FOREIGN_KEYS.items():
-        df = tables[table]
-        ids = tables[ref].select(F.col("id").alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
-        broken = df.filter(F.col(col).isNotNull()).join(ids, F.col(col) == F.col("_ref"), "left_anti")
-        parts.append(broken.select(F.lit(table).alias("table_name"), F.lit(f"foreign_key:{col}").alias("rule"),
-                                   _row_key(table).alias("row_key")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    extra = extra_unique or {}
+    own = reduce(DataFrame.unionByName, (_own_rules(name, df, UNIQUE.get(name, []) + extra.get(name, [])) for name, df in tables.items()))
+    own = own.groupBy("table_name", "rule", "row_key", "breach").count().filter("count > 1 or breach is not null")
+    references = []
+    for table in dict.fromkeys(table for table, _ in FOREIGN_KEYS):
+        columns = {col: ref for (name, col), ref in FOREIGN_KEYS.items() if name == table}
+        named = F.array(*(F.struct(F.lit(f"foreign_key:{c}").alias("rule"), F.lit(ref).alias("ref"), F.col(c).alias("id")) for c, ref in columns.items()))
+        references.append(tables[table].select(F.lit(table).alias("table_name"), _row_key(table).alias("row_key"), F.explode(named).alias("x"))
+                          .select("table_name", "x.*", "row_key").filter("id is not null"))
+    ids = [tables[ref].select(F.lit(ref).alias("ref"), "id") for ref in dict.fromkeys(FOREIGN_KEYS.values())]
+    broken = reduce(DataFrame.unionByName, references).join(reduce(DataFrame.unionByName, ids), ["ref", "id"], "left_anti")
+    return own.select("table_name", "rule", "row_key").unionByName(broken.select("table_name", "rule", "row_key"))
 
 
 def run_audit_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
