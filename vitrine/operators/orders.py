@@ -10,7 +10,7 @@ from vitrine.functions.labels import (GUEST_NAME, ORDER_STATUS_LABELS, PAYMENT_S
                                       label, money_text)
 from vitrine.functions.text import empty_to_null
 from vitrine.operators.catalog import low_stock, newest, page_filter, top_k
-from vitrine.operators.ordering import global_position, keyed_position, time_chunk
+from vitrine.operators.ordering import global_position, keyed_position, left_join_nullable, time_chunk
 from vitrine.sources.shop import Shop, load_shop
 
 # Orders of one customer are ranked in 30-day slices, so a heavy buyer is
@@ -28,11 +28,17 @@ def items_per_order(order_items: DataFrame) -> DataFrame:
     return order_items.groupBy("order_id").agg(F.count(F.lit(1)).alias("items_count"))
 
 
+def _join_users(orders: DataFrame, users: DataFrame, order_id: str) -> DataFrame:
+    """Add the ordering users' columns.  Guest orders have no user id, and spread over all tasks."""
+    named = users.withColumnRenamed("user_id", "_user_id")
+    return left_join_nullable(orders, named, "user_id", "_user_id", salt=order_id).drop("_user_id")
+
+
 def order_headers(shop: Shop) -> DataFrame:
     """Orders with the ordering user's name, e-mail and phone; guests kept."""
     orders = shop.orders.select(F.col("id").alias("order_id"), "user_id", "order_number", "status",
                                 "total", "created_at")
-    return orders.join(_users(shop), "user_id", "left").select(
+    return _join_users(orders, _users(shop), "order_id").select(
         "order_id", "user_id", "order_number", "status", "total", "created_at",
         "user_name", "user_email", "user_phone")
 
@@ -91,7 +97,7 @@ def order_report(shop: Shop) -> DataFrame:
     """Labelled order export: Portuguese labels, guest fallback name,
     dd/MM/yyyy and HH:mm in UTC, and 'R$ 1234,50' totals."""
     users = shop.users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"))
-    rows = shop.orders.join(users, "user_id", "left")
+    rows = _join_users(shop.orders, users, "id")
     return rows.select(
         F.col("id").alias("order_id"),
         label("status", ORDER_STATUS_LABELS).alias("status_label"),
@@ -150,9 +156,8 @@ def admin_order_list(shop: Shop, status: str = "all", page: int | None = None) -
     orders = shop.orders
     if status != "all":
         orders = orders.filter(F.col("status") == F.lit(status))
-    rows = (orders.select("id", "user_id", "status", "total", "created_at")
-            .join(items_per_order(shop.order_items).withColumnRenamed("order_id", "id"), "id", "left")
-            .join(_users(shop), "user_id", "left"))
+    rows = _join_users(orders.select("id", "user_id", "status", "total", "created_at")
+                       .join(items_per_order(shop.order_items).withColumnRenamed("order_id", "id"), "id", "left"), _users(shop), "id")
     ranked = page_filter(global_position(rows, newest()), page)
     return ranked.select(F.col("id").alias("order_id"), "user_name", "user_email",
                          F.coalesce("items_count", F.lit(0)).cast("long").alias("items_count"),
