@@ -6,7 +6,9 @@ shingles reaches a threshold; a group is everything that links connect.
 1. Every text becomes its set of shingle hashes and, by many universal hash
    functions, the set's minima.  Texts with equal sets count as one node.
 2. Bands of minima put similar nodes into common buckets.  Each node of a
-   bucket is paired with its hub, the node that meets most others.
+   bucket is paired with the bucket's hub: the central node that most of them
+   meet most often, in this bucket or elsewhere.  So the copies of one text
+   nearly all have one hub in common, whatever buckets they share.
 3. Pairs are checked by their signatures first, which rules out nearly all
    chance meetings, then by the whole sets.
 4. The nodes of a bucket that are not linked to its hub get a second hub.
@@ -38,6 +40,7 @@ BANDS, BAND_ROWS = 40, 5
 #: Standard deviations by which a signature may fall short of the threshold.
 SLACK = 7
 _SHINGLES_AT_ONCE = 1 << 15
+_TASKS_OF_A_HUB = 32
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -201,6 +204,7 @@ def _open_pairs(near: DataFrame, apart: DataFrame, found: DataFrame, percent: in
     One that is far from the hub can only be linked to another that the hub is not linked to.
     """
     group = found.select(F.col("node").alias("b"), "component")
+    tasks = F.lit(_TASKS_OF_A_HUB)
     # Many texts share several hubs.  They are searched in the star of their main hub, and elsewhere only against others.
     stars = near.groupBy("a").agg(F.count("*").alias("size"))
     main = near.select("a", "b").join(stars, "a").groupBy("b").agg(F.max(F.struct("size", "a"))["a"].alias("main"))
@@ -210,7 +214,9 @@ def _open_pairs(near: DataFrame, apart: DataFrame, found: DataFrame, percent: in
         "a", "b", "linked", "odd", "n", F.coalesce("component", "b").alias("component"), F.col("main").eqNullSafe(F.col("usual")).alias("covered"))
 
     split = members.groupBy("a").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most")
-    differs = near.join(split, "a", "left_semi").select("a", "b", "short", "long", F.explode("differs").alias("shingle"))
+    # A hub may hold a large part of all texts, so its rows are dealt out to several tasks.
+    split = split.select("a", F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task"))
+    differs = near.withColumn("task", F.pmod("b", tasks).cast("int")).join(split, ["a", "task"], "left_semi").select("a", "b", "short", "long", F.explode("differs").alias("shingle"))
     texts_with = differs.groupBy("a", "shingle").agg(F.count("*").alias("texts"))
     rarest = differs.join(texts_with, ["a", "shingle"]).groupBy("a", "b", "short", "long").agg(
         F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("rarest"))
@@ -229,12 +235,32 @@ def _open_pairs(near: DataFrame, apart: DataFrame, found: DataFrame, percent: in
     apart = apart.withColumnRenamed("node", "b").join(group, "b", "left").withColumn("component", F.coalesce("component", "b"))
     one = apart.filter("far").select("bucket", F.col("b").alias("x"), F.col("component").alias("x_group"), F.col("n_shingles").alias("n"))
     other = apart.select("bucket", F.col("b").alias("y"), F.col("component").alias("y_group"), F.col("n_shingles").alias("m"))
-    remote = one.join(other, "bucket").filter(
-        (F.col("x_group") != F.col("y_group")) & (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent))
+    # Groups are paired before their texts, so a bucket full of texts that are connected already costs nothing.
+    groups = one.select("bucket", "x_group").distinct().join(other.select("bucket", "y_group").distinct(), "bucket").filter("x_group != y_group")
+    remote = groups.join(one, ["bucket", "x_group"]).join(other, ["bucket", "y_group"]).filter(
+        F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
     return alike.unionByName(remote.select("x", "y")).select(
         F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
 
 
+def _with_hubs(members: DataFrame) -> DataFrame:
+    """Give every bucket's members (``bucket``, ``node``) a ``hub``, which need not be in the bucket itself.
+
+    The node that meets most others is likely the text that the others are
+    copies of.  Where a copy differs from it, the two share no bucket, and each
+    such bucket would have a hub of its own.  So every node first names the hub
+    that it finds in most of its buckets, and a bucket takes the one that most
+    of its members name.
+    """
+    central = cut_lineage(members.join(members.groupBy("node").agg(F.sum("size").alias("meets")), "node"))
+    first = central.groupBy("bucket").agg(F.max(F.struct("meets", "node")).alias("hub"))
+    named = (central.join(first, "bucket").groupBy("node", "hub").agg(F.count("*").alias("buckets"))
+             .groupBy("node").agg(F.max(F.struct("buckets", "hub"))["hub"].alias("hub")))
+    hubs = (central.join(named, "node").groupBy("bucket", "hub").agg(F.count("*").alias("nodes"))
+            .groupBy("bucket").agg(F.max(F.struct("nodes", "hub"))["hub"]["node"].alias("hub")))
+    return central.join(hubs, "bucket")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """The near-duplicate group of every text.
 
@@ -256,10 +282,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spread = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = spread.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     members = spread.join(shared, "bucket").select("bucket", "node", "n_shingles", "size")
-    # The node that meets most others is likely the text that the others are copies of.
-    central = members.join(members.groupBy("node").agg(F.sum("size").alias("meets")), "node")
-    hubs = central.groupBy("bucket").agg(F.max(F.struct("meets", "node"))["node"].alias("hub"))
-    members = cut_lineage(central.join(hubs, "bucket").filter("node != hub").select("bucket", "node", "n_shingles", "size", "meets", "hub"))
+    members = cut_lineage(_with_hubs(members).filter("node != hub").select("bucket", "node", "n_shingles", "meets", "hub"))
     pairs = members.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     # Texts under this similarity to a hub are too far from it to be linked to one that the hub is linked to.
     near = _compare(pairs, nodes, texts, max(0, 2 * percent - 100), _differences(width, percent),
@@ -267,7 +290,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Texts that are not linked to the hub of a bucket get a second hub from among them.
     met = near.select(F.col("a").alias("hub"), F.col("b").alias("node"), "linked")
-    apart = cut_lineage(members.filter("size > 2").join(met, ["hub", "node"], "left").filter("linked is null or not linked")
+    apart = cut_lineage(members.join(met, ["hub", "node"], "left").filter("linked is null or not linked")
                         .select("bucket", "node", "n_shingles", "meets", F.col("linked").isNull().alias("far")))
     second = apart.groupBy("bucket").agg(F.max(F.struct("meets", "node"))["node"].alias("a"))
     pairs = apart.join(second, "bucket").filter("node != a").select("a", F.col("node").alias("b")).distinct()
