@@ -16,6 +16,7 @@ import os
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import accumulate, chain
 from unicodedata import is_normalized
 
@@ -28,8 +29,10 @@ from tokenizers import Tokenizer
 
 from vitrine.llm.text_blocks import ranges, utf8_views, word_bounds
 
-#: Words whose counts a task remembers.
-_REMEMBERED = 400_000
+#: Words whose counts a worker process remembers.
+_REMEMBERED = 800_000
+#: Letters between the prefixes of a long word that are counted in advance, so that no count waits for a long chain of others.
+_STEP = 64
 
 
 def _byte_letters() -> dict[int, str]:
@@ -61,7 +64,8 @@ class PrefixCounter(dict):
         self._longest = max(map(len, self._vocabulary))
         self._normal = Tokenizer.from_str(spec).normalizer.normalize_str
         special = sorted((t["content"] for t in rules["added_tokens"]), key=len, reverse=True)
-        self._special = regex.compile("|".join(map(regex.escape, special)).encode())
+        # Without special tokens, the pattern is one that never matches.
+        self._special = regex.compile("|".join(map(regex.escape, special)).encode() or b"(?!)")
         self._words = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).finditer
         self._letters = _byte_letters()
         self._apart: dict[tuple[str, str], bool] = {}
@@ -160,41 +164,45 @@ class PrefixCounter(dict):
         if word not in self._counted:
             if len(self._counted) >= _REMEMBERED:
                 self._counted.clear()
-            letters = word.encode().decode("latin-1").translate(self._letters)
-            self._counted[word] = self._marked(letters, *self._prefixes(letters), len(letters))
+            letters = self._as_letters(word)
+            known = {0: (0, "")}
+            for end in range(_STEP, len(letters), _STEP):
+                self._prefix(letters, end, "", known)
+            self._counted[word] = self._prefix(letters, len(letters), self._end, known)[0]
         return self._counted[word]
 
     def word_prefixes(self, word: str) -> list[int]:
         """Tokens of the word when it is cut after 1, 2, ... bytes."""
-        letters = word.encode().decode("latin-1").translate(self._letters)
-        tables = self._prefixes(letters)
-        return [self._marked(letters, *tables, i) for i in range(1, len(letters) + 1)]
-
-    def _prefixes(self, letters: str) -> tuple[list[int], list[str]]:
-        """Count and last token of each prefix that the word goes on after."""
-        counts, last = [0], [""]
-        for end in range(1, len(letters)):
-            begin = self._last_token(letters, last, end, "")
-            counts.append(counts[begin] + 1)
-            last.append(letters[begin:end])
-        return counts, last
-
-    def _marked(self, letters: str, counts: list[int], last: list[str], end: int) -> int:
-        return counts[self._last_token(letters, last, end, self._end)] + 1
-
-    def _last_token(self, letters: str, last: list[str], end: int, mark: str) -> int:
-        """Where the last token of the prefix begins."""
+        letters, known, counts = self._as_letters(word), {0: (0, "")}, []
+        for end in range(1, len(letters) + 1):
+            counts.append(self._prefix(letters, end, self._end, known)[0])
+            if end < len(letters):
+                self._prefix(letters, end, "", known)
+        return counts
+
+    def _as_letters(self, word: str) -> str:
+        return word.encode().decode("latin-1").translate(self._letters)
+
+    def _prefix(self, letters: str, end: int, mark: str, known: dict[int, tuple[int, str]]) -> tuple[int, str]:
+        """Tokens of the first ``end`` letters, and the last of them.
+
+        ``known`` has the shorter prefixes that the word goes on after, as far
+        as they were needed.  ``mark`` is what the last token has at its end if the word ends there.
+        """
         vocabulary, apart = self._vocabulary, self._apart
         for begin in range(max(0, end - self._longest), end):
             token = letters[begin:end] + mark
             if token in vocabulary:
-                pair = last[begin], token
+                count, before = known.get(begin) or self._prefix(letters, begin, "", known)
+                pair = before, token
                 if pair not in apart:
                     if len(apart) >= 4 * _REMEMBERED:
                         apart.clear()
-                    apart[pair] = self._stay_apart(*pair, mark)
+                    apart[pair] = self._stay_apart(before, token, mark)
                 if apart[pair]:
-                    return begin
+                    if not mark:
+                        known[end] = count + 1, token
+                    return count + 1, token
         raise ValueError(f"no token for {letters[:end]!r}")
 
     def _stay_apart(self, before: str, token: str, mark: str) -> bool:
@@ -209,6 +217,12 @@ class PrefixCounter(dict):
         return parts == ([before, token] if before else [token])
 
 
+@lru_cache(maxsize=1)
+def _shared_counter(spec: str) -> PrefixCounter:
+    """The counter of this worker process, which the tasks that it runs one after the other share."""
+    return PrefixCounter(spec)
+
+
 def _aligned(text: str, normal: str) -> bool:
     """Whether each character was normalised by itself to one character; only U+0130 has a longer lower case."""
     return len(text) == len(normal) and "\u0130" not in text and is_normalized("NFC", text)
@@ -230,7 +244,7 @@ def prefix_counts(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(spec)
+        counter = _shared_counter(spec)
         lists = lambda values, cuts: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, pa.int32()))
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
