@@ -1,4 +1,5 @@
 import hashlib
+import json
 import os
 import random
 
@@ -30,7 +31,7 @@ def rank_library(folder):
     return ranks, tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def test_ids_equal_those_of_the_library(spark, folder, monkeypatch):
+def test_ids_equal_those_of_the_library(spark, folder):
     ranks, library = rank_library(folder)
     rows = list(enumerate(texts()))
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
@@ -42,6 +43,23 @@ def test_ids_equal_those_of_the_library(spark, folder, monkeypatch):
     assert byte_bpe.encode(docs.filter(F.lit(False)), ranks).count() == 0
 
 
+def test_very_long_words(folder):
+    ranks, library = rank_library(folder)
+    rng = random.Random(3)
+    word = "".join(rng.choices("etaoinshrdlu", k=100_000))
+    for part in (word, "a" * 100_000, word[:300], " " + word[:40]):
+        assert byte_bpe.merge_word(part.encode(), ranks) == library.encode_ordinary(part)
+
+
+def test_tokenizer_without_special_tokens(folder):
+    with open(f"{folder}/word_bpe_49k.json", encoding="utf-8") as file:
+        rules = json.load(file)
+    rules["added_tokens"] = []
+    counter = token_counts.PrefixCounter(json.dumps(rules))
+    number = counter[b"hello"]
+    assert counter.tables()[3][number] == 1
+
+
 def test_encoded_documents(spark, folder, sf_dir):
     _, library = rank_library(folder)
     docs = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()}

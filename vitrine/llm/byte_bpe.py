@@ -13,12 +13,12 @@ import os
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import regex
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +28,6 @@ from vitrine.llm.text_blocks import ranges
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text whose words are encoded together.
 BLOCK_CHARS = 16 << 20
-#: The fold looks at all pairs of a word at each step; longer words go to the tokenizer library.
-LONGEST_FOLD = 256
-_NO_RANK = 2**31 - 1
 #: Texts that are returned together.
 _ROWS = 500
 
@@ -42,22 +39,38 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one word: as long as neighbours form a token, join those of the lowest rank."""
+    """The ids of one word: as long as neighbours form a token, join those of the lowest rank, leftmost first.
+
+    Pairs wait in a heap, so the time hardly grows faster than the word.
+    """
     if word in ranks:
         return [ranks[word]]
-    find = ranks.get
-    parts = [word[i:i + 1] for i in range(len(word))]
-    pairs = [find(word[i:i + 2], _NO_RANK) for i in range(len(word) - 1)]
-    while pairs and (lowest := min(pairs)) != _NO_RANK:
-        at = pairs.index(lowest)
-        joined = parts[at] + parts[at + 1]
-        parts[at:at + 2] = [joined]
-        del pairs[at]
-        if at:
-            pairs[at - 1] = find(parts[at - 1] + joined, _NO_RANK)
-        if at < len(pairs):
-            pairs[at] = find(joined + parts[at + 1], _NO_RANK)
-    return [ranks[p] for p in parts]
+    size = len(word)
+    # A part is known by where it begins; parts that were joined to the one before have no end.
+    ends, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    pairs = [(ranks[word[i:i + 2]], i, i + 2) for i in range(size - 1) if word[i:i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, begin, end = heappop(pairs)
+        middle = ends[begin]
+        if not middle or middle == size or ends[middle] != end:
+            continue
+        ends[begin], ends[middle] = end, 0
+        if begin:
+            first = before[begin]
+            rank = ranks.get(word[first:end])
+            if rank is not None:
+                heappush(pairs, (rank, first, end))
+        if end < size:
+            before[end] = begin
+            rank = ranks.get(word[begin:ends[end]])
+            if rank is not None:
+                heappush(pairs, (rank, begin, ends[end]))
+    out, begin = [], 0
+    while begin < size:
+        out.append(ranks[word[begin:ends[begin]]])
+        begin = ends[begin]
+    return out
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", pattern: str = PATTERN) -> DataFrame:
@@ -73,7 +86,6 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = regex.compile(pattern).findall
-        library = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         pool = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8)
         lengths = np.zeros(max(ranks.values(), default=0) + 1, np.int64)
         for token, i in ranks.items():
@@ -92,7 +104,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                     end += 1
                 ids, cuts = array("i"), [0]
                 for word in number:
-                    ids.extend(merge_word(word.encode(), ranks) if len(word) <= LONGEST_FOLD else library.encode_ordinary(word))
+                    ids.extend(merge_word(word.encode(), ranks))
                     cuts.append(len(ids))
                 ids, cuts = np.frombuffer(ids, np.int32) if ids else np.zeros(0, np.int32), np.array(cuts)
                 sizes = np.diff(cuts)
