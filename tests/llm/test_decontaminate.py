@@ -2,7 +2,6 @@ import re
 
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontaminate
 from vitrine.llm.decontaminate import benchmark_hits, run_benchmark_hits
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -31,20 +30,28 @@ def brute(texts, items):
     return out
 
 
-def test_hits_equal_those_of_every_window(spark, monkeypatch):
+def test_hits_equal_those_of_every_window(spark):
     question = "What, in the YEAR 1789, did the old baker's daughter carry over the narrow bridge to São Tomé?"
     items = [(1, question), (10, "Forty-two"), (2, "the old baker s daughter carry over the narrow bridge to são tomé again"), (3, None), (4, "?!"), (5, "a b a b a")]
     texts = [question.upper(), "x " + question.replace(" ", " -- ") + " y", "forty two", "FORTY\ttwo forty, two", "fortytwo", None, "", "...",
              "a b a b a b a", "in the year 1789 did the old baker s daughter carry over the narrow bridge", question[5:80]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for size in (4 << 20, 40):
-        monkeypatch.setattr(decontaminate, "BLOCK_BYTES", size)
-        got = benchmark_hits(docs, benchmark).orderBy("doc_id").collect()
-        assert [(r.n_words, r.n_hit, r["items"]) for r in got] == brute(texts, items)
-        for r in got:
-            inside = [w for s in r.spans for w in words((texts[r.doc_id].encode()[s.begin:s.end]).decode())]
-            assert len(inside) == r.n_hit
+    got = benchmark_hits(docs, benchmark).orderBy("doc_id").collect()
+    assert [(r.n_words, r.n_hit, r["items"]) for r in got] == brute(texts, items)
+    for r in got:
+        inside = [w for s in r.spans for w in words((texts[r.doc_id].encode()[s.begin:s.end]).decode())]
+        assert len(inside) == r.n_hit
+
+
+def test_large_benchmark_and_very_long_text(spark):
+    # Made-up words: 100,000 of them in 500 items, of which every tenth is part of one text.
+    items = [(i, " ".join(f"w{i * 200 + j}" for j in range(200))) for i in range(500)]
+    text = " -- ".join([f"{t} x{i}" for i, t in items[::10]] * 20)
+    docs = spark.createDataFrame([(1, text), (2, "w1 w2")], "doc_id long, text string")
+    long, short = benchmark_hits(docs, spark.createDataFrame(items, "item_id long, text string")).orderBy("doc_id").collect()
+    assert (long.n_hit, long["items"]) == (20 * 50 * 200, sorted(str(i) for i, _ in items[::10]))
+    assert (short.n_words, short.n_hit) == (2, 0)
 
 
 def test_empty_tables_and_clashing_columns(spark):

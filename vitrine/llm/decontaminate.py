@@ -2,25 +2,26 @@
 
 Every window of ``WINDOW`` words of a benchmark item is one pattern of an
 Aho-Corasick automaton; an item of fewer words is one pattern as a whole.
-Each text is brought to the same form (lower-case words with one space between
-them) and scanned once, and hits are mapped back to byte positions in the
-original text.
+Each text is brought to the same form (lower-case words without what stands
+between them) and scanned once, and hits are mapped back to byte positions in
+the original text.  A worker process builds the automaton once for all its tasks.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOW = 13
-#: Bytes of benchmark text for one automaton.  A larger benchmark is broadcast
-#: in several blocks, of which a task holds one at a time.
-BLOCK_BYTES = 4 << 20
+#: The characters from here on stand for words.
+_FIRST_SIGN = 0x10000
 
 _WORD_BYTES = [*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]
 #: A-Z to a-z, and every byte outside words to a space.
@@ -31,33 +32,45 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_NORMAL).split()
 
 
-def _item_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[str, bytes]]]:
-    block, size = [], 0
-    rows = benchmark.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.col(text_col).cast("binary"))
-    for item, text in rows.filter(F.col(text_col).isNotNull()).toLocalIterator():
-        if block and size + len(text) > BLOCK_BYTES:
-            yield block
-            block, size = [], 0
-        block.append((item, bytes(text)))
-        size += len(text)
-    yield block
-
-
-def _automaton(items: list[tuple[str, bytes]]) -> ahocorasick.Automaton | None:
-    """Patterns with their number of words and the ids of their items."""
-    found: dict[bytes, tuple[int, set[str]]] = {}
-    for item, text in items:
-        words = words_of(text)
-        for i in range(max(len(words) - WINDOW, 0) + 1 if words else 0):
-            window = words[i:i + WINDOW]
-            found.setdefault(b" %s " % b" ".join(window), (len(window), set()))[1].add(item)
-    if not found:
-        return None
-    out = ahocorasick.Automaton()
-    for pattern, value in found.items():
-        out.add_word(pattern.decode("latin-1"), value)
-    out.make_automaton()
-    return out
+class Passages:
+    """An automaton of all windows of the benchmark.
+
+    Every different word of the benchmark is one character to it, and all other
+    words are one more.  So it takes one step for each word of a text, and about
+    85 bytes of memory for each byte of benchmark text.  It has room for a million different words.
+    """
+
+    def __init__(self, items: list[tuple[str, bytes]]):
+        self._signs: dict[bytes, str] = {}
+        found: dict[str, tuple[int, set[str]]] = {}
+        for item, text in items:
+            words = "".join([self._signs.setdefault(w, chr(_FIRST_SIGN + len(self._signs))) for w in words_of(text)])
+            for i in range(max(len(words) - WINDOW, 0) + 1 if words else 0):
+                window = words[i:i + WINDOW]
+                found.setdefault(window, (len(window), set()))[1].add(item)
+        self._automaton = ahocorasick.Automaton()
+        for window, value in found.items():
+            self._automaton.add_word(window, value)
+        if found:
+            self._automaton.make_automaton()
+
+    def find(self, words: list[bytes]) -> list[tuple[int, int, set[str]]]:
+        """Number of the last word, length and items of every window in a text."""
+        if not words or not self._automaton:
+            return []
+        sign = self._signs.get
+        return [(end, *value) for end, value in self._automaton.iter("".join([sign(w, "-") for w in words]))]
+
+
+#: The automaton that this worker process has built, by the key of its benchmark.
+_built: dict[str, Passages] = {}
+
+
+def _passages(key: str, items: Broadcast) -> Passages:
+    if key not in _built:
+        _built.clear()
+        _built[key] = Passages(items.value)
+    return _built[key]
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -69,27 +82,24 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     (begin and end of each hit run of words, in bytes of the original text).
     Null texts and texts without words have no hits; items that are null or
     have no words match nothing, and one without an id is listed as an empty
-    string.  Repeated rows get equal results.  Other columns are neither read
+    string.  The benchmark passes through Spark's driver and must fit into
+    each worker's memory as :class:`Passages`.  Repeated rows get equal results.  Other columns are neither read
     nor returned; an empty table gives an empty one.
     """
-    context = docs.sparkSession.sparkContext
-    blocks = [context.broadcast(block) for block in _item_blocks(benchmark, item_id_col, item_text_col)]
+    rows = benchmark.select(F.coalesce(F.col(item_id_col).cast("string"), F.lit("")), F.col(item_text_col).cast("binary"))
+    known = docs.sparkSession.sparkContext.broadcast([(item, bytes(text)) for item, text in rows.toLocalIterator() if text is not None])
+    key = os.urandom(8).hex()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        only = _automaton(blocks[0].value) if len(blocks) == 1 else None
+        passages = _passages(key, known)
         for batch in batches:
             texts = [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
-            counts = [0] * len(texts)
-            hits: dict[int, list[tuple[int, int, set[str]]]] = {}
-            for block in blocks:
-                automaton = only or _automaton(block.value)
-                for i, text in enumerate(texts):
-                    words = words_of(text)
-                    counts[i] = len(words)
-                    if automaton and words:
-                        normal = f" {b' '.join(words).decode('latin-1')} "
-                        for end, (length, items) in automaton.iter(normal):
-                            hits.setdefault(i, []).append((end, length, items))
+            counts, hits = [], {}
+            for i, text in enumerate(texts):
+                words = words_of(text)
+                counts.append(len(words))
+                if found := passages.find(words):
+                    hits[i] = found
             n_hit, items, spans = [0] * len(texts), [[]] * len(texts), [[]] * len(texts)
             for i, found in hits.items():
                 n_hit[i], spans[i] = _map_back(texts[i], found)
@@ -109,9 +119,7 @@ def _map_back(text: bytes, found: list[tuple[int, int, set[str]]]) -> tuple[int,
     inside = np.frombuffer(text.translate(_NORMAL), np.uint8) != 32
     edges = np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8))
     begins, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    # In the normal form, word i lies between the spaces number i and i + 1.
-    spaces = np.concatenate([[0], np.cumsum(ends - begins + 1)])
-    last = np.searchsorted(spaces, [end for end, _, _ in found])
+    last = np.array([end + 1 for end, _, _ in found])
     change = np.zeros(len(begins) + 1, int)
     np.add.at(change, last - [length for _, length, _ in found], 1)
     np.add.at(change, last, -1)
