@@ -12,6 +12,7 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 def test_parts_join_to_the_whole_output_and_read_back():
     turns = [(("user", "assistant", "sys|tem\n<|")[i % 3], t) for i, t in enumerate(TEXTS * 5)]
     found = list(locate_turns(marked_turns, iter(turns)))
+    assert found == list(locate_turns(marked_turns, iter(turns), turns_apart=True))
     assert "".join(f[0] for f in found) == marked_turns(turns)
     assert [read_turn(f[0]) for f in found] == turns
 

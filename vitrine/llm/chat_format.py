@@ -8,9 +8,8 @@ its conversations are reported instead of masked.  Rendering a turn again with
 two other texts shows where inside the span its text lies.
 
 Rendering all earlier turns each time takes time that grows with the square of
-a conversation's length.  A template whose output for a turn never depends on
-other turns can say so by an attribute ``turns_apart = True``; each turn is
-then rendered by itself.
+a conversation's length.  Where a template's output for a turn never depends on
+other turns, callers can pass ``turns_apart``; each turn is then rendered by itself.
 """
 
 from __future__ import annotations
@@ -33,9 +32,6 @@ def marked_turns(turns: list[Turn]) -> str:
     return "".join(f"<|turn|>{_escape(role)}<|text|>{_escape(text)}<|end|>" for role, text in turns)
 
 
-marked_turns.turns_apart = True
-
-
 def _escape(text: str) -> str:
     r"""Break up ``<|`` by a backslash, and lengthen runs of backslashes that stand there already."""
     return re.sub(r"<(\\*)\|", r"<\\\1|", text)
@@ -51,13 +47,12 @@ def read_turn(formatted: str) -> Turn:
     return unescape(role), unescape(text)
 
 
-def locate_turns(render: Template, turns: Iterator[Turn]) -> Iterator[tuple[str, int, int] | None]:
+def locate_turns(render: Template, turns: Iterator[Turn], turns_apart: bool = False) -> Iterator[tuple[str, int, int] | None]:
     """For each turn, what it adds to the output and where its text lies in that.
 
     Gives None from the first turn on that changes earlier output.  Each turn is
-    rendered with all before it, unless the template has ``turns_apart``.
+    rendered with all before it, or alone with ``turns_apart``.
     """
-    apart = getattr(render, "turns_apart", False)
     earlier: list[Turn] = []
     before = ""
     for role, text in turns:
@@ -65,17 +60,18 @@ def locate_turns(render: Template, turns: Iterator[Turn]) -> Iterator[tuple[str,
         if not all(x.startswith(before) for x in (after, one, other)):
             yield None
             break
-        begin = len(commonprefix([one, other]))
-        tail = len(one) - begin - 1
-        yield after[len(before):], begin - len(before), len(after) - tail - len(before)
-        if not apart:
+        known = len(before)
+        begin = len(commonprefix([one[known:], other[known:]]))
+        tail = len(one) - known - begin - 1
+        yield after[known:], begin, len(after) - tail - known
+        if not turns_apart:
             earlier.append((role, text))
             before = after
     for _ in turns:
         yield None
 
 
-def format_turns(conversations: DataFrame, render: Template = marked_turns) -> DataFrame:
+def format_turns(conversations: DataFrame, render: Template = marked_turns, turns_apart: bool = False) -> DataFrame:
     """Render every conversation, one row for each turn.
 
     Takes ``conv_id``, ``turn``, ``role`` and ``text``.  Returns ``conv_id``,
@@ -89,9 +85,8 @@ def format_turns(conversations: DataFrame, render: Template = marked_turns) -> D
     Rows follow each other by turn, nulls first, and then by role and text, so
     ties and repeated rows have a fixed order.  A null role or text counts as
     empty.  Other columns are neither read nor returned; an empty table gives
-    an empty one.  Partitions are sorted by conversation.  With a template that
-    has ``turns_apart``, a conversation of any length streams through its task;
-    with any other, the task holds its turns.
+    an empty one.  Partitions are sorted by conversation.  The task holds the
+    turns of one conversation; with ``turns_apart``, it streams through.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +99,7 @@ def format_turns(conversations: DataFrame, render: Template = marked_turns) -> D
             for conv, role, text in zip(*(batch[c].to_pylist() for c in ("conv_id", "role", "text"))):
                 if not started or conv != conversation:
                     started, conversation, waiting, position, offset = True, conv, [], 0, 0
-                    located = locate_turns(render, iter(waiting.pop, None))
+                    located = locate_turns(render, iter(waiting.pop, None), turns_apart)
                 waiting.append((role, text))
                 found = next(located)
                 formatted, begin, end = found or (None, None, None)
