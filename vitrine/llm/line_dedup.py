@@ -34,8 +34,21 @@ _HOT = 1 / 1000
 
 def line_keys(text: Column) -> Column:
     """What the lines of a text are compared by; null and empty texts have one empty line."""
-    lower = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.transform(F.split(lower, "\n"), lambda line: F.btrim(line, F.lit(_BLANK)))
+    return F.transform(_lines(text), lambda line: _trimmed(_lower(line)))
+
+
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n")
+
+
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(_BLANK))
+
+
+def _lower(line: Column) -> Column:
+    """A-Z as a-z; ``lower`` is much faster, but changes other letters too."""
+    plain = F.octet_length(line) == F.char_length(line)
+    return F.when(plain, F.lower(line)).otherwise(F.translate(line, ascii_uppercase, ascii_lowercase))
 
 
 def _hash(key: Column) -> Column:
@@ -108,9 +121,9 @@ class LineIndex:
                   .join(common.filter(~hot).select("h1", "h2"), ["h1", "h2"], "left_anti")
                   .groupBy("row").agg(F.collect_set("line").alias("others")))
         # Too short to be compared, so they stay.
-        short = F.filter(F.transform(line_keys(F.col(text_col)), lambda key, i: F.when(F.char_length(key) < self.min_chars, i)), F.isnotnull)
+        short = F.filter(F.transform(_lines(F.col(text_col)), lambda line, i: F.when(F.char_length(_trimmed(line)) < self.min_chars, i)), F.isnotnull)
         # The lines are split before the join: an expression inside the function below would run again for every line.
-        split = docs.select(row, F.col(id_col), short.alias("short"), F.split(F.coalesce(F.col(text_col), F.lit("")), "\n").alias("lines"))
+        split = docs.select(row, F.col(id_col), short.alias("short"), _lines(F.col(text_col)).alias("lines"))
         kept = F.sort_array(F.concat("short", F.coalesce("others", F.array().cast("array<int>"))))
         out = split.join(others, "row", "left").select(
             id_col, F.size("lines").cast("long").alias("n_lines"), (F.size("lines") - F.size(kept)).cast("long").alias("n_dropped"),
