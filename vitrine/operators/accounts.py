@@ -11,7 +11,7 @@ from vitrine.functions.contacts import (digits_only, email_valid, mask_cep, mask
                                         name_valid, normalize_email, phone_valid)
 from vitrine.functions.text import empty_to_null, unicode_trim
 from vitrine.operators.carts import distinct_events
-from vitrine.operators.ordering import id_base
+from vitrine.operators.ordering import id_base, left_join_nullable
 from vitrine.session import cut_lineage
 from vitrine.sources.shop import read_table, write_tables
 
@@ -117,6 +117,38 @@ def duplicate_accounts(users: DataFrame) -> DataFrame:
         (F.col("user_id") == F.col("_keeper")).alias("keeper"))
 
 
+@dataclass(frozen=True)
+class MergedAccounts:
+    """One report row per remaining account, and the new users and orders tables."""
+
+    report: DataFrame
+    users: DataFrame
+    orders: DataFrame
+
+
+def merge_accounts(users: DataFrame, orders: DataFrame) -> MergedAccounts:
+    """Make one account of those whose e-mails coincide once normalized.
+
+    The lowest id stays, with its own name and admin flag, and takes over the
+    orders of the others.  Its phone is the first one that any of them has, by id.
+    Guest orders and those of unknown users stay as they are.
+    """
+    phone = F.when(F.col("phone") != "", F.struct("id", "phone"))
+    groups = cut_lineage(users.groupBy(normalize_email("email").alias("email")).agg(
+        F.min("id").alias("user_id"), F.min(phone)["phone"].alias("phone"), F.array_sort(F.collect_set("id")).alias("ids")))
+    merged = groups.select("user_id", "email", "phone", F.array_remove("ids", F.col("user_id")).alias("merged_ids"))
+    others = [c for c in users.columns if c not in ("id", "email", "phone")]
+    remaining = merged.join(users.select(F.col("id").alias("user_id"), *others), "user_id")
+
+    moved = merged.select(F.col("user_id").alias("_keeper"), F.explode("merged_ids").alias("_merged"))
+    new_orders = left_join_nullable(orders, moved, "user_id", "_merged", salt="id").withColumn("user_id", F.coalesce("_keeper", "user_id")).select(*orders.columns)
+    new_orders = cut_lineage(new_orders)
+    counts = new_orders.filter("user_id is not null").groupBy("user_id").agg(F.count("*").alias("orders"))
+    report = remaining.join(counts, "user_id", "left").select(
+        "user_id", "email", "name", "is_admin", "phone", "merged_ids", F.coalesce("orders", F.lit(0)).alias("orders"))
+    return MergedAccounts(report, remaining.withColumnRenamed("user_id", "id").select(*users.columns), new_orders)
+
+
 def standardize_contacts(account_requests: DataFrame, cart_events: DataFrame) -> DataFrame:
     """Apply the phone and CEP input masks and flag values that stay invalid."""
     phones = account_requests.filter(F.col("phone").isNotNull()).select(
@@ -159,6 +191,12 @@ def run_duplicate_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     return duplicate_accounts(read_table(spark, base_dir, "shop_users"))
 
 
+def run_merge_accounts(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    result = merge_accounts(read_table(spark, base_dir, "shop_users"), read_table(spark, base_dir, "shop_orders"))
+    return write_tables({"shop_users": result.users, "shop_orders": result.orders,
+                         "merge_accounts_report": result.report}, target_dir, (base_dir,))["merge_accounts_report"]
+
+
 def run_standardize_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     return standardize_contacts(read_table(spark, base_dir, "account_requests"),
                                 read_table(spark, base_dir, "cart_events"))
