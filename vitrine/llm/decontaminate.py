@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -58,8 +59,8 @@ class Passages:
         """Number of the last word, length and items of every window in a text."""
         if not words or not self._automaton:
             return []
-        sign = self._signs.get
-        return [(end, *value) for end, value in self._automaton.iter("".join([sign(w, "-") for w in words]))]
+        signs = "".join(map(self._signs.get, words, repeat("-")))
+        return [(end, *value) for end, value in self._automaton.iter(signs)]
 
 
 #: The automaton that this worker process has built, by the key of its benchmark.
