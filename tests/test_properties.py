@@ -247,6 +247,23 @@ def test_expand_variants_rounds_toward_minus_infinity(spark):
                    (3, 1, "Cor", "verde", None)]
 
 
+def test_seeded_variants_have_ids_and_belong_to_the_first_entry_of_a_slug(spark):
+    from vitrine.operators.seeding import seed_catalog
+    # A made-up catalog; the third product repeats the first one's slug.
+    shop = spark.createDataFrame([], "id bigint, name string, slug string, parent_id bigint")
+    top = spark.createDataFrame([(1, "Chaveiros", "chaveiros")], "seq bigint, name string, slug string")
+    children = spark.createDataFrame([(2, "Mini", "mini", "chaveiros")], "seq bigint, name string, slug string, parent_slug string")
+    nested = spark.createDataFrame(
+        [(1, "Chaveiro Urso", "urso", 7, [("cor", "azul"), ("cor", "rosa")]), (2, "Gato", "gato", 4, []),
+         (3, "Urso Novo", "urso", 9, [("cor", "verde")]), (4, "Porta Copo", "copo", 3, [("cor", "preto")])],
+        "seq bigint, name string, slug string, stock int, variants array<struct<name: string, value: string>>")
+    seeded = seed_catalog(shop, top, children, nested)
+    variants = sorted((r.id, r.product_id, r.value, r.stock) for r in seeded.variants.collect())
+    assert variants == [(1, 1, "azul", 3), (2, 1, "rosa", 3), (3, 4, "preto", 3)]
+    assert {r.id for r in seeded.products.collect()} == {1, 2, 4}
+    assert {r.product_id for r in seeded.links.collect()} == {1, 4}
+
+
 def test_category_forms_and_subcategories(spark):
     from vitrine.operators.categories import import_categories, load_subcategories
     # Made-up categories and forms.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.categories import load_subcategories
-from vitrine.operators.ordering import bounded_broadcast
+from vitrine.operators.ordering import bounded_broadcast, global_position
 from vitrine.operators.products import insert_if_absent
 from vitrine.sources.shop import read_table
 
@@ -88,7 +88,8 @@ def seed_catalog(categories: DataFrame, top_level: DataFrame, children: DataFram
     slug, parent_slug) are inserted if absent by slug; ``nested_products``
     (seq, name, slug, price, compare_price, stock, featured, variants) are
     inserted if absent by slug, expanded into variants with their stock split
-    evenly, and linked to a category by keyword rules.
+    evenly, and linked to a category by keyword rules.  Variants are numbered
+    from 1 by product and place in its list.
     """
     tops = insert_if_absent(categories.select("id", "name", "slug", "parent_id"),
                             top_level.select("seq", "name", "slug"))
@@ -96,8 +97,10 @@ def seed_catalog(categories: DataFrame, top_level: DataFrame, children: DataFram
     cats = cats.select("id", "name", "slug", "parent_id")
     empty = nested_products.sparkSession.createDataFrame([], "id bigint, slug string")
     prods = insert_if_absent(empty, nested_products.drop("variants").withColumn("active", F.lit(True))).filter("inserted").drop("inserted")
-    with_ids = nested_products.join(prods.select("id", "slug"), "slug")
-    variants = expand_variants(with_ids.select(F.col("id").alias("product_id"), "stock", "variants"))
+    # In an empty shop a product's id is its seq, so entries whose slug came earlier match nothing.
+    entered = nested_products.join(prods.select(F.col("id").alias("seq")), "seq", "left_semi")
+    variants = expand_variants(entered.select(F.col("seq").alias("product_id"), "stock", "variants"))
+    variants = global_position(variants, [F.col("product_id"), F.col("position")], "id")
     links = auto_categorize(prods, cats).select("product_id", "category_id")
     return SeededShop(categories=cats, products=prods, variants=variants, links=links)
 
