@@ -32,3 +32,22 @@ def test_verdicts_hold_for_rows_without_ids(spark, sf_dir):
         kept = stage(spark, docs, sf_dir).select("text")
         assert 0 < kept.count() < docs.count()
         assert stage(spark, unnamed, sf_dir).select("text").exceptAll(kept).isEmpty()
+
+
+def test_empty_tables_pass_every_stage(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").filter("false")
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, sf_dir).isEmpty(), name
+
+
+def test_null_empty_and_repeated_texts(spark, sf_dir):
+    # Made-up texts.
+    long = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, None), (2, ""), (3, "short"), (3, "short"), (4, long), (4, long)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = lambda stage: sorted(((r.doc_id, r.text) for r in stage(spark, docs, sf_dir).collect()), key=str)
+    assert {doc for doc, _ in left(corpus_pipeline.keep_good)} <= {4}
+    assert left(corpus_pipeline.cut_repeated_passages) == [(1, ""), (2, ""), (3, "short"), (3, "short"), (4, ""), (4, "")]
+    assert left(corpus_pipeline.drop_contaminated) == sorted(rows, key=str)
+    tokens = {r.doc_id: len(r.ids) for r in corpus_pipeline.encode(spark, docs, sf_dir).collect()}
+    assert tokens[1] == tokens[2] == 0 < tokens[3] < tokens[4]
