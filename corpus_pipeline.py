@@ -1,7 +1,7 @@
 """From raw documents to token ids: the stages of the training corpus, in order.
 
 Each stage takes what the one before has kept.  All but the last return the
-columns of ``documents``.
+columns of ``documents``.  An empty table passes every stage as an empty one.
 """
 
 from __future__ import annotations
@@ -18,7 +18,10 @@ from vitrine.session import scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject.
+
+    Null and empty texts are too short, so they go.  Rows that repeat share one verdict.
+    """
     return _only(docs, quality_rules.judge_quality(_by_row(docs), "row").filter("kept"))
 
 
@@ -38,7 +41,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 200 bytes that occur again, and what a cut leaves of characters it goes through."""
+    """Cut strings of 200 bytes that occur again, and what a cut leaves of characters it goes through.
+
+    All rows stay, shorter texts as they are.  A null text becomes an empty
+    one.  Rows that repeat are copies of each other and lose what they share.
+    """
     cut = suffix_dedup.remove_repeats(docs, others=[c for c in docs.columns if c not in ("doc_id", "text")])
     text = F.col("kept").cast("string")
     text = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
@@ -46,13 +53,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more are benchmark passages."""
+    """Drop documents of which a twentieth or more are benchmark passages.
+
+    Null and empty texts hold none, so they stay.  Rows that repeat share one verdict.
+    """
     hits = decontaminate.benchmark_hits(_by_row(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row")
     return _only(docs, hits.filter(~decontaminate.is_contaminated()))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, as little-endian unsigned 32-bit numbers."""
+    """Token ids of every document, as little-endian unsigned 32-bit numbers.
+
+    Null and empty texts have none.  Rows that repeat get equal ids.
+    """
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     return byte_bpe.encode(docs, ranks)
 
