@@ -66,6 +66,20 @@ def test_groups_equal_those_from_all_pairs(spark):
         assert got == brute(rows, width)
 
 
+def test_texts_with_only_a_passage_in_common_are_not_paired(spark):
+    """A bucket full of made-up texts that share a passage, and of which few are copies of others."""
+    rng = random.Random(5)
+    passage = [f"p{i}" for i in range(30)]
+    words = [passage + [f"w{rng.randrange(10**6)}" for _ in range(70)] for _ in range(280)]
+    words += [[*text[:90], f"x{i}", *text[91:]] for i, text in enumerate(words[:20])]
+    texts = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(words)], "row long, text string")
+    nodes = texts.select("row", F.col("row").alias("node"))
+    apart = nodes.select(F.lit(1).alias("bucket"), "node", F.lit(99).alias("n_shingles"), F.lit(True).alias("far"), F.col("node").alias("component"))
+    pairs = [(r.x, r.y) for r in minhash_dedup._distant_pairs(apart, nodes, texts, 2, 80).distinct().collect()]
+    assert {(i, 280 + i) for i in range(20)} <= set(pairs)
+    assert len(pairs) < len(words)
+
+
 def test_documents_query(spark, data_root):
     folder = f"{data_root}/sf0.001"
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]

@@ -15,7 +15,9 @@ shingles reaches a threshold; a group is everything that links connect.
 5. Links join nodes into components by alternating stars.
 6. Nodes that two hubs left apart may still be linked.  Such a pair must share
    differences from the hub, so only nodes that have one of their rarer
-   differences in common are compared, not all pairs of a bucket.  A link found here joins its groups.
+   differences in common are compared, not all pairs of a bucket.  Texts too
+   far from the hub for that are compared if they share one of their rarer
+   shingles.  A link found here joins its groups.
 
 With 40 bands of 5 minima a pair at similarity 0.8 meets in no bucket about
 once in eight million times, and more similar pairs still more seldom.
@@ -41,6 +43,8 @@ BANDS, BAND_ROWS = 40, 5
 SLACK = 7
 _SHINGLES_AT_ONCE = 1 << 15
 _TASKS_OF_A_HUB = 32
+#: Buckets of at most this many texts are compared pair by pair.
+_FEW_TEXTS = 16
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -66,6 +70,14 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return out
 
 
+def _shingles(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s.view(np.int64) for s in shingle_sets(batch["text"], width)]
+            yield pa.record_batch([batch["node"], pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+    return run
+
+
 def _minima(sets: list[np.ndarray]) -> np.ndarray:
     """A row of minima for each set, which must not be empty."""
     random = np.random.default_rng(7)
@@ -195,7 +207,47 @@ def _compare(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int,
     return checked
 
 
-def _open_pairs(near: DataFrame, apart: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+def _rarest_shingles(wanted: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The shingles of each ``wanted`` node by which it meets every text it is linked to, one to a row.
+
+    Linked sets have at least ``percent`` of each in common.  So in any order,
+    they also share one of those that are left when each set gives up its last
+    ``percent``, less one.  Rarest first, a passage that many texts share comes last.
+    """
+    wanted = cut_lineage(wanted.join(nodes.select("node", "row"), "node"))
+    sets = cut_lineage(texts.join(wanted, "row").select("node", "text").mapInArrow(_shingles(width), "node long, shingles array<long>")
+                       .select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
+    texts_with = sets.groupBy("shingle").agg(F.count("*").alias("texts"))
+    first = F.expr(f"slice(sort_array(collect_list(struct(texts, shingle))), 1, cast(any_value(n) * {100 - percent} div 100 as int) + 1)")
+    rarest = cut_lineage(sets.join(texts_with, "shingle").groupBy("node").agg(first.alias("rarest"))
+                         .select("node", F.explode("rarest").alias("x")).filter("x.texts > 1").select("node", "x.shingle"))
+    release(wanted, sets)
+    return rarest
+
+
+def _distant_pairs(apart: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (``x``, ``y``) of a bucket's texts that no links connect yet, and of which ``x`` is far from the hub.
+
+    A common passage can put very many texts into a bucket that have nothing else in common.
+    In such a bucket only texts that share a rarer shingle are paired.
+    """
+    sizes = apart.groupBy("bucket").agg(F.count("*").alias("size"), F.max("far").alias("open"), F.min("component").alias("least"),
+                                        F.max("component").alias("most")).filter("open and least != most")
+    members = cut_lineage(apart.join(sizes.select("bucket", "size"), "bucket"))
+    crowded = members.filter(F.col("size") > _FEW_TEXTS)
+    rarest = _rarest_shingles(crowded.select("node").distinct(), nodes, texts, width, percent)
+    met = members.filter(F.col("size") <= _FEW_TEXTS).withColumn("shingle", F.lit(0).cast("long")).unionByName(crowded.join(rarest, "node"))
+    met = cut_lineage(met.select("bucket", "shingle", "node", "far", "component", "n_shingles"))
+    key = ["bucket", "shingle"]
+    one = met.filter("far").select(*key, F.col("node").alias("x"), F.col("component").alias("x_group"), F.col("n_shingles").alias("n"))
+    other = met.select(*key, F.col("node").alias("y"), F.col("component").alias("y_group"), F.col("n_shingles").alias("m"))
+    # Groups are paired before their texts, so texts that are connected already cost nothing.
+    groups = one.select(*key, "x_group").distinct().join(other.select(*key, "y_group").distinct(), key).filter("x_group != y_group")
+    return groups.join(one, [*key, "x_group"]).join(other, [*key, "y_group"]).filter(
+        F.least("n", "m") * 100 >= F.greatest("n", "m") * percent).select("x", "y")
+
+
+def _open_pairs(near: DataFrame, apart: DataFrame, found: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs that may be linked although no links connect them yet.
 
     Both texts met the same hub, and at least one is not linked to it.  If
@@ -232,14 +284,8 @@ def _open_pairs(near: DataFrame, apart: DataFrame, found: DataFrame, percent: in
         "x_group != y_group and not (x_covered and covered) and (linked or x_early and x < y)").filter(
         apart_by * (100 + percent) <= (F.col("x_n") + F.col("n")) * (100 - percent)).select("x", "y")
 
-    apart = apart.withColumnRenamed("node", "b").join(group, "b", "left").withColumn("component", F.coalesce("component", "b"))
-    one = apart.filter("far").select("bucket", F.col("b").alias("x"), F.col("component").alias("x_group"), F.col("n_shingles").alias("n"))
-    other = apart.select("bucket", F.col("b").alias("y"), F.col("component").alias("y_group"), F.col("n_shingles").alias("m"))
-    # Groups are paired before their texts, so a bucket full of texts that are connected already costs nothing.
-    groups = one.select("bucket", "x_group").distinct().join(other.select("bucket", "y_group").distinct(), "bucket").filter("x_group != y_group")
-    remote = groups.join(one, ["bucket", "x_group"]).join(other, ["bucket", "y_group"]).filter(
-        F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
-    return alike.unionByName(remote.select("x", "y")).select(
+    apart = apart.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return alike.unionByName(_distant_pairs(apart, nodes, texts, width, percent)).select(
         F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
 
 
@@ -298,7 +344,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = _compare(pairs, nodes, texts, percent, check, "a long, b long")
 
     found = connected_components(near.filter("linked").select("a", "b").unionByName(links))
-    links = _compare(_open_pairs(near, apart, found, percent), nodes, texts, percent, check, "a long, b long")
+    links = _compare(_open_pairs(near, apart, found, nodes, texts, width, percent), nodes, texts, percent, check, "a long, b long")
     joined = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
     found = connected_components(joined.unionByName(links))
 
