@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from vitrine.operators import accounts, catalog, details, images, orders, products, quality, seeding
+from vitrine.operators import accounts, carts, catalog, details, images, orders, products, quality, seeding
 from vitrine.streaming import statuses
 
 BATCH_JOBS = {
@@ -41,3 +41,9 @@ def test_scans_read_only_needed_columns(spark, sf_dir):
     schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "description" not in schema and "meta_title" not in schema
     assert "PushedFilters" in plan and "EqualTo(active,true)" in plan
+
+
+def test_cart_events_are_shuffled_once_by_session_and_hour(spark, sf_dir):
+    plan = carts.run_cart_sessions(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(session_id" in plan
+    assert "hashpartitioning(event_id" not in plan
