@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -46,4 +47,4 @@ def test_scans_read_only_needed_columns(spark, sf_dir):
 def test_cart_events_are_shuffled_once_by_session_and_hour(spark, sf_dir):
     plan = carts.run_cart_sessions(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(session_id" in plan
-    assert "hashpartitioning(event_id" not in plan
+    assert not re.search(r"hashpartitioning\([^)]*event_id", plan)
