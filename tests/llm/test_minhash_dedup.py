@@ -128,3 +128,22 @@ def test_bounds_on_differences_keep_every_link():
             apart = sum(((a ^ b) & (2**64 - 1)).bit_count() for a, b in zip(x["odd"], y["odd"]))
             assert 180 * apart <= 20 * (x["n"] + y["n"])
     assert links > 100
+
+
+def test_only_shingles_that_texts_may_share_become_rows():
+    """Made-up sets with a common passage and 500 shingles of their own; the first two share 480 of these."""
+    import numpy as np
+    import pyarrow as pa
+    random = np.random.default_rng(3)
+    passage = random.integers(-2**63, 2**63 - 1, 600)
+    own = random.integers(-2**63, 2**63 - 1, (40, 500))
+    own[1, :480] = own[0, :480]
+    batch = pa.record_batch([pa.array(range(40)), pa.array([np.concatenate([passage, s]) for s in own], pa.list_(pa.int64()))], ["node", "shingles"])
+    counts = np.zeros((minhash_dedup._SLOT_PARTS, minhash_dedup._SLOTS // minhash_dedup._SLOT_PARTS), np.int64)
+    once = [list(minhash_dedup._count_slots(iter([batch.slice(0, 20)])))[0], list(minhash_dedup._count_slots(iter([batch.slice(20)])))[0]]
+    for row in next(minhash_dedup._add_slots(iter(once))).to_pylist():
+        counts[row["part"]] = np.frombuffer(row["counts"], np.int64)
+    assert counts.sum() == 40 * 1100
+    rarest = next(minhash_dedup._first_shingles(counts.reshape(-1), 80)(iter([batch])))["rarest"].to_pylist()
+    assert len(set(rarest[0]) & set(rarest[1])) > 100
+    assert sum(map(len, rarest[2:])) < 38 * 20

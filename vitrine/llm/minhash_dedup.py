@@ -45,6 +45,8 @@ _SHINGLES_AT_ONCE = 1 << 15
 _TASKS_OF_A_HUB = 32
 #: Buckets of at most this many texts are compared pair by pair.
 _FEW_TEXTS = 16
+#: Slots in which shingles are counted, and the number of tables they are summed in.
+_SLOTS, _SLOT_PARTS = 1 << 20, 16
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -207,21 +209,65 @@ def _compare(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int,
     return checked
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles.view(np.uint64)) % np.uint64(_SLOTS)).astype(np.int64)
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles fall into each slot, without the empty ones."""
+    counts = np.zeros(_SLOTS, np.int64)
+    for batch in batches:
+        counts += np.bincount(_slots(batch["shingles"].flatten().to_numpy()), minlength=_SLOTS)
+    parts = [(part, np.flatnonzero(own), own[own > 0]) for part, own in enumerate(np.split(counts, _SLOT_PARTS)) if own.any()]
+    yield pa.record_batch([pa.array([part for part, _, _ in parts], pa.int32()), pa.array([slots for _, slots, _ in parts], pa.list_(pa.int64())),
+                           pa.array([own for *_, own in parts], pa.list_(pa.int64()))], ["part", "slots", "counts"])
+
+
+def _add_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, slots, counts in zip(batch["part"].to_pylist(), batch["slots"], batch["counts"]):
+            totals.setdefault(part, np.zeros(_SLOTS // _SLOT_PARTS, np.int64))[slots.values.to_numpy()] += counts.values.to_numpy()
+    yield pa.record_batch([pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["part", "counts"])
+
+
+def _first_shingles(counts: np.ndarray, percent: int):
+    """The shingles in each set's beginning, rarest first, that another set may have as well.
+
+    A slot's count is at least that of each shingle in it, so one that is alone in its slot is in no other set.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rarest = []
+            for own in batch["shingles"]:
+                own = own.values.to_numpy()
+                texts = counts[_slots(own)]
+                first = np.lexsort((own, texts))[:len(own) * (100 - percent) // 100 + 1]
+                rarest.append(own[first[texts[first] > 1]])
+            yield pa.record_batch([batch["node"], pa.array(rarest, pa.list_(pa.int64()))], ["node", "rarest"])
+    return run
+
+
 def _rarest_shingles(wanted: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The shingles of each ``wanted`` node by which it meets every text it is linked to, one to a row.
 
     Linked sets have at least ``percent`` of each in common.  So in any order,
     they also share one of those that are left when each set gives up its last
-    ``percent``, less one.  Rarest first, a passage that many texts share comes last.
+    ``percent``, less one.  Rarest first, a passage that many texts share comes
+    last.  Counts by slot, a table of fixed size, are enough for such an order,
+    so only shingles that two texts may share become rows.
     """
     wanted = cut_lineage(wanted.join(nodes.select("node", "row"), "node"))
-    sets = cut_lineage(texts.join(wanted, "row").select("node", "text").mapInArrow(_shingles(width), "node long, shingles array<long>")
-                       .select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
-    texts_with = sets.groupBy("shingle").agg(F.count("*").alias("texts"))
-    first = F.expr(f"slice(sort_array(collect_list(struct(texts, shingle))), 1, cast(any_value(n) * {100 - percent} div 100 as int) + 1)")
-    rarest = cut_lineage(sets.join(texts_with, "shingle").groupBy("node").agg(first.alias("rarest"))
-                         .select("node", F.explode("rarest").alias("x")).filter("x.texts > 1").select("node", "x.shingle"))
-    release(wanted, sets)
+    sets = cut_lineage(texts.join(wanted, "row").select("node", "text").mapInArrow(_shingles(width), "node long, shingles array<long>"))
+    counts = np.zeros((_SLOT_PARTS, _SLOTS // _SLOT_PARTS), np.int64)
+    for part, own in (sets.select("shingles").mapInArrow(_count_slots, "part int, slots array<long>, counts array<long>")
+                      .repartition("part").mapInArrow(_add_slots, "part int, counts binary").collect()):
+        counts[part] = np.frombuffer(own, np.int64)
+    first = cut_lineage(sets.mapInArrow(_first_shingles(counts.reshape(-1), percent), "node long, rarest array<long>")
+                        .select("node", F.explode("rarest").alias("shingle")))
+    shared = first.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
+    rarest = cut_lineage(first.join(shared, "shingle").select("node", "shingle"))
+    release(wanted, sets, first)
     return rarest
 
 
