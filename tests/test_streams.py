@@ -227,3 +227,20 @@ def test_small_status_batches_leave_most_files_alone(spark, tmp_path):
     assert 1 <= sum(files[0][b] != files[2][b] for b in files[0]) <= 2
     assert latest_version(spark, table).count() == 500
     assert {(r.id, r.status) for r in latest_version(spark, table).filter("status_seq is not null").collect()} == {(3, None), (4, "shipped")}
+
+
+def test_many_events_at_once_go_through_the_carts_in_small_steps(spark, tmp_path, monkeypatch):
+    from vitrine.streaming import arrivals, carts
+    monkeypatch.setattr(arrivals, "EVENTS_AT_ONCE", 20)
+    monkeypatch.setattr(carts, "BYTES_AT_ONCE", 1)
+    products = spark.createDataFrame([(5, True, 30)], "id bigint, active boolean, stock int")
+    variants = spark.createDataFrame([], "id bigint, product_id bigint, active boolean, stock int")
+    log = cart_rows(spark, [ev(i, (i * 37 % 60) * 720, "add", sid=f"visitor-{i % 2}", product_id=5) for i in range(60)])
+    dirs = [str(tmp_path / name) for name in ("source", "out", "checkpoint")]
+    for rows in (log, cart_rows(spark, [ev(99, 60 * 24 * 90, "view", sid="closing")])):
+        rows.write.mode("append").parquet(dirs[0])
+        start_cart_stream(spark, dirs[0], products, variants, *dirs[1:]).awaitTermination()
+    assert len(list((tmp_path / "checkpoint/arrivals/batch=0").glob("*.parquet"))) == 3
+    out = spark.read.parquet(dirs[1]).filter("session_id != 'closing'")
+    want = replay_carts(log, products, variants).lines
+    assert sorted(map(tuple, stream_cart_lines(out).collect())) == sorted(map(tuple, want.collect()))
