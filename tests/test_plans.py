@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from vitrine.operators import accounts, carts, catalog, details, images, orders, products, quality, seeding
+from vitrine.operators import accounts, carts, catalog, details, images, orders, ordering, products, quality, seeding
 from vitrine.streaming import statuses
 
 BATCH_JOBS = {
@@ -48,3 +48,9 @@ def test_cart_events_are_shuffled_once_by_session_and_hour(spark, sf_dir):
     plan = carts.run_cart_sessions(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(session_id" in plan
     assert not re.search(r"hashpartitioning\([^)]*event_id", plan)
+
+
+def test_keys_and_references_of_large_tables_are_dealt_out_by_rows(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_AT_ONCE", 1000)
+    plan = quality.run_constraint_violations(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") >= 2 and "LeftAnti" not in plan

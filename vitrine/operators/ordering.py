@@ -13,6 +13,8 @@ a single task.  These helpers rank and scan in parallel instead:
   scanned per key.
 * :func:`bounded_broadcast` broadcasts a side only after proving it holds at
   most ``max_rows`` rows; otherwise Spark keeps its own size-based choice.
+* :func:`spread` shuffles a large table so that no task gets more rows than it
+  can sort in memory.
 """
 
 from __future__ import annotations
@@ -26,6 +28,22 @@ from vitrine.session import cut_lineage
 
 # One monotonically_increasing_id value holds the partition index above bit 33.
 _ROW_BITS = 33
+#: Rows that a task can hold in memory for several sorts and windows at once.
+ROWS_AT_ONCE = 250_000
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df.repartition(*keys)`` with about ``ROWS_AT_ONCE`` of ``rows`` rows in a partition at most.
+
+    Adaptive execution merges partitions until each has a certain compressed
+    size.  Ids and short texts take many times that in memory, so on a large
+    table sorts and windows would spill.  A given number of partitions is kept.
+    """
+    if rows <= ROWS_AT_ONCE:
+        return df.repartition(*keys)
+    # With fewer partitions than Spark's own shuffles have, a join would shuffle the rows again.
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(usual, -(-rows // ROWS_AT_ONCE)), *keys)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

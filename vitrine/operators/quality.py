@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import is_blank
+from vitrine.operators.ordering import spread
 from vitrine.sources.shop import Shop, load_shop
 
 META_TITLE_MAX = 60
@@ -96,22 +97,28 @@ def constraint_violations(shop: Shop, extra_unique: dict[str, list[str]] | None
     or foreign-key breach.  Nulls are exempt from unique and foreign-key
     rules.  ``extra_unique`` adds opt-in unique rules (e.g. products.sku).
 
-    Each table is scanned once for its own rules, and one aggregate with
-    partial counts settles those of all tables.  References of all tables take
-    one anti-join with the ids that they may name.
+    Each table is scanned once for its own rules, and one aggregate settles
+    those of all tables.  Nearly all keys differ, so counts before the shuffle
+    would save nothing and hold every key of a task's input in memory.
+    References of all tables take one join with the ids that they may name.
     """
     tables = shop.tables()
-    extra = extra_unique or {}
-    own = reduce(DataFrame.unionByName, (_own_rules(name, df, UNIQUE.get(name, []) + extra.get(name, [])) for name, df in tables.items()))
-    own = own.groupBy("table_name", "rule", "row_key", "breach").count().filter("count > 1 or breach is not null")
+    uniques = {name: UNIQUE.get(name, []) + (extra_unique or {}).get(name, []) for name in tables}
+    own = reduce(DataFrame.unionByName, (_own_rules(name, df, uniques[name]) for name, df in tables.items()))
+    rows = {name: df.count() for name, df in tables.items()}
+    keys = ("table_name", "rule", "row_key", "breach")
+    own = spread(own, sum(n * (1 + len(uniques[name])) for name, n in rows.items()), *keys)
+    own = own.groupBy(*keys).count().filter("count > 1 or breach is not null")
     references = []
     for table in dict.fromkeys(table for table, _ in FOREIGN_KEYS):
         columns = {col: ref for (name, col), ref in FOREIGN_KEYS.items() if name == table}
         named = F.array(*(F.struct(F.lit(f"foreign_key:{c}").alias("rule"), F.lit(ref).alias("ref"), F.col(c).alias("id")) for c, ref in columns.items()))
         references.append(tables[table].select(F.lit(table).alias("table_name"), _row_key(table).alias("row_key"), F.explode(named).alias("x"))
                           .select("table_name", "x.*", "row_key").filter("id is not null"))
-    ids = [tables[ref].select(F.lit(ref).alias("ref"), "id") for ref in dict.fromkeys(FOREIGN_KEYS.values())]
-    broken = reduce(DataFrame.unionByName, references).join(reduce(DataFrame.unionByName, ids), ["ref", "id"], "left_anti")
+    referring = spread(reduce(DataFrame.unionByName, references), sum(rows[table] for table, _ in FOREIGN_KEYS), "ref", "id")
+    ids = [tables[ref].select(F.lit(ref).alias("ref"), "id", F.lit(True).alias("known")) for ref in dict.fromkeys(FOREIGN_KEYS.values())]
+    # Spark would move an anti-join to before the shuffle, into one join for each table.
+    broken = referring.join(reduce(DataFrame.unionByName, ids), ["ref", "id"], "left").filter("known is null")
     return own.select("table_name", "rule", "row_key").unionByName(broken.select("table_name", "rule", "row_key"))
 
 
