@@ -244,3 +244,27 @@ def test_many_events_at_once_go_through_the_carts_in_small_steps(spark, tmp_path
     out = spark.read.parquet(dirs[1]).filter("session_id != 'closing'")
     want = replay_carts(log, products, variants).lines
     assert sorted(map(tuple, stream_cart_lines(out).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_cart_state_holds_only_events_of_the_allowed_lateness(spark, tmp_path, monkeypatch):
+    """Older events are applied in the step in which they come, so a busy visitor's state stays small."""
+    from vitrine.streaming import arrivals, carts
+    monkeypatch.setattr(arrivals, "EVENTS_AT_ONCE", 40)
+    monkeypatch.setattr(carts, "BYTES_AT_ONCE", 1)
+    products = spark.createDataFrame([(5, True, 30)], "id bigint, active boolean, stock int")
+    variants = spark.createDataFrame([], "id bigint, product_id bigint, active boolean, stock int")
+    hours = [(i * 37 % 120) * 6 for i in range(120)]
+    log = [ev(i, hour * 60, "add", product_id=5) for i, hour in enumerate(hours)]
+    dirs = [str(tmp_path / name) for name in ("source", "out", "checkpoint")]
+    cart_rows(spark, log + log[:30]).write.mode("append").parquet(dirs[0])
+    start_cart_stream(spark, dirs[0], products, variants, *dirs[1:]).awaitTermination()
+    held = []
+    for step in range(4):
+        state = spark.read.format("statestore").option("stateVarName", "cart").option("batchId", step).load(f"{dirs[2]}/carts")
+        held.append([len(r.value.waiting) for r in state.collect()])
+    assert all(len(step) == 1 and step[0] <= 3 * 24 // 6 + 1 for step in held), held
+    cart_rows(spark, [ev(999, 60 * 24 * 90, "view", sid="closing")]).write.mode("append").parquet(dirs[0])
+    start_cart_stream(spark, dirs[0], products, variants, *dirs[1:]).awaitTermination()
+    out = spark.read.parquet(dirs[1]).filter("session_id != 'closing'")
+    want = replay_carts(cart_rows(spark, log), products, variants).lines
+    assert sorted(map(tuple, stream_cart_lines(out).collect())) == sorted(map(tuple, want.collect()))
